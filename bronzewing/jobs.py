@@ -16,12 +16,26 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bronzewing.functions.layout import DEFAULT_SCOPE
+from bronzewing.functions import calendar as cal
+from bronzewing.functions import flight as fl
+from bronzewing.functions.flight import base_name
+from bronzewing.functions.layout import DEFAULT_SCOPE, EXTRACT_COLUMNS
+from bronzewing.functions.parsing import typed
 from bronzewing.operators import delay_analytics as da
+from bronzewing.operators import estimates as es
+from bronzewing.operators import legs as lg
+from bronzewing.operators import profiling as pf
+from bronzewing.operators import revisions as rv
+from bronzewing.operators import risk_model as rm
+from bronzewing.operators.features import derive_features as derive
+from bronzewing.operators.features import scope_filter as keep_scope
 from bronzewing.plans import bronze as bz
+from bronzewing.plans import maintenance as mt
 from bronzewing.sources import extract as ex
 from bronzewing.sources import landings as ld
+from bronzewing.streaming import ingest as st
 
 LINES = "ontime_rows"
 LANDINGS = "extract_files"
@@ -198,14 +212,10 @@ def file_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    from bronzewing.operators.features import scope_filter as keep_scope
-
     return keep_scope(ex.csv_scan(table(spark, data_dir, LINES)), DEFAULT_SCOPE)
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from bronzewing.operators.features import derive_features as derive
-
     return derive(ex.csv_scan(table(spark, data_dir, LINES)), run_ts=run_time())
 
 
@@ -250,3 +260,275 @@ weekly_delay_trend = _report(da.weekly_delay_trend)
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return da.market_rollup(bronze(spark, data_dir), table(spark, data_dir, AIRPORTS))
 
+
+
+# --- data-quality profiles of the current in-range lines ------------------
+
+
+def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text lines of the current copies of in-range files, before the scope filter."""
+    return ex.current_lines(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.duplicate_line_report(current(spark, data_dir))
+
+
+def late_reported_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.late_reported_rows(current(spark, data_dir))
+
+
+def code_case_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.code_case_anomalies(current(spark, data_dir))
+
+
+def bad_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.bad_date_rows(current(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.null_profile(current(spark, data_dir))
+
+
+def indicator_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.indicator_consistency_check(current(spark, data_dir))
+
+
+def unparsable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unparsable numeric texts over every line of every landing."""
+    return pf.unparsable_values(table(spark, data_dir, LINES))
+
+
+def calendar_field_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.calendar_field_mismatch(current(spark, data_dir))
+
+
+def airport_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.airport_reference_check(current(spark, data_dir), table(spark, data_dir, AIRPORTS))
+
+
+def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.input_profile(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
+
+
+def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.delivery_revisions(table(spark, data_dir, LANDINGS), table(spark, data_dir, LINES))
+
+
+def invalid_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines with reasons, written to their own table next to the loadable lines."""
+    return mt.invalid_row_quarantine(
+        table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS),
+        fresh_folder(spark, "quarantine"), fresh_folder(spark, "loadable"),
+    )
+
+
+# --- aircraft rotations ---------------------------------------------------
+
+
+def tail_turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.tail_turnaround_times(current(spark, data_dir))
+
+
+def delay_propagation_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.delay_propagation_legs(current(spark, data_dir))
+
+
+# --- table maintenance ----------------------------------------------------
+
+REFRESH_SINCE = "2024-10-01 00:00:00"
+
+
+def bronze_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from landings up to 2024-10-01, then refresh the months later landings touch."""
+    lines, landings = table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS)
+    path = fresh_folder(spark, "bronze")
+    earlier = landings.where(F.col("delivered_at") <= F.lit(REFRESH_SINCE).cast("timestamp"))
+    bz.write_bronze(bz.bronze_rows(lines, earlier, run_ts=run_time()), path)
+    return mt.bronze_month_refresh(lines, landings, path, REFRESH_SINCE, run_ts=run_time())
+
+
+def write_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, then compare the computed rows with the stored table per month."""
+    lines, landings = table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS)
+    ts = run_time()
+    path, _ = build(spark, data_dir, run_ts=ts)
+    return mt.write_roundtrip_check(bz.bronze_rows(lines, landings, run_ts=ts), spark, path)
+
+
+def revised_flight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.revised_flight_upsert(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
+
+
+# --- estimates and model --------------------------------------------------
+
+approx_delay_percentiles = _report(es.approx_delay_percentiles)
+approx_distinct_tails = _report(es.approx_distinct_tails)
+approx_top_routes = _report(es.approx_top_routes)
+delay_risk_model = _report(rm.delay_risk_model)
+
+
+# --- streaming ------------------------------------------------------------
+
+
+def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract lines table read as a stream."""
+    schema = table(spark, data_dir, LINES).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{LINES}.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(data_dir)
+    )
+
+
+def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the lines into a bronze table until all have landed; return the table."""
+    out = fresh_folder(spark, "stream")
+    q = st.bronze_stream_ingest(
+        line_stream(spark, data_dir), table(spark, data_dir, LANDINGS),
+        f"{out}/store", f"{out}/bronze", f"{out}/checkpoint",
+    )
+    q.awaitTermination()
+    return bz.read_bronze(spark, f"{out}/bronze")
+
+
+def stream_monthly_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "stream")
+    q = st.stream_monthly_delay_rate(
+        line_stream(spark, data_dir), table(spark, data_dir, LANDINGS),
+        f"{out}/state", f"{out}/result", f"{out}/checkpoint",
+    )
+    q.awaitTermination()
+    return st.latest_result(spark, f"{out}/result")
+
+
+def stream_file_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "stream")
+    q = st.stream_file_retention(
+        line_stream(spark, data_dir), table(spark, data_dir, LANDINGS), f"{out}/report", f"{out}/checkpoint",
+    )
+    q.awaitTermination()
+    return st.latest_result(spark, f"{out}/report")
+
+
+# --- holidays -------------------------------------------------------------
+
+
+def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US federal holidays of every year that occurs in the extract lines."""
+    years = (
+        table(spark, data_dir, LINES).select(typed("YEAR").alias("y")).where(F.col("y").between(1, 9999))
+        .distinct()
+        .select(F.make_date("y", F.lit(1), F.lit(1)).alias("first_day"),
+                F.make_date("y", F.lit(12), F.lit(31)).alias("last_day"))
+    )
+    return cal.holiday_calendar_between(years)
+
+
+def holiday_package_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per holiday date of the bronze years, and per flagged date: rows, flagged rows, agreement."""
+    b = bronze(spark, data_dir)
+    years = (
+        b.select(F.year("FlightDate").alias("y")).where(F.col("y").isNotNull()).distinct()
+        .select(F.make_date("y", F.lit(1), F.lit(1)).alias("first_day"),
+                F.make_date("y", F.lit(12), F.lit(31)).alias("last_day"))
+    )
+    days = cal.holiday_calendar_between(years).select(F.col("date").alias("FlightDate"), "name")
+    per_day = (
+        b.where(F.col("FlightDate").isNotNull())
+        .groupBy("FlightDate")
+        .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("IsPublicHoliday") == 1).alias("flagged"))
+        .where(F.col("flagged") > 0)
+    )
+    joined = days.join(per_day, "FlightDate", "full_outer")
+    return joined.select(
+        "FlightDate", "name",
+        F.coalesce("flights", F.lit(0)).alias("flights"),
+        F.coalesce("flagged", F.lit(0)).alias("flagged"),
+        (F.col("name").isNotNull() == (F.coalesce("flagged", F.lit(0)) > 0)).alias("agrees"),
+    )
+
+
+# --- single operators over the typed lines --------------------------------
+
+
+def _typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.csv_scan(table(spark, data_dir, LINES))
+
+
+def month_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected monthly files of 2023-01..2024-12 with how many landings each name received."""
+    landed = (
+        table(spark, data_dir, LANDINGS)
+        .groupBy(base_name(F.col("file_path")).alias("expected_file"))
+        .agg(F.count(F.lit(1)).alias("landings"))
+    )
+    return ld.month_manifest(spark).join(landed, "expected_file", "left").select(
+        "year_month", "year", "month", "expected_file",
+        F.coalesce("landings", F.lit(0)).alias("landings"),
+    )
+
+
+def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines of standard-layout and drifted-layout files combined by column name."""
+    lines, landings = table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS)
+    files = ld.in_range_files(landings, ld.month_manifest(spark))
+    standard = F.col("header_line") == ",".join(EXTRACT_COLUMNS)
+    parts = [
+        ex.csv_scan(lines.join(F.broadcast(files.where(cond).select("delivery_id")), "delivery_id", "left_semi"),
+                    keep=("file_path",))
+        for cond in (standard, ~standard)
+    ]
+    return ex.union_by_name(parts)
+
+
+def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bronze table and list what storage holds: files and rows per month folder."""
+    path, _ = build(spark, data_dir)
+    return (
+        spark.read.parquet(path)
+        .groupBy("year_month")
+        .agg(F.count_distinct(F.col("_metadata.file_path")).alias("files"), F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bronze table read back with its partition column."""
+    return bronze(spark, data_dir)
+
+
+def _with(name: str, expr_fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        lines = _typed_lines(spark, data_dir)
+        return lines.select("file_path", "delivery_id", *EXTRACT_COLUMNS, expr_fn().alias(name))
+
+    return job
+
+
+def _flight_date():
+    return cal.date_from_parts(F.col("YEAR"), F.col("MONTH"), F.col("DAY_OF_MONTH"))
+
+
+date_from_parts = _with("FlightDate", _flight_date)
+year_month_key = _with("year_month", lambda: cal.year_month_key(F.col("YEAR"), F.col("MONTH")))
+directional_time = _with(
+    "sort_time",
+    lambda: fl.directional_time(F.col("ORIGIN"), F.col("CRS_DEP_TIME"), F.col("CRS_ARR_TIME"), DEFAULT_SCOPE),
+)
+delay_label = _with("is_delayed_15", lambda: fl.delay_label(F.col("ARR_DELAY_NEW")))
+day_of_week = _with("DayOfWeek", lambda: cal.day_of_week(_flight_date()))
+weekend_flag = _with("IsWeekend", lambda: cal.weekend_flag(_flight_date()))
+holiday_flag = _with("IsPublicHoliday", lambda: cal.holiday_flag(_flight_date()))
+source_lineage = _with("source_file", lambda: base_name(F.col("file_path")))
+
+
+def processing_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines stamped with this run's time."""
+    ts = run_time()
+    return _typed_lines(spark, data_dir).withColumn("processing_timestamp", F.lit(ts).cast("timestamp"))
+
+
+def holiday_window_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay share on days around the 2022-2025 US federal holidays."""
+    return da.holiday_window_delay(bronze(spark, data_dir), cal.holiday_calendar(spark, 2022, 2025))

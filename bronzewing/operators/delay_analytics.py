@@ -372,3 +372,30 @@ def weekly_delay_trend(bronze: DataFrame) -> DataFrame:
         .agg(_flights(), _delayed(), _cancelled())
         .select("week_start", "flights", "delayed", "cancelled", _delay_rate())
     )
+
+
+def holiday_window_delay(bronze: DataFrame, holidays: DataFrame, reach: int = 3) -> DataFrame:
+    """Flights and delay share by day offset (-reach..reach) from the nearest holiday, earlier one on ties.
+
+    Rows are first counted per flight date; each holiday is expanded to its
+    2 * reach + 1 neighbouring days (a calendar-sized table, broadcast), and
+    every date keeps its nearest holiday among those that reach it.
+    """
+    per_day = (
+        bronze.where(F.col("FlightDate").isNotNull())
+        .groupBy("FlightDate").agg(_flights(), _delayed())
+    )
+    around = holidays.select(
+        F.col("date").alias("holiday"),
+        F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("offset"),
+    ).select("holiday", "offset", F.date_add("holiday", F.col("offset")).alias("FlightDate"))
+    nearest = (
+        per_day.join(F.broadcast(around), "FlightDate")
+        .groupBy("FlightDate", "flights", "delayed")
+        .agg(F.min_by("offset", F.struct(F.abs("offset"), F.col("holiday"))).alias("offset"))
+    )
+    return (
+        nearest.groupBy(F.col("offset").cast("int").alias("offset"))
+        .agg(F.sum("flights").cast("bigint").alias("flights"), F.sum("delayed").cast("bigint").alias("delayed"))
+        .select("offset", "flights", "delayed", _delay_rate())
+    )

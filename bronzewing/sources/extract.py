@@ -81,3 +81,14 @@ def monthly_ingest(
     return csv_scan(cur, keep=("file_path",)).select(
         *EXTRACT_COLUMNS, base_name(F.col("file_path")).alias("source_file")
     )
+
+
+def union_by_name(frames) -> DataFrame:
+    """UNION ALL of frames by column name (duplicates kept); a column missing in one is NULL there."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
