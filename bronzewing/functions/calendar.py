@@ -8,8 +8,10 @@ to broadcast, for any number of rows and any years.
 
 from __future__ import annotations
 
+import calendar as _pycal
+import datetime as _dt
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,8 +113,7 @@ def _any_rule(rules, date: Column, kinds=None) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
-def holiday_flag(date: Column, rules=US_FEDERAL_HOLIDAYS, observed: bool = True) -> Column:
-    """1 when the date is a holiday (or its observed weekday), else 0; NULL date gives 0."""
+def _rule_hit(date: Column, rules, observed: bool) -> Column:
     hit = _any_rule(rules, date)
     if observed:
         dow = F.dayofweek(date)
@@ -121,6 +122,60 @@ def holiday_flag(date: Column, rules=US_FEDERAL_HOLIDAYS, observed: bool = True)
             | ((dow == FRIDAY) & _any_rule(rules, F.date_add(date, 1), {"day"}))
             | ((dow == MONDAY) & _any_rule(rules, F.date_add(date, -1), {"day"}))
         )
+    return hit
+
+
+def _rule_dates(rule: HolidayRule, year: int) -> list[_dt.date]:
+    """The dates a rule gives in one year (Python weekday numbering inside)."""
+    if not rule.first <= year <= rule.last:
+        return []
+    if rule.kind == "day":
+        return [_dt.date(year, rule.month, rule.day)]
+    py_weekday = (rule.weekday + 5) % 7
+    if rule.kind == "nth":
+        first = _dt.date(year, rule.month, 1)
+        return [first + _dt.timedelta(days=(py_weekday - first.weekday()) % 7 + 7 * (rule.nth - 1))]
+    last = _dt.date(year, rule.month, _pycal.monthrange(year, rule.month)[1])
+    return [last - _dt.timedelta(days=(last.weekday() - py_weekday) % 7)]
+
+
+# Years whose holidays are listed as day numbers; other years use the rules directly.
+LISTED_YEARS = (1900, 2199)
+
+
+@lru_cache(maxsize=8)
+def holiday_day_numbers(rules=US_FEDERAL_HOLIDAYS, observed: bool = True, years=LISTED_YEARS) -> tuple[int, ...]:
+    """Days since 1970-01-01 of every holiday (and observed weekday) in the listed years.
+
+    A few thousand constants: a date is tested with one hash lookup.
+    """
+    epoch = _dt.date(1970, 1, 1)
+    days = set()
+    for year in range(years[0] - 1, years[1] + 2):
+        for rule in rules:
+            for d in _rule_dates(rule, year):
+                days.add(d)
+                if observed and rule.kind == "day":
+                    if d.weekday() == 5:
+                        days.add(d - _dt.timedelta(days=1))
+                    elif d.weekday() == 6:
+                        days.add(d + _dt.timedelta(days=1))
+    lo, hi = _dt.date(years[0], 1, 1), _dt.date(years[1], 12, 31)
+    return tuple(sorted((d - epoch).days for d in days if lo <= d <= hi))
+
+
+def holiday_flag(date: Column, rules=US_FEDERAL_HOLIDAYS, observed: bool = True) -> Column:
+    """1 when the date is a holiday (or its observed weekday), else 0; NULL date gives 0.
+
+    Dates of the listed years are looked up in a constant set of day numbers
+    (one hash probe per row); dates outside them evaluate the rules.
+    """
+    epoch = _dt.date(1970, 1, 1)
+    lo = (_dt.date(LISTED_YEARS[0], 1, 1) - epoch).days
+    hi = (_dt.date(LISTED_YEARS[1], 12, 31) - epoch).days
+    day = F.unix_date(date)
+    listed = day.isin(list(holiday_day_numbers(tuple(rules), observed)))
+    hit = F.when(day.between(lo, hi), listed).otherwise(_rule_hit(date, rules, observed))
     return F.when(date.isNotNull() & hit, 1).otherwise(0)
 
 
@@ -171,7 +226,7 @@ def holiday_calendar_between(bounds: DataFrame, rules=US_FEDERAL_HOLIDAYS, obser
     )
     name = holiday_name(F.col("date"), rules, observed)
     return (
-        days.where(holiday_flag(F.col("date"), rules, observed) == 1)
+        days.where(_rule_hit(F.col("date"), rules, observed))
         .select("date", name.alias("name"))
         .select("date", "name", F.col("name").endswith(OBSERVED_SUFFIX).alias("observed"))
         .orderBy("date")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from bronzewing.functions.layout import DOUBLE_COLUMNS, INT_COLUMNS
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_INT_CORE = r"[+-]?[0-9]+"
+_DECIMAL_CORE = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)"
 # Leading or trailing white space, ASCII or Unicode.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -24,16 +24,26 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
+def _parse(text: Column, core: str, to: str) -> Column:
+    """Strict parse of a number shaped like ``core``, surrounding white space ignored.
+
+    Text with at most ASCII space around the number casts directly (the cast
+    trims that space). Other non-NULL text takes a slower path that also
+    accepts Unicode space around the number; only unusual values reach it.
+    """
+    fast = rf"^\s*{core}\s*$"
+    slow = F.regexp_extract(text, rf"(?U)^\s*({core})\s*$", 1)
+    return F.when(text.rlike(fast), text.try_cast(to)).when(text.isNotNull(), slow.try_cast(to))
+
+
 def parse_int(text: Column) -> Column:
     """Read text as a base-10 int; surrounding space ignored, else NULL."""
-    t = strip_space(text)
-    return F.when(t.rlike(_INT_TEXT), t.try_cast("int"))
+    return _parse(text, _INT_CORE, "int")
 
 
 def parse_double(text: Column) -> Column:
     """Read text as a decimal number ('1.00' is 1.0), else NULL."""
-    t = strip_space(text)
-    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+    return _parse(text, _DECIMAL_CORE, "double")
 
 
 def typed(name: str, text: Column | None = None) -> Column:

@@ -65,3 +65,14 @@ def test_holiday_flag_of_null_is_zero(spark):
 def test_saturday_new_year_observed_on_friday_before(spark):
     df = spark.createDataFrame([(dt.date(2021, 12, 31),), (dt.date(2022, 1, 1),), (dt.date(2022, 12, 26),)], "d date")
     assert [r.h for r in df.select(holiday_flag(F.col("d")).alias("h")).collect()] == [1, 1, 1]
+
+
+def test_listed_holidays_agree_with_the_rules(spark):
+    import datetime as _dt
+
+    from bronzewing.functions.calendar import holiday_day_numbers
+
+    epoch = _dt.date(1970, 1, 1)
+    listed = {epoch + _dt.timedelta(days=n) for n in holiday_day_numbers()}
+    ruled = {r.date for r in holiday_calendar(spark, 1950, 2100).collect()}
+    assert {d for d in listed if 1950 <= d.year <= 2100} == ruled
