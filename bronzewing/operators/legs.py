@@ -1,10 +1,11 @@
 """Aircraft rotations: consecutive legs of one tail number on one day.
 
-Legs are numbered per (TAIL_NUM, FlightDate) by scheduled departure, then
-arrival, and each leg is joined to the next one of the same aircraft through
-a window ``lead``. A day of one aircraft is a handful of legs, so the window
-partitions are small; a junk tail number shared by many lines lands in one
-partition, which the window operator streams and spills rather than holds.
+Legs are ordered per (TAIL_NUM, FlightDate) by scheduled departure, then
+arrival, and each leg is paired with the next one of the same aircraft. The
+pairing does not partition by aircraft: a junk tail number shared by a large
+share of all lines would put them all in one task. Instead the legs are
+range-partitioned on the full sort key and the successor is found within
+each range, with the few pairs that cross range edges linked separately.
 """
 
 from __future__ import annotations
@@ -24,12 +25,55 @@ def clock_minutes(hhmm: Column) -> Column:
     return F.floor(hhmm / 100) * 60 + hhmm % 100
 
 
+def with_next(df: DataFrame, group: list[str], order: list[Column], carry: list[str],
+              partitions: int | None = None) -> DataFrame:
+    """Every row with the ``carry`` columns of the next row of its group, as ``next_*``.
+
+    The last row of a group gets NULLs. Skew-proof: rows are range-partitioned
+    on (group, order, row hash), so a group holding a large share of all rows
+    is split across many tasks; ``lead`` finds the successor inside each range,
+    and a boundary table of at most two rows per range links the rows that
+    end a range to the first row of the next non-empty range.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = list(df.columns)
+    fields = list(dict.fromkeys(carry + group))
+    sort = [F.col(g) for g in group] + list(order) + [F.col("_tb")]
+    ranged = (
+        df.withColumn("_tb", F.xxhash64(*[F.col(c) for c in base]))
+        .repartitionByRange(n, *sort)
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    w = Window.partitionBy("_pid").orderBy(*sort)
+    stepped = ranged.select(
+        *base, "_tb", "_pid",
+        *[F.lead(c).over(w).alias(f"_n_{c}") for c in fields],
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
+    )
+    inner = stepped.where(~F.col("_last")).select(*base, *[f"_n_{c}" for c in fields])
+    edges = stepped.where(F.col("_first") | F.col("_last"))
+    ew = Window.orderBy(*sort)
+    stitched = (
+        edges.select(*base, "_last", *[F.lead(c).over(ew).alias(f"_n_{c}") for c in fields])
+        .where(F.col("_last"))
+        .select(*base, *[f"_n_{c}" for c in fields])
+    )
+    same = F.lit(True)
+    for g in group:
+        same = same & (F.col(g) == F.col(f"_n_{g}"))
+    return inner.unionByName(stitched).select(
+        *base, *[F.when(same, F.col(f"_n_{c}")).alias(f"next_{c}") for c in carry]
+    )
+
+
 def leg_pairs(lines: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
     """Consecutive (prev, next) legs of an aircraft and day connecting at a scope airport.
 
     Input: text lines (current copies of in-range files). Repeated lines
     count once. Rows without TAIL_NUM, a valid date or CRS_DEP_TIME are left
-    out before pairing.
+    out before pairing. Legs are ordered by scheduled departure, then
+    arrival (NULL first).
     """
     legs = (
         lines.select(*EXTRACT_COLUMNS).distinct()
@@ -42,22 +86,20 @@ def leg_pairs(lines: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
         )
         .where(F.col("TAIL_NUM").isNotNull() & F.col("FlightDate").isNotNull() & F.col("CRS_DEP_TIME").isNotNull())
     )
-    w = Window.partitionBy("TAIL_NUM", "FlightDate").orderBy(
-        F.col("CRS_DEP_TIME").asc(), F.col("CRS_ARR_TIME").asc_nulls_first()
-    )
-    nxt = {c: F.lead(c).over(w) for c in ("OP_CARRIER_FL_NUM", "ORIGIN", "CRS_DEP_TIME", "DEP_DELAY_NEW", "CANCELLED")}
-    paired = legs.select(
+    order = [F.col("CRS_DEP_TIME").asc(), F.col("CRS_ARR_TIME").asc_nulls_first()]
+    carry = ["OP_CARRIER_FL_NUM", "ORIGIN", "CRS_DEP_TIME", "DEP_DELAY_NEW", "CANCELLED"]
+    paired = with_next(legs, ["TAIL_NUM", "FlightDate"], order, carry).select(
         "TAIL_NUM", "FlightDate",
         F.col("DEST").alias("airport"),
         F.col("OP_CARRIER_FL_NUM").alias("prev_fl_num"),
         F.col("CRS_ARR_TIME").alias("prev_arr"),
         F.col("ARR_DELAY_NEW").alias("prev_arr_delay"),
         F.col("CANCELLED").alias("prev_cancelled"),
-        nxt["OP_CARRIER_FL_NUM"].alias("next_fl_num"),
-        nxt["ORIGIN"].alias("next_origin"),
-        nxt["CRS_DEP_TIME"].alias("next_dep"),
-        nxt["DEP_DELAY_NEW"].alias("next_dep_delay"),
-        nxt["CANCELLED"].alias("next_cancelled"),
+        F.col("next_OP_CARRIER_FL_NUM").alias("next_fl_num"),
+        F.col("next_ORIGIN").alias("next_origin"),
+        F.col("next_CRS_DEP_TIME").alias("next_dep"),
+        F.col("next_DEP_DELAY_NEW").alias("next_dep_delay"),
+        F.col("next_CANCELLED").alias("next_cancelled"),
     )
     return paired.where(in_scope(F.col("airport"), scope) & (F.col("next_origin") == F.col("airport")))
 

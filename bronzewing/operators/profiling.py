@@ -25,6 +25,7 @@ from bronzewing.functions.layout import (
     NUMERIC_COLUMNS,
 )
 from bronzewing.functions.parsing import parse_int, strip_space, typed, unparsed
+from bronzewing.operators.joins import keep_matching
 
 IDENTITY_FIELDS = ("FL_DATE", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME")
 
@@ -43,9 +44,24 @@ def publisher_date(fl_date: Column) -> Column:
     return F.try_to_date(F.substring_index(fl_date, " ", 1), "M/d/yyyy")
 
 
-def duplicate_line_report(lines: DataFrame) -> DataFrame:
-    """Lines occurring more than once (all 31 fields equal), with copies and files holding them."""
-    per_file = lines.groupBy(*EXTRACT_COLUMNS, "file_path").agg(F.count(F.lit(1)).alias("n"))
+def line_fingerprint(columns=EXTRACT_COLUMNS) -> Column:
+    """A 64-bit hash of a line's fields; equal lines always share it."""
+    return F.xxhash64(*[F.col(c) for c in columns]).alias("_h")
+
+
+def duplicate_line_report(lines: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Lines occurring more than once (all 31 fields equal), with copies and files holding them.
+
+    Two phases keep the shuffle narrow: fingerprints of all lines are counted
+    first (8 bytes a line, combined map-side), then only lines whose
+    fingerprint repeats are grouped exactly by their full content. Equal lines
+    always share a fingerprint and a hash collision only adds a candidate that
+    the exact grouping drops again, so the result is exact.
+    """
+    hashed = lines.select("file_path", *EXTRACT_COLUMNS, line_fingerprint())
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    candidates = keep_matching(hashed, repeated.select("_h"), "_h", max_broadcast_rows)
+    per_file = candidates.groupBy(*EXTRACT_COLUMNS, "file_path").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy(*EXTRACT_COLUMNS)
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"))

@@ -61,3 +61,27 @@ def test_propagation_counts_are_consistent(spark, small):
     for r in rows:
         assert r.late_in_late_out <= r.late_in <= r.pairs
         assert r.on_in_late_out <= r.pairs - r.late_in
+
+
+def test_with_next_splits_a_hot_group_and_stays_exact(spark):
+    from pyspark.sql import functions as F
+
+    from bronzewing.operators.legs import with_next
+
+    # Made-up rows: one group holds most rows, a few small groups around it, tied times included.
+    rows = [("HOT", 1, i % 97, i) for i in range(2000)] + [(f"G{g}", 1, t, 10_000 + g * 10 + t)
+                                                          for g in range(5) for t in range(3)]
+    df = spark.createDataFrame(rows, "tail string, day int, t int, id int")
+    got = with_next(df, ["tail", "day"], [F.col("t").asc()], ["id", "t"], partitions=16).collect()
+    assert len(got) == len(rows)
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.tail, []).append(r)
+    for tail, members in by_group.items():
+        lasts = [r for r in members if r.next_id is None]
+        assert len(lasts) == 1, tail
+        successors = [r.next_id for r in members if r.next_id is not None]
+        assert len(set(successors)) == len(members) - 1
+        assert all(r.next_t >= r.t for r in members if r.next_id is not None)
+        firsts = {r.id for r in members} - set(successors)
+        assert len(firsts) == 1
