@@ -4,8 +4,8 @@ The build is one lazy plan: the landing log picks the current copy of every
 in-range monthly file, the extract lines of those copies are restricted to
 flights touching the scope (the predicate reaches the Parquet scan), typed by
 column name, given their derived columns in one projection, shuffled once by
-(year_month, FlightDate) with adaptive rebalancing, sorted inside each task
-and written partitioned by month. Nothing is collected and no Python runs
+year_month with adaptive rebalancing, sorted inside each task and written
+partitioned by month. Nothing is collected and no Python runs
 per row.
 """
 
@@ -79,14 +79,15 @@ def _check_target(spark: SparkSession, path: str) -> None:
 def write_bronze(rows: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
     """Write bronze rows as Parquet partitioned by year_month, each file in time order.
 
-    One shuffle on (year_month, FlightDate): adaptive execution splits a hot
-    day across tasks and merges small ones, and each task sorts its rows by
-    month, date and scheduled time (NULLs first), so every stored file is in
-    order. ``dynamic`` replaces only the months present in ``rows``.
+    One shuffle on year_month: adaptive execution splits a large (or hot)
+    month into tasks of the advisory size and merges small ones, so a month
+    is stored as a few large files; each task sorts its rows by month, date
+    and scheduled time (NULLs first), so every stored file is in order.
+    ``dynamic`` replaces only the months present in ``rows``.
     """
     _check_target(rows.sparkSession, path)
     writer = (
-        rows.hint("rebalance", PARTITION_COLUMN, "FlightDate")
+        rows.hint("rebalance", PARTITION_COLUMN)
         .sortWithinPartitions(PARTITION_COLUMN, *SORT_KEYS)
         .write.mode(mode)
         .partitionBy(PARTITION_COLUMN)
