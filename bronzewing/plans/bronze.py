@@ -69,8 +69,9 @@ def _check_target(spark: SparkSession, path: str) -> None:
     try:
         cols = spark.read.parquet(path).columns
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return
+        text = str(err)
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return  # nothing there, or a table written without rows
         raise ValueError(f"{path} exists and is not a bronze table") from err
     if PARTITION_COLUMN not in cols or not set(DERIVED_COLUMNS) <= set(cols):
         raise ValueError(f"{path} exists and is not a bronze table")

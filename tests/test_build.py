@@ -102,3 +102,14 @@ def test_label_counts_sum_to_rows_and_holiday_flag_keeps_rows(spark, medium, scr
     assert [r.is_delayed_15 for r in labels] == [0, 1]
     assert table.where(F.col("IsPublicHoliday").isNull()).count() == 0
     assert os.path.isdir(f"{scratch}/bronze")
+
+
+def test_no_row_in_scope_gives_an_empty_table_that_reads_audits_and_rebuilds(spark, small, scratch):
+    lines, landings = _tables(spark, small)
+    path = f"{scratch}/bronze"
+    empty = bz.bronze_build(lines, landings, path, scope=("XXX",), run_ts=RUN_TS)
+    assert empty.count() == 0 and empty.columns == list(bz.read_bronze(spark, path).columns)
+    audit = {r.check: (r.observed, r.status) for r in bz.bronze_audit(empty).collect()}
+    assert audit["total_rows"] == ("0", "WARN") and audit["min_date"] == (None, "WARN")
+    again = bz.bronze_build(lines, landings, path, run_ts=RUN_TS)
+    assert again.count() > 0
