@@ -13,7 +13,7 @@ from bronzewing.sources.landings_sql import CURRENT_FILES_CTE, TYPED_COLUMNS_SQL
 
 # US federal holidays 2022-2025, observed weekdays included, in date order.
 HOLIDAY_DATES_2022_2025 = (
-    "2022-01-17", "2022-02-21", "2022-05-30", "2022-06-19", "2022-06-20", "2022-07-04",
+    "2022-01-01", "2022-01-17", "2022-02-21", "2022-05-30", "2022-06-19", "2022-06-20", "2022-07-04",
     "2022-09-05", "2022-10-10", "2022-11-11", "2022-11-24", "2022-12-25", "2022-12-26",
     "2023-01-01", "2023-01-02", "2023-01-16", "2023-02-20", "2023-05-29", "2023-06-19",
     "2023-07-04", "2023-09-04", "2023-10-09", "2023-11-10", "2023-11-11", "2023-11-23",

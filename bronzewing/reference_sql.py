@@ -8,9 +8,12 @@ entry; their tests check laws and bounds instead.
 
 from __future__ import annotations
 
+from bronzewing.functions import calendar_sql as cs
+from bronzewing.functions import columns_sql as co
 from bronzewing.operators import delay_analytics_sql as da
 from bronzewing.operators import profiling_sql as pf
 from bronzewing.plans import bronze_sql as bz
+from bronzewing.plans import maintenance_sql as mt
 from bronzewing.sources import landings_sql as ld
 
 
@@ -79,4 +82,19 @@ def reference_sql() -> dict[str, str]:
         "unparsable_values": pf.UNPARSABLE_VALUES_SQL,
         "calendar_field_mismatch": pf.CALENDAR_FIELD_MISMATCH_SQL,
         "airport_reference_check": pf.AIRPORT_REFERENCE_CHECK_SQL,
+        "revised_flight_upsert": mt.REVISED_FLIGHT_UPSERT_SQL,
+        "invalid_row_quarantine": mt.INVALID_ROW_QUARANTINE_SQL,
+        "write_roundtrip_check": mt.WRITE_ROUNDTRIP_CHECK_SQL,
+        "date_from_parts": co.DATE_FROM_PARTS_SQL,
+        "year_month_key": co.YEAR_MONTH_KEY_SQL,
+        "directional_time": co.DIRECTIONAL_TIME_SQL,
+        "delay_label": co.DELAY_LABEL_SQL,
+        "day_of_week": co.DAY_OF_WEEK_SQL,
+        "weekend_flag": co.WEEKEND_FLAG_SQL,
+        "holiday_flag": co.HOLIDAY_FLAG_SQL,
+        "source_lineage": co.SOURCE_LINEAGE_SQL,
+        "holiday_calendar": cs.HOLIDAY_CALENDAR_SQL,
+        "holiday_package_parity": cs.HOLIDAY_PACKAGE_PARITY_SQL,
+        "month_manifest": cs.MONTH_MANIFEST_SQL,
+        "stream_file_retention": cs.STREAM_FILE_RETENTION_SQL,
     }
