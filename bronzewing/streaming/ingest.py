@@ -6,9 +6,9 @@ query's checkpoint; every write a micro-batch makes is keyed by its batch id
 and replaces only what that batch id wrote before, so a batch replayed after
 a stop writes the same files again instead of adding rows twice.
 
-- ``bronze_stream_ingest`` stores each batch's lines in an append-only line
-  store and rebuilds, from the store, only the bronze months the batch
-  touches (its own lines and the copies it replaces).
+- ``bronze_stream_ingest`` stores each batch's derived bronze rows by month
+  and rebuilds only the bronze months the batch touches (its own lines and
+  the copies it replaces), reading only those months of the store.
 - ``stream_monthly_delay_rate`` keeps per-landing partial aggregates as its
   state; the monthly figures are sums over the current landing of every
   path, so a replaced copy's counts drop out (are retracted) as soon as a
@@ -20,18 +20,42 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzewing.functions.calendar import year_month_key
-from bronzewing.functions.flight import pct, rate, touches_scope
-from bronzewing.functions.layout import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, DEFAULT_SCOPE
+from bronzewing.functions.flight import base_name, pct, rate, touches_scope
+from bronzewing.functions.layout import (
+    BRONZE_COLUMNS,
+    DEFAULT_FIRST_MONTH,
+    DEFAULT_LAST_MONTH,
+    DEFAULT_SCOPE,
+    FILE_PREFIX,
+    FILE_SUFFIX,
+    ddl,
+)
 from bronzewing.functions.parsing import typed
-from bronzewing.plans.bronze import PARTITION_COLUMN, bronze_rows, write_bronze
+from bronzewing.operators.features import derive_features
+from bronzewing.plans.bronze import PARTITION_COLUMN, write_bronze
+from bronzewing.sources.extract import csv_scan
 from bronzewing.sources.landings import current_landings, in_range_files, month_manifest
 
 BATCH = "batch_id"
+STORE_SCHEMA = ddl(BRONZE_COLUMNS) + ", `delivery_id` bigint, `batch_id` bigint"
+
+
+def _expected_names(first_month: str, last_month: str) -> list[str]:
+    """Expected monthly file names of the range (one per month, a calendar-sized list)."""
+    y, m = int(first_month[:4]), int(first_month[5:])
+    ly, lm = int(last_month[:4]), int(last_month[5:])
+    if (ly, lm) < (y, m):
+        raise ValueError(f"reversed month range {first_month}..{last_month}")
+    out = []
+    while (y, m) <= (ly, lm):
+        out.append(f"{FILE_PREFIX}{m:02d}_{y % 100:02d}{FILE_SUFFIX}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
 
 
 def _store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -39,21 +63,25 @@ def _store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
-def _seen_landings(landings: DataFrame, store: DataFrame) -> DataFrame:
-    """Landings up to the newest landing whose lines have reached the store.
+def _seen_landings(landings: DataFrame, seen_ids: DataFrame) -> DataFrame:
+    """Landings up to the newest landing whose lines have arrived.
 
     Header-only landings bring no lines; they count as landed once a later
     landing has been seen.
     """
-    upto = (
-        landings.join(store.select("delivery_id").distinct(), "delivery_id", "left_semi")
-        .agg(F.max("delivered_at")).first()[0]
-    )
+    upto = landings.join(seen_ids, "delivery_id", "left_semi").agg(F.max("delivered_at")).first()[0]
     if upto is None:
         return landings.limit(0)
     return landings.where(F.col("delivered_at") <= F.lit(upto))
 
 
+def _months_filter(months: list) -> Column:
+    """Partition filter for a small list of year_month values, NULL included when listed."""
+    named = [m for m in months if m is not None]
+    cond = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
+    return cond | F.col(PARTITION_COLUMN).isNull() if None in months else cond
+
+
 def bronze_stream_ingest(
     lines: DataFrame,
     landings: DataFrame,
@@ -66,28 +94,52 @@ def bronze_stream_ingest(
     threshold: float = 15,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the bronze table current as landings stream in; returns the running query."""
+    """Keep the bronze table current as landings stream in; returns the running query.
+
+    Each micro-batch derives the bronze rows of its own lines (expected file
+    names, scope filter, typing, derived columns stamped with the batch time)
+    and stores them under its own batch folder, partitioned by year_month,
+    with a small index of (delivery_id, year_month). It then rebuilds only the months touched by
+    its landings and by the copies they replace, reading just those month
+    partitions of the store and keeping the rows of each path's current
+    landing. Every write is keyed by the batch id, so a replayed batch
+    rewrites the same folders.
+    """
+    names = _expected_names(first_month, last_month)
+    stored_rows, index_path, seen_path = f"{store_path}/rows", f"{store_path}/index", f"{store_path}/seen"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _store_batch(batch, batch_id, store_path)
-        store = spark.read.parquet(store_path).drop(BATCH)
-        seen = _seen_landings(landings, store)
-        new_ids = batch.select("delivery_id").distinct()
-        touched_paths = seen.join(new_ids, "delivery_id", "left_semi").select("file_path").distinct()
-        before = current_landings(seen.join(new_ids, "delivery_id", "left_anti"))
-        replaced = before.join(touched_paths, "file_path", "left_semi").select("delivery_id")
-        ids = new_ids.unionByName(replaced)
-        months = (
-            store.join(F.broadcast(ids), "delivery_id", "left_semi")
-            .select(year_month_key(typed("YEAR"), typed("MONTH")).alias("_m")).distinct()
-        )
-        try:
-            rows = bronze_rows(store, seen, first_month, last_month, scope, threshold,
-                               run_ts=_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-        except ValueError:
+        run_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        kept = batch.where(base_name(F.col("file_path")).isin(names)
+                           & touches_scope(F.col("ORIGIN"), F.col("DEST"), scope))
+        derived = derive_features(csv_scan(kept, keep=("file_path", "delivery_id")), scope, threshold, run_ts,
+                                  with_source_file=True)
+        rows = derived.select(*BRONZE_COLUMNS, "delivery_id")
+        rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{stored_rows}/{BATCH}={batch_id}")
+        ids = batch.select("delivery_id").distinct()
+        ids.write.mode("overwrite").parquet(f"{seen_path}/{BATCH}={batch_id}")
+        index = rows.select("delivery_id", PARTITION_COLUMN).distinct()
+        index.write.mode("overwrite").parquet(f"{index_path}/{BATCH}={batch_id}")
+
+        seen = _seen_landings(landings, spark.read.parquet(seen_path).select("delivery_id"))
+        touched = seen.join(ids, "delivery_id", "left_semi").select("file_path").distinct()
+        replaced = current_landings(seen.join(ids, "delivery_id", "left_anti")) \
+            .join(touched, "file_path", "left_semi").select("delivery_id")
+        months = [
+            r[0] for r in spark.read.parquet(index_path)
+            .join(ids.unionByName(replaced), "delivery_id", "left_semi")
+            .select(PARTITION_COLUMN).distinct().collect()
+        ]
+        if not months:
             return
-        fresh = rows.join(F.broadcast(months), F.col(PARTITION_COLUMN).eqNullSafe(F.col("_m")), "left_semi")
+        current = in_range_files(seen, month_manifest(spark, first_month, last_month)).select("delivery_id")
+        fresh = (
+            spark.read.schema(STORE_SCHEMA).parquet(stored_rows)
+            .where(_months_filter(months))
+            .join(F.broadcast(current), "delivery_id", "left_semi")
+            .select(*BRONZE_COLUMNS)
+        )
         write_bronze(fresh, bronze_path, dynamic=True)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

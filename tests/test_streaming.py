@@ -38,7 +38,7 @@ def test_stream_ingest_survives_restart_and_equals_build(spark, small, scratch):
     while (q.lastProgress is None or q.lastProgress["batchId"] < 1) and time.time() < deadline:
         time.sleep(0.2)
     q.stop()
-    stopped_after = spark.read.parquet(f"{out}/store").select("batch_id").distinct().count()
+    stopped_after = spark.read.parquet(f"{out}/store/seen").select("batch_id").distinct().count()
     assert stopped_after >= 1
     q = st.bronze_stream_ingest(_stream(spark, schema, zone), landings, f"{out}/store", f"{out}/bronze", f"{out}/cp")
     q.awaitTermination()
