@@ -112,13 +112,38 @@ def bronze_build(
     scope=DEFAULT_SCOPE,
     threshold: float = 15,
     run_ts=None,
+    retention_path: str | None = None,
 ) -> DataFrame:
-    """Build and write the bronze table at ``path``, replacing it; return it as read back."""
+    """Build and write the bronze table at ``path``, replacing it; return it as read back.
+
+    With ``retention_path`` the per-file retention report (lines read, lines
+    in scope, percent kept) is also written there as Parquet.
+    """
     rows = bronze_rows(lines, landings, first_month, last_month, scope, threshold, run_ts)
     write_bronze(rows, path)
+    if retention_path is not None:
+        file_retention(lines, landings, scope, first_month, last_month).write.parquet(retention_path)
     return read_bronze(lines.sparkSession, path)
 
 
+def read_dates(spark: SparkSession, path: str, first_day, last_day) -> DataFrame:
+    """Stored rows with FlightDate in [first_day, last_day], reading only the months involved.
+
+    A valid FlightDate always lies in its row's year_month, so the month list
+    is an exact partition filter next to the date filter.
+    """
+    first, last = F.to_date(F.lit(str(first_day))), F.to_date(F.lit(str(last_day)))
+    months = [
+        f"{y:04d}-{m:02d}"
+        for y in range(int(str(first_day)[:4]), int(str(last_day)[:4]) + 1)
+        for m in range(1, 13)
+        if f"{y:04d}-{m:02d}" >= str(first_day)[:7] and f"{y:04d}-{m:02d}" <= str(last_day)[:7]
+    ]
+    return read_bronze(spark, path).where(
+        F.col(PARTITION_COLUMN).isin(months) & F.col("FlightDate").between(first, last)
+    )
+
+
 def bronze_month_slice(spark: SparkSession, path: str, months=("2024-01", "2024-02", "2024-03")) -> DataFrame:
     """Stored rows of the chosen months; the partition filter prunes all other folders."""
     return read_bronze(spark, path).where(F.col(PARTITION_COLUMN).isin(list(months)))

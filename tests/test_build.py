@@ -113,3 +113,15 @@ def test_no_row_in_scope_gives_an_empty_table_that_reads_audits_and_rebuilds(spa
     assert audit["total_rows"] == ("0", "WARN") and audit["min_date"] == (None, "WARN")
     again = bz.bronze_build(lines, landings, path, run_ts=RUN_TS)
     assert again.count() > 0
+
+
+def test_date_range_read_prunes_months_and_keeps_every_matching_row(spark, small, scratch):
+    lines, landings = _tables(spark, small)
+    path = f"{scratch}/bronze"
+    table = bz.bronze_build(lines, landings, path, run_ts=RUN_TS, retention_path=f"{scratch}/retention")
+    got = bz.read_dates(spark, path, "2023-11-20", "2024-01-10")
+    want = table.where(F.col("FlightDate").between(F.lit("2023-11-20").cast("date"), F.lit("2024-01-10").cast("date")))
+    assert got.count() == want.count() > 0
+    plan = _physical(got)
+    assert "PartitionFilters: [" in plan and "IN (2023-11,2023-12,2024-01)" in plan
+    assert spark.read.parquet(f"{scratch}/retention").count() == 24
