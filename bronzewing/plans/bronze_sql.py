@@ -62,7 +62,7 @@ bronze AS (
 
 
 def over_bronze(select: str) -> str:
-    """A statement over the reference bronze rows."""
+    """A statement over the bronze rows as this SQL restates them."""
     return f"WITH {BRONZE_CTE}\n{select}"
 
 
