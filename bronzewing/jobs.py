@@ -316,10 +316,9 @@ def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined lines with reasons, written to their own table next to the loadable lines."""
+    """Quarantined lines with reasons, written to their own folder next to the loadable lines."""
     return mt.invalid_row_quarantine(
-        table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS),
-        fresh_folder(spark, "quarantine"), fresh_folder(spark, "loadable"),
+        table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS), fresh_folder(spark, "validated"),
     )
 
 

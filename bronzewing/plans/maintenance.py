@@ -30,7 +30,7 @@ from bronzewing.functions.layout import (
 )
 from bronzewing.functions.parsing import typed
 from bronzewing.operators.joins import attach, keep_matching
-from bronzewing.operators.profiling import split_quarantine
+from bronzewing.operators.profiling import quarantine_reasons
 from bronzewing.plans.bronze import PARTITION_COLUMN, bronze_rows, read_bronze, write_bronze
 from bronzewing.sources.extract import csv_scan, current_lines
 from bronzewing.sources.landings import (
@@ -212,14 +212,24 @@ def revised_flight_upsert(lines: DataFrame, landings: DataFrame, **kw) -> DataFr
 # Quarantine and input profile
 
 
-def invalid_row_quarantine(lines: DataFrame, landings: DataFrame, quarantine_path: str,
-                           loadable_path: str, **kw) -> DataFrame:
-    """Write quarantined lines (with reasons) and loadable lines to their own tables; return the quarantine."""
+def invalid_row_quarantine(lines: DataFrame, landings: DataFrame, path: str, **kw) -> DataFrame:
+    """Validate current in-range lines in one pass and write both outcomes; return the quarantine.
+
+    Lines are written under ``path`` partitioned by outcome: ``status=quarantined``
+    holds every failing line with its sorted reasons, ``status=loadable`` every
+    other line; each folder reads as a table of its own. Together they hold
+    every input line exactly once.
+    """
     cur = current_lines(lines, landings, **kw)
-    good, bad = split_quarantine(cur)
-    bad.write.parquet(quarantine_path)
-    good.write.parquet(loadable_path)
-    return lines.sparkSession.read.parquet(quarantine_path)
+    checked = cur.select("file_path", "delivery_id", quarantine_reasons().alias("reasons"), *EXTRACT_COLUMNS)
+    status = F.when(F.size("reasons") > 0, "quarantined").otherwise("loadable")
+    checked.withColumn("status", status).write.partitionBy("status").parquet(path)
+    return lines.sparkSession.read.parquet(f"{path}/status=quarantined")
+
+
+def loadable_lines(spark, path: str) -> DataFrame:
+    """The lines that passed validation, as written by ``invalid_row_quarantine``."""
+    return spark.read.parquet(f"{path}/status=loadable").drop("reasons")
 
 
 def input_profile(

@@ -70,8 +70,8 @@ def test_upsert_is_order_independent_and_idempotent(spark, small):
 
 def test_quarantine_and_loadable_lines_make_up_the_input(spark, odd, scratch):
     lines, landings = _tables(spark, odd)
-    bad = mt.invalid_row_quarantine(lines, landings, f"{scratch}/q", f"{scratch}/ok")
-    good = spark.read.parquet(f"{scratch}/ok")
+    bad = mt.invalid_row_quarantine(lines, landings, f"{scratch}/validated")
+    good = mt.loadable_lines(spark, f"{scratch}/validated")
     assert bad.count() + good.count() == current_lines(lines, landings).count()
     assert bad.where(F.size("reasons") == 0).count() == 0
     assert bad.where(F.col("reasons") != F.array_sort("reasons")).count() == 0
