@@ -76,3 +76,15 @@ def test_listed_holidays_agree_with_the_rules(spark):
     listed = {epoch + _dt.timedelta(days=n) for n in holiday_day_numbers()}
     ruled = {r.date for r in holiday_calendar(spark, 1950, 2100).collect()}
     assert {d for d in listed if 1950 <= d.year <= 2100} == ruled
+
+
+def test_flag_outside_the_listed_years_uses_the_rules(spark):
+    import datetime as _dt
+
+    from bronzewing.functions.calendar import holiday_day_numbers
+
+    epoch = _dt.date(1970, 1, 1)
+    want = {epoch + _dt.timedelta(days=n) for n in holiday_day_numbers(years=(2250, 2251))}
+    days = spark.range(0, 730).select(F.date_add(F.lit(_dt.date(2250, 1, 1)), F.col("id").cast("int")).alias("d"))
+    got = {r.d for r in days.where(holiday_flag(F.col("d")) == 1).collect()}
+    assert got == {d for d in want if d.year in (2250, 2251)}
