@@ -36,7 +36,7 @@ def feature_columns(
     scope=DEFAULT_SCOPE,
     threshold: float = 15,
     run_ts=None,
-    holidays: bool = True,
+    observed: bool = True,
 ) -> dict[str, Column]:
     """The derived columns (except source_file and FlightDate) over typed columns.
 
@@ -50,7 +50,7 @@ def feature_columns(
         "is_delayed_15": delay_label(F.col("ARR_DELAY_NEW"), threshold),
         "DayOfWeek": day_of_week(flight_date),
         "IsWeekend": weekend_flag(flight_date),
-        "IsPublicHoliday": holiday_flag(flight_date) if holidays else F.lit(0),
+        "IsPublicHoliday": holiday_flag(flight_date, observed=observed),
         "processing_timestamp": run_timestamp(run_ts),
     }
 
@@ -61,13 +61,15 @@ def derive_features(
     threshold: float = 15,
     run_ts=None,
     with_source_file: bool = False,
+    observed: bool = True,
 ) -> DataFrame:
     """Append the derived columns to typed flight rows in one projection.
 
     No filtering, sorting or writing; the row count is unchanged. With
-    ``with_source_file`` the base name of file_path is added after FlightDate.
+    ``with_source_file`` the base name of file_path is added after FlightDate;
+    ``observed`` also flags the weekday on which a weekend holiday is observed.
     """
-    cols = feature_columns(scope, threshold, run_ts)
+    cols = feature_columns(scope, threshold, run_ts, observed)
     out = [F.col(c) for c in df.columns]
     dated = df.select(
         *out, date_from_parts(F.col("YEAR"), F.col("MONTH"), F.col("DAY_OF_MONTH")).alias("FlightDate")
