@@ -137,42 +137,52 @@ def chronological_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze row count and whether it lies in 900,000..1,200,000."""
     return bz.row_count_check(bronze(spark, data_dir))
 
 
 def date_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest FlightDate of the bronze table, judged against 2023-01 and 2024-12."""
     return bz.date_range_check(bronze(spark, data_dir))
 
 
 def month_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bronze months and the expected months of 2023-01..2024-12 that have no rows."""
     return bz.month_coverage_check(bronze(spark, data_dir))
 
 
 def month_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows per year_month, in month order."""
     return bz.month_histogram(bronze(spark, data_dir))
 
 
 def scope_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows from, to and touching JFK, LGA or EWR; complete when every row touches them."""
     return bz.scope_coverage_check(bronze(spark, data_dir))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and percent per delay label (0 and 1 always listed)."""
     return bz.label_distribution(bronze(spark, data_dir))
 
 
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled bronze rows and their percentage."""
     return bz.cancellation_rate(bronze(spark, data_dir))
 
 
 def holiday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows on public holidays and the number of holiday dates among them."""
     return bz.holiday_volume(bronze(spark, data_dir))
 
 
 def top_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest origin airports in the bronze table."""
     return bz.top_origins(bronze(spark, data_dir))
 
 
 def holiday_dates_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten earliest holiday dates in the bronze table, with their flights."""
     return bz.holiday_dates_present(bronze(spark, data_dir))
 
 
@@ -180,42 +190,52 @@ def holiday_dates_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_file_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed path: current landing, number of landings and lines of the current copy."""
     return ld.latest_file_state(table(spark, data_dir, LANDINGS), table(spark, data_dir, LINES))
 
 
 def delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing folder: expected monthly files present or missing, and unexpected files."""
     return ld.delivery_check(table(spark, data_dir, LANDINGS))
 
 
 def out_of_range_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current files a build ignores: names outside the month range or not expected."""
     return ld.out_of_range_files(table(spark, data_dir, LANDINGS), table(spark, data_dir, LINES))
 
 
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current file and required column: present in the header or not (no rows read)."""
     return ld.schema_contract(table(spark, data_dir, LANDINGS))
 
 
 def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landings whose header differs from the standard layout: missing, extra, reordered."""
     return ld.file_header_drift(table(spark, data_dir, LANDINGS))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract line typed by column name."""
     return ex.csv_scan(table(spark, data_dir, LINES))
 
 
 def monthly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines of the current in-range files with their source file; fails when none landed."""
     return ex.monthly_ingest(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
 
 
 def file_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current in-range file: lines read, lines touching the scope, percent kept."""
     return bz.file_retention(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
 
 
 def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines whose ORIGIN or DEST is exactly JFK, LGA or EWR."""
     return keep_scope(ex.csv_scan(table(spark, data_dir, LINES)), DEFAULT_SCOPE)
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines with the derived calendar, direction, label, holiday and run-time columns."""
     return derive(ex.csv_scan(table(spark, data_dir, LINES)), run_ts=run_time())
 
 
@@ -258,6 +278,7 @@ weekly_delay_trend = _report(da.weekly_delay_trend)
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze flights and delay share per city market and state at the non-scope end."""
     return da.market_rollup(bronze(spark, data_dir), table(spark, data_dir, AIRPORTS))
 
 
@@ -271,26 +292,32 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines occurring more than once among the current in-range files."""
     return pf.duplicate_line_report(current(spark, data_dir))
 
 
 def late_reported_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose flight month differs from the month their file is named for."""
     return pf.late_reported_rows(current(spark, data_dir))
 
 
 def code_case_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport codes an exact match misses only through case or surrounding spaces."""
     return pf.code_case_anomalies(current(spark, data_dir))
 
 
 def bad_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose year, month and day form no calendar date, with the publisher date."""
     return pf.bad_date_rows(current(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current in-range file and column: NULL or empty fields and unparsable values."""
     return pf.null_profile(current(spark, data_dir))
 
 
 def indicator_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the outcome-field rules (cancellations, diversions, delay causes)."""
     return pf.indicator_consistency_check(current(spark, data_dir))
 
 
@@ -300,18 +327,22 @@ def unparsable_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_field_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose weekday or date text disagrees with the date from the parts."""
     return pf.calendar_field_mismatch(current(spark, data_dir))
 
 
 def airport_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport codes and numbers that disagree with the airport list."""
     return pf.airport_reference_check(current(spark, data_dir), table(spark, data_dir, AIRPORTS))
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current in-range file: lines, header columns, missing required columns, share in scope."""
     return mt.input_profile(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
 
 
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing of a re-delivered path: order, lines, lines added and removed."""
     return rv.delivery_revisions(table(spark, data_dir, LANDINGS), table(spark, data_dir, LINES))
 
 
@@ -326,10 +357,12 @@ def invalid_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled ground minutes between consecutive legs of an aircraft at a scope airport."""
     return lg.tail_turnaround_times(current(spark, data_dir))
 
 
 def delay_propagation_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scope airport: how often a late arrival leaves the next leg late."""
     return lg.delay_propagation_legs(current(spark, data_dir))
 
 
@@ -356,6 +389,7 @@ def write_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revised_flight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per flight key across all landings, with the newest values."""
     return mt.revised_flight_upsert(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
 
 
@@ -393,6 +427,7 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly scope delay share kept current by a stream of landings."""
     out = fresh_folder(spark, "stream")
     q = st.stream_monthly_delay_rate(
         line_stream(spark, data_dir), table(spark, data_dir, LANDINGS),
@@ -403,6 +438,7 @@ def stream_monthly_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_file_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing that brought lines: lines read and in scope, from a stream."""
     out = fresh_folder(spark, "stream")
     q = st.stream_file_retention(
         line_stream(spark, data_dir), table(spark, data_dir, LANDINGS), f"{out}/report", f"{out}/checkpoint",
