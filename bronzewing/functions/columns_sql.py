@@ -31,3 +31,20 @@ DAY_OF_WEEK_SQL = _TYPED + "CAST(dayofweek(_date) + 1 AS INTEGER) AS DayOfWeek F
 WEEKEND_FLAG_SQL = _TYPED + "CASE WHEN dayofweek(_date) IN (0, 6) THEN 1 ELSE 0 END AS IsWeekend FROM d"
 HOLIDAY_FLAG_SQL = _TYPED + "CASE WHEN _date IN (SELECT d FROM holidays) THEN 1 ELSE 0 END AS IsPublicHoliday FROM d"
 SOURCE_LINEAGE_SQL = _TYPED + "regexp_extract(file_path, '[^/]*$') AS source_file FROM d"
+
+_AS_OF = "(SELECT max(delivered_at) AT TIME ZONE 'UTC' FROM extract_files)"
+
+PROCESSING_STAMP_SQL = _TYPED + f"{_AS_OF} AS processing_timestamp FROM d"
+
+DERIVE_FEATURES_SQL = _TYPED + f"""_date AS FlightDate,
+  CASE WHEN YEAR IS NULL AND MONTH IS NULL THEN NULL
+       ELSE concat_ws('-', CAST(YEAR AS VARCHAR),
+                      CASE WHEN MONTH < 10 THEN '0' || CAST(MONTH AS VARCHAR) ELSE CAST(MONTH AS VARCHAR) END)
+  END AS year_month,
+  CASE WHEN ORIGIN IN {SCOPE_LIST} THEN CRS_DEP_TIME ELSE CRS_ARR_TIME END AS sort_time,
+  CASE WHEN ARR_DELAY_NEW >= 15 THEN 1 ELSE 0 END AS is_delayed_15,
+  CAST(dayofweek(_date) + 1 AS INTEGER) AS DayOfWeek,
+  CASE WHEN dayofweek(_date) IN (0, 6) THEN 1 ELSE 0 END AS IsWeekend,
+  CASE WHEN _date IN (SELECT d FROM holidays) THEN 1 ELSE 0 END AS IsPublicHoliday,
+  {_AS_OF} AS processing_timestamp
+FROM d"""

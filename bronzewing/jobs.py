@@ -73,10 +73,24 @@ def fresh_folder(spark: SparkSession, kind: str) -> str:
 
 
 def run_time() -> _dt.datetime:
-    """The run timestamp: now in UTC, whole seconds."""
+    """Now in UTC, whole seconds."""
     return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 
 
+def as_of(spark: SparkSession, data_dir: str, until=None):
+    """The newest landing time of the log (up to ``until``), as a timestamp column.
+
+    Jobs stamp the rows they build with it, so a rerun over the same landings
+    writes an identical table. It is carried as epoch microseconds, free of
+    any session time zone.
+    """
+    landings = table(spark, data_dir, LANDINGS)
+    if until is not None:
+        landings = landings.where(F.col("delivered_at") <= F.lit(until).cast("timestamp"))
+    micros = landings.agg(F.unix_micros(F.max("delivered_at"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, data_dir.rstrip("/")
 
@@ -86,7 +100,7 @@ def build(spark: SparkSession, data_dir: str, run_ts=None) -> tuple[str, DataFra
     path = fresh_folder(spark, "bronze")
     out = bz.bronze_build(
         table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS), path,
-        run_ts=run_ts or run_time(),
+        run_ts=as_of(spark, data_dir) if run_ts is None else run_ts,
     )
     with _lock:
         _built[_key(spark, data_dir)] = path
@@ -236,7 +250,7 @@ def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines with the derived calendar, direction, label, holiday and run-time columns."""
-    return derive(ex.csv_scan(table(spark, data_dir, LINES)), run_ts=run_time())
+    return derive(ex.csv_scan(table(spark, data_dir, LINES)), run_ts=as_of(spark, data_dir))
 
 
 # --- delay analytics over the bronze table --------------------------------
@@ -368,7 +382,7 @@ def delay_propagation_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- table maintenance ----------------------------------------------------
 
-REFRESH_SINCE = "2024-10-01 00:00:00"
+REFRESH_SINCE = "2024-10-01T00:00:00Z"
 
 
 def bronze_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,14 +390,14 @@ def bronze_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, landings = table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS)
     path = fresh_folder(spark, "bronze")
     earlier = landings.where(F.col("delivered_at") <= F.lit(REFRESH_SINCE).cast("timestamp"))
-    bz.write_bronze(bz.bronze_rows(lines, earlier, run_ts=run_time()), path)
-    return mt.bronze_month_refresh(lines, landings, path, REFRESH_SINCE, run_ts=run_time())
+    bz.write_bronze(bz.bronze_rows(lines, earlier, run_ts=as_of(spark, data_dir, REFRESH_SINCE)), path)
+    return mt.bronze_month_refresh(lines, landings, path, REFRESH_SINCE, run_ts=as_of(spark, data_dir))
 
 
 def write_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, then compare the computed rows with the stored table per month."""
     lines, landings = table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS)
-    ts = run_time()
+    ts = as_of(spark, data_dir)
     path, _ = build(spark, data_dir, run_ts=ts)
     return mt.write_roundtrip_check(bz.bronze_rows(lines, landings, run_ts=ts), spark, path)
 
@@ -559,9 +573,8 @@ source_lineage = _with("source_file", lambda: base_name(F.col("file_path")))
 
 
 def processing_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed lines stamped with this run's time."""
-    ts = run_time()
-    return _typed_lines(spark, data_dir).withColumn("processing_timestamp", F.lit(ts).cast("timestamp"))
+    """Typed lines stamped with the run timestamp (the newest landing time of the log)."""
+    return _typed_lines(spark, data_dir).withColumn("processing_timestamp", as_of(spark, data_dir))
 
 
 def holiday_window_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,10 @@ def scope_filter(df: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
 
 
 def run_timestamp(run_ts=None) -> Column:
-    """The run time as a literal timestamp; now (UTC, whole seconds) when not given."""
+    """The run time as a timestamp column: a Column as given, a text or datetime
+    as a literal, or now (UTC, whole seconds) when not given."""
+    if isinstance(run_ts, Column):
+        return run_ts
     if run_ts is None:
         run_ts = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     if isinstance(run_ts, str):

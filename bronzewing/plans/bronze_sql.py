@@ -179,3 +179,13 @@ BRONZE_MONTH_SLICE_COUNTS_SQL = over_bronze("""
 SELECT year_month, count(*) AS rows FROM bronze WHERE year_month IN ('2024-01', '2024-02', '2024-03')
 GROUP BY year_month
 """)
+
+# The jobs stamp rows with the newest landing time of the log.
+AS_OF_SQL = "(SELECT max(delivered_at) AT TIME ZONE 'UTC' FROM extract_files)"
+
+BRONZE_BUILD_SQL = over_bronze(f"SELECT *, {AS_OF_SQL} AS processing_timestamp FROM bronze")
+
+BRONZE_MONTH_SLICE_SQL = over_bronze(
+    f"SELECT *, {AS_OF_SQL} AS processing_timestamp FROM bronze "
+    "WHERE year_month IN ('2024-01', '2024-02', '2024-03')"
+)

@@ -69,3 +69,35 @@ SELECT year_month, CAST(count(*) AS BIGINT) AS rows_expected, CAST(count(*) AS B
        true AS rows_match, true AS in_order
 FROM bronze GROUP BY year_month
 """)
+
+# The refresh job builds from landings up to this instant, then refreshes with the rest.
+REFRESH_SINCE_SQL = "TIMESTAMPTZ '2024-10-01 00:00:00+00'"
+
+BRONZE_MONTH_REFRESH_SQL = over_bronze(f"""
+, new AS (
+  SELECT delivery_id, file_path FROM extract_files
+  WHERE delivered_at > {REFRESH_SINCE_SQL}
+    AND regexp_extract(file_path, '[^/]*$') IN (SELECT expected_file FROM manifest)
+),
+before AS (
+  SELECT delivery_id, file_path FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY delivered_at DESC, delivery_id DESC) AS rn
+    FROM extract_files WHERE delivered_at <= {REFRESH_SINCE_SQL})
+  WHERE rn = 1 AND file_path IN (SELECT file_path FROM new)
+),
+ids AS (SELECT delivery_id FROM new UNION SELECT delivery_id FROM before),
+affected AS (
+  SELECT DISTINCT CASE WHEN y IS NULL AND m IS NULL THEN NULL
+         ELSE concat_ws('-', CAST(y AS VARCHAR),
+                        CASE WHEN m < 10 THEN '0' || CAST(m AS VARCHAR) ELSE CAST(m AS VARCHAR) END) END AS ym
+  FROM (SELECT {typed_sql("YEAR")} AS y, {typed_sql("MONTH")} AS m FROM ontime_rows
+        WHERE delivery_id IN (SELECT delivery_id FROM ids))
+)
+SELECT *,
+  CASE WHEN year_month IN (SELECT ym FROM affected WHERE ym IS NOT NULL)
+         OR (year_month IS NULL AND EXISTS (SELECT 1 FROM affected WHERE ym IS NULL))
+       THEN (SELECT max(delivered_at) AT TIME ZONE 'UTC' FROM extract_files)
+       ELSE (SELECT max(delivered_at) AT TIME ZONE 'UTC' FROM extract_files WHERE delivered_at <= {REFRESH_SINCE_SQL})
+  END AS processing_timestamp
+FROM bronze
+""")

@@ -1,9 +1,10 @@
 """Reference SQL of the jobs, keyed by job name (DuckDB dialect).
 
 Each statement reads the views ``ontime_rows``, ``extract_files`` and
-``airports`` and states what the job of the same name returns. Jobs whose
-output carries the run time, a model score or a sketch estimate have no
-entry; their tests check laws and bounds instead.
+``airports`` and states what the job of the same name returns (jobs stamp
+built rows with the newest landing time of the log). Jobs whose output
+carries a wall-clock time, a model score or a sketch estimate have no entry;
+their tests check laws and bounds instead.
 """
 
 from __future__ import annotations
@@ -97,4 +98,11 @@ def reference_sql() -> dict[str, str]:
         "holiday_package_parity": cs.HOLIDAY_PACKAGE_PARITY_SQL,
         "month_manifest": cs.MONTH_MANIFEST_SQL,
         "stream_file_retention": cs.STREAM_FILE_RETENTION_SQL,
+        "bronze_build": bz.BRONZE_BUILD_SQL,
+        "partitioned_scan": bz.BRONZE_BUILD_SQL,
+        "chronological_sort": bz.BRONZE_BUILD_SQL,
+        "bronze_month_slice": bz.BRONZE_MONTH_SLICE_SQL,
+        "derive_features": co.DERIVE_FEATURES_SQL,
+        "processing_stamp": co.PROCESSING_STAMP_SQL,
+        "bronze_month_refresh": mt.BRONZE_MONTH_REFRESH_SQL,
     }
