@@ -14,7 +14,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,11 +29,12 @@ from bronzewing.functions.layout import (
     DEFAULT_SCOPE,
     EXTRACT_COLUMNS,
     REQUIRED_INPUT_COLUMNS,
+    spark_type,
 )
 from bronzewing.functions.parsing import typed
 from bronzewing.operators.joins import attach, keep_matching
 from bronzewing.operators.profiling import quarantine_reasons
-from bronzewing.plans.bronze import PARTITION_COLUMN, bronze_rows, read_bronze, write_bronze
+from bronzewing.plans.bronze import BRONZE_SCHEMA, PARTITION_COLUMN, bronze_rows, read_bronze, write_bronze
 from bronzewing.sources.extract import csv_scan, current_lines
 from bronzewing.sources.landings import (
     current_landings,
@@ -73,17 +76,51 @@ def bronze_month_refresh(
 
     Only the affected month partitions are replaced; every other month's
     files stay as they were. The set of months is bounded by the calendar,
-    so it is broadcast into the filter.
+    so it is broadcast into the filter. An affected month that no longer has
+    any row is overwritten with no rows, so it disappears as it would from a
+    full build.
     """
     spark = lines.sparkSession
     months = affected_months(lines, landings, since, first_month, last_month)
     rows = bronze_rows(lines, landings, first_month, last_month, scope, threshold, run_ts)
     fresh = rows.join(F.broadcast(months.withColumnRenamed(PARTITION_COLUMN, "_m")),
                       F.col(PARTITION_COLUMN).eqNullSafe(F.col("_m")), "left_semi")
-    write_bronze(fresh, path, dynamic=True)
+    written = Observation("months_written")
+    write_bronze(fresh.observe(written, F.collect_set(PARTITION_COLUMN).alias("months")), path, dynamic=True)
+    emptied = {r[0] for r in months.collect()} - set(written.get["months"] or [])
+    clear_months(spark, path, sorted(m for m in emptied if m is not None))
     return read_bronze(spark, path)
 
 
+def clear_months(spark, path: str, months: list[str]) -> None:
+    """Overwrite the given month partitions of the bronze table at ``path`` with no rows.
+
+    Uses Spark's static partition overwrite through a temporary external
+    table over the same location; the table entry is dropped afterwards and
+    the other months are not touched.
+    """
+    if not months:
+        return
+    name = f"bronzewing_months_{uuid.uuid4().hex}"
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({BRONZE_SCHEMA}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) "
+        f"LOCATION '{location}'"
+    )
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        columns = [c for c in BRONZE_COLUMNS if c != PARTITION_COLUMN]
+        spark.createDataFrame([], ", ".join(f"`{c}` {spark_type(c)}" for c in columns)) \
+            .createOrReplaceTempView(f"{name}_none")
+        for month in months:
+            value = month.replace("'", "\\'")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = '{value}') "
+                      f"SELECT * FROM {name}_none")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(f"{name}_none")
+
+
 # ---------------------------------------------------------------------------
 # Round-trip check
 

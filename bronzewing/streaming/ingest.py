@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,6 +38,7 @@ from bronzewing.functions.layout import (
 from bronzewing.functions.parsing import typed
 from bronzewing.operators.features import derive_features
 from bronzewing.plans.bronze import PARTITION_COLUMN, write_bronze
+from bronzewing.plans.maintenance import clear_months
 from bronzewing.sources.extract import csv_scan
 from bronzewing.sources.landings import current_landings, in_range_files, month_manifest
 
@@ -140,7 +141,10 @@ def bronze_stream_ingest(
             .join(F.broadcast(current), "delivery_id", "left_semi")
             .select(*BRONZE_COLUMNS)
         )
-        write_bronze(fresh, bronze_path, dynamic=True)
+        written = Observation(f"months_written_{batch_id}")
+        write_bronze(fresh.observe(written, F.collect_set(PARTITION_COLUMN).alias("m")), bronze_path, dynamic=True)
+        emptied = set(months) - set(written.get["m"] or [])
+        clear_months(spark, bronze_path, sorted(m for m in emptied if m is not None))
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -75,3 +75,28 @@ def test_quarantine_and_loadable_lines_make_up_the_input(spark, odd, scratch):
     assert bad.count() + good.count() == current_lines(lines, landings).count()
     assert bad.where(F.size("reasons") == 0).count() == 0
     assert bad.where(F.col("reasons") != F.array_sort("reasons")).count() == 0
+
+
+def test_refresh_removes_a_month_that_lost_all_rows(spark, scratch):
+    import edge_rows as er
+
+    path_name = "s/T_ONTIME_REPORTING-01_23.csv"
+    first = er.text_rows(path_name, 1)
+    # Made-up late report: the first copy carries one December 2022 flight.
+    late = list(first[0])
+    late[2 + 0], late[2 + 1] = "2022", "12"
+    lines = er.lines_frame(spark, first + [tuple(late)] + er.text_rows(path_name, 2)[:5])
+    t0 = dt.datetime(2023, 2, 1)
+    landings = er.landings_frame(spark, [(1, path_name, t0, er.STANDARD_HEADER),
+                                         (2, path_name, t0 + dt.timedelta(days=30), er.STANDARD_HEADER)])
+    path = f"{scratch}/bronze"
+    since = "2023-02-15 00:00:00"
+    earlier = landings.where(F.col("delivered_at") <= F.lit(since).cast("timestamp"))
+    bz.write_bronze(bz.bronze_rows(lines, earlier, run_ts=RUN_TS), path)
+    before = {r.year_month for r in bz.read_bronze(spark, path).select("year_month").distinct().collect()}
+    assert "2022-12" in before
+    out = mt.bronze_month_refresh(lines, landings, path, since, run_ts=RUN_TS)
+    full = bz.bronze_rows(lines, landings, run_ts=RUN_TS)
+    assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
+    assert "2022-12" not in {r.year_month for r in out.select("year_month").distinct().collect()}
+    assert spark.catalog.listTables() == [] or all(not t.name.startswith("bronzewing_") for t in spark.catalog.listTables())
