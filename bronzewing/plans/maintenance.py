@@ -61,6 +61,13 @@ def affected_months(lines: DataFrame, landings: DataFrame, since, first_month=DE
     return touched.select(year_month_key(typed("YEAR"), typed("MONTH")).alias(PARTITION_COLUMN)).distinct()
 
 
+def months_filter(months: list) -> Column:
+    """Filter for a small list of year_month values, NULL included when listed."""
+    named = [m for m in months if m is not None]
+    cond = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
+    return cond | F.col(PARTITION_COLUMN).isNull() if None in months else cond
+
+
 def bronze_month_refresh(
     lines: DataFrame,
     landings: DataFrame,
@@ -76,18 +83,17 @@ def bronze_month_refresh(
 
     Only the affected month partitions are replaced; every other month's
     files stay as they were. The set of months is bounded by the calendar,
-    so it is broadcast into the filter. An affected month that no longer has
+    so it is brought to the driver once and used as a literal filter. An affected month that no longer has
     any row is overwritten with no rows, so it disappears as it would from a
     full build.
     """
     spark = lines.sparkSession
-    months = affected_months(lines, landings, since, first_month, last_month)
+    months = [r[0] for r in affected_months(lines, landings, since, first_month, last_month).collect()]
     rows = bronze_rows(lines, landings, first_month, last_month, scope, threshold, run_ts)
-    fresh = rows.join(F.broadcast(months.withColumnRenamed(PARTITION_COLUMN, "_m")),
-                      F.col(PARTITION_COLUMN).eqNullSafe(F.col("_m")), "left_semi")
+    fresh = rows.where(months_filter(months))
     written = Observation("months_written")
     write_bronze(fresh.observe(written, F.collect_set(PARTITION_COLUMN).alias("months")), path, dynamic=True)
-    emptied = {r[0] for r in months.collect()} - set(written.get["months"] or [])
+    emptied = set(months) - set(written.get["months"] or [])
     clear_months(spark, path, sorted(m for m in emptied if m is not None))
     return read_bronze(spark, path)
 

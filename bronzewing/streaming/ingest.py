@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +38,7 @@ from bronzewing.functions.layout import (
 from bronzewing.functions.parsing import typed
 from bronzewing.operators.features import derive_features
 from bronzewing.plans.bronze import PARTITION_COLUMN, write_bronze
-from bronzewing.plans.maintenance import clear_months
+from bronzewing.plans.maintenance import clear_months, months_filter
 from bronzewing.sources.extract import csv_scan
 from bronzewing.sources.landings import current_landings, in_range_files, month_manifest
 
@@ -76,13 +76,6 @@ def _seen_landings(landings: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return landings.where(F.col("delivered_at") <= F.lit(upto))
 
 
-def _months_filter(months: list) -> Column:
-    """Partition filter for a small list of year_month values, NULL included when listed."""
-    named = [m for m in months if m is not None]
-    cond = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
-    return cond | F.col(PARTITION_COLUMN).isNull() if None in months else cond
-
-
 def bronze_stream_ingest(
     lines: DataFrame,
     landings: DataFrame,
@@ -137,7 +130,7 @@ def bronze_stream_ingest(
         current = in_range_files(seen, month_manifest(spark, first_month, last_month)).select("delivery_id")
         fresh = (
             spark.read.schema(STORE_SCHEMA).parquet(stored_rows)
-            .where(_months_filter(months))
+            .where(months_filter(months))
             .join(F.broadcast(current), "delivery_id", "left_semi")
             .select(*BRONZE_COLUMNS)
         )
