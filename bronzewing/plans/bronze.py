@@ -64,8 +64,17 @@ def bronze_rows(
     return derived.select(*BRONZE_COLUMNS)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
 def _check_target(spark: SparkSession, path: str) -> None:
     """Refuse to replace a folder that holds something other than a bronze table."""
+    if not path_exists(spark, path):
+        return
     try:
         cols = spark.read.parquet(path).columns
     except AnalysisException as err:
