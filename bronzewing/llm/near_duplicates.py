@@ -10,8 +10,10 @@ few of each, so only documents that meet there are compared:
 3. For each shingle in the representatives' prefixes, the document in which it
    stands earliest is the hub. Every other document that has it joins that hub's
    group, so each pair that can be linked meets in a group.
-4. Within a group, whole sets are compared, but for pairs that are connected
-   already or whose sizes rule a link out. Large groups are split into blocks that all
+4. Within a group, short sketches of the sets (how many shingles fall in each range
+   of hashes) rule out most documents: sketches that differ too much prove that the
+   sets do. Whole sets are then compared, but for pairs that are connected already
+   or whose sizes rule a link out. Large groups are split into blocks that all
    hold the hub; documents not connected with it are then compared with every block.
 5. Links are merged into connected components.
 """
@@ -27,12 +29,12 @@ from pyspark.sql import functions as F
 
 from bronzewing.llm.components import connected_components
 from bronzewing.llm.tables import documents, stored
-from bronzewing.llm.words import Words, binary_array, hashed_runs, list_array, mixed, word_slices
+from bronzewing.llm.words import Words, binary_array, hashed_runs, mixed, word_slices
 
 SHINGLE_WORDS = 5
 COUNT_BITS = 20
 COUNT_BLOCK = 4096
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def _shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,40 +92,73 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, set_key, prefix): set size, a hash of the set, its rarest shingles."""
+def _set_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each set, whatever the order of its shingles."""
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles + np.uint64(1)), dtype=np.uint64)])
+    return mixed(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+
+
+def _sketches(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set how many shingles each range of hashes has, and where its ranges begin.
+
+    A set of n has the largest power of two up to n / 4 as its number of ranges. The
+    differences of two sketches add up to no more than the shingles that the sets don't share.
+    """
+    sizes = np.diff(first)
+    bits = np.maximum(np.log2(np.maximum(sizes, 4)).astype(np.int64) - 2, 0)
+    begins = np.concatenate([[0], np.cumsum(1 << bits)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = (shingles >> np.uint64(32)).astype(np.int64) >> (32 - bits[owner])
+    return np.minimum(np.bincount(begins[owner] + place, minlength=begins[-1]), 255).astype(np.uint8), begins
+
+
+def set_summaries(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, set_key, sketch) of each document's set."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words in word_slices(batches, "text"):
+            _, shingles, first = _shingle_sets(words)
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"],
+                    "n_shingles": pa.array(np.diff(first), pa.int64()),
+                    "set_key": pa.array(_set_keys(shingles, first)),
+                    "sketch": binary_array(*_sketches(shingles, first)),
+                }
+            )
+
+    return docs.mapInArrow(read, "doc_id long, n_shingles long, set_key long, sketch binary")
+
+
+def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(set_key, place, shingle): the first shingles of each set, rare ones first."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
-        for part, words in word_slices(batches, "text"):
+        for _, words in word_slices(batches, "text"):
             owner, shingles, first = _shingle_sets(words)
             sizes = np.diff(first)
-            keys = np.zeros((len(sizes), 2), dtype=np.uint64)
-            for k, values in enumerate((shingles, mixed(shingles + np.uint64(1)))):
-                total = np.concatenate([[np.uint64(0)], np.cumsum(values, dtype=np.uint64)])
-                keys[:, k] = total[first[1:]] - total[first[:-1]]
             order = np.lexsort((shingles, counts[_bucket(shingles)], owner))
             least = -(-4 * sizes // 5)  # shingles in common with a set that is linked
-            length = np.where(sizes > 0, sizes - least + 1, 0)
-            picked = np.arange(len(owner)) - first[owner] < length[owner]
+            place = np.arange(len(owner)) - first[owner]
+            picked = place < (sizes - least + 1)[owner]
             yield pa.record_batch(
                 {
-                    "doc_id": part["doc_id"],
-                    "n_shingles": pa.array(sizes, pa.int64()),
-                    "set_key": binary_array(keys.ravel(), np.arange(len(sizes) + 1) * 2),
-                    "prefix": list_array(shingles[order][picked].view(np.int64), np.concatenate([[0], np.cumsum(length)]), pa.int64()),
+                    "set_key": pa.array(_set_keys(shingles, first)[owner[picked]]),
+                    "place": pa.array(place[picked], pa.int32()),
+                    "shingle": pa.array(shingles[order][picked].view(np.int64)),
                 }
             )
 
-    return docs.mapInArrow(read, "doc_id long, n_shingles long, set_key binary, prefix array<long>")
+    return docs.select("text").mapInArrow(read, "set_key long, place int, shingle long")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
     """(doc_id, shingles): each whole set as 32-bit hashes.
 
     Two different shingles are taken for one with odds of one in 2**32, for the
-    few that a pair doesn't share; the order and the classes use 64 bits.
+    few that a pair doesn't share; everything else uses 64 bits.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,29 +196,73 @@ def linked_within(ids: list[int], sets: list[np.ndarray], roots: list[int]) -> l
     return found
 
 
-def _links(members: DataFrame) -> DataFrame:
-    """Links (a, b) within each (hub, block) of the rows (hub, block, doc_id, root, shingles)."""
+def with_possible_partner(sketches: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """Which sets of a group may have a link within it, as far as their sketches tell."""
+    found = np.zeros(len(sizes), dtype=bool)
+    widths = np.array([len(x) for x in sketches])
+    for width in np.unique(widths):  # linked sets have as many ranges, or twice as many
+        here = np.flatnonzero((widths == width) | (widths == 2 * width))
+        folded = np.stack([np.asarray(sketches[k], dtype=np.int16).reshape(width, -1).sum(axis=1, dtype=np.int16) for k in here])
+        n = sizes[here]
+        for k in range(len(here)):
+            if found[here[k]]:
+                continue
+            apart = np.abs(folded - folded[k]).sum(axis=1, dtype=np.int64)
+            near = 9 * apart <= n + n[k]  # 100 * common >= 80 * union, with common = (n + n' - apart) / 2
+            near[k] = False
+            if near.any():
+                found[here[k]] = True
+                found[here[near]] = True
+    return found
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, group = None, []
-        for batch in batches:
-            found = []
-            for hub, block, doc, root, shingles in zip(*(batch[c].to_pylist() for c in ("hub", "block", "doc_id", "root", "shingles")), strict=True):
-                if (hub, block) != key:
-                    found += close(group)
-                    key, group = (hub, block), []
-                group.append((doc, np.frombuffer(shingles, dtype=np.uint32), root))
-            yield rows(found)
-        yield rows(close(group))
 
-    def close(group: list) -> list[tuple[int, int]]:
-        return linked_within(*map(list, zip(*group, strict=True))) if len(group) > 1 else []
+def _groups(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...]) -> Iterator[list[tuple]]:
+    """The rows of each (hub, block), which follow each other, as lists of the columns' values."""
+    key, group = None, []
+    for batch in batches:
+        for row_key, row in zip(
+            zip(batch["hub"].to_pylist(), batch["block"].to_pylist(), strict=True),
+            zip(*(batch[c].to_pylist() for c in columns), strict=True),
+            strict=True,
+        ):
+            if row_key != key:
+                if len(group) > 1:
+                    yield group
+                key, group = row_key, []
+            group.append(row)
+    if len(group) > 1:
+        yield group
 
-    def rows(found: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.record_batch({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
-    ordered = members.repartition("hub", "block").sortWithinPartitions("hub", "block", F.col("doc_id") != F.col("hub"), "doc_id")
-    return ordered.select("hub", "block", "doc_id", "root", "shingles").mapInArrow(compare, "a long, b long")
+def _by_group(members: DataFrame) -> DataFrame:
+    """The rows of each (hub, block) in one partition and in order, the hub's first."""
+    ordered = F.col("doc_id") != F.col("hub")
+    return members.repartition("hub", "block").sortWithinPartitions("hub", "block", ordered, "doc_id")
+
+
+def _possible(members: DataFrame) -> DataFrame:
+    """The rows (hub, doc_id, n_shingles, sketch, block) less those without a possible link in their group."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, ("hub", "doc_id", "n_shingles", "sketch")):
+            hubs, docs, sizes, sketches = zip(*group, strict=True)
+            keep = with_possible_partner([np.frombuffer(x, dtype=np.uint8) for x in sketches], np.array(sizes))
+            if keep.any():
+                yield pa.record_batch({"hub": pa.array(hubs[:1] * int(keep.sum()), pa.int64()), "doc_id": pa.array(np.array(docs)[keep], pa.int64())})
+
+    return _by_group(members).mapInArrow(read, "hub long, doc_id long")
+
+
+def _links(members: DataFrame) -> DataFrame:
+    """Links (a, b) within each (hub, block) of the rows (hub, block, doc_id, root, shingles)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, ("doc_id", "shingles", "root")):
+            ids, sets, roots = map(list, zip(*group, strict=True))
+            if found := linked_within(ids, [np.frombuffer(x, dtype=np.uint32) for x in sets], roots):
+                yield pa.record_batch(dict(zip("ab", map(pa.array, zip(*found, strict=True)), strict=True)))
+
+    return _by_group(members).mapInArrow(read, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -197,39 +276,47 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows that repeat an id and its text count as copies. Other columns aren't read.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    heads = stored(prefixes(docs, shingle_counts(docs)), "prefixes")
-    narrow = heads.select("doc_id", "n_shingles", "set_key")
-    classes = narrow.where("n_shingles > 0 and doc_id is not null").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    hits = heads.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    hits = hits.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+    summaries = stored(set_summaries(docs), "shingle-sets")
+    usable = summaries.where("n_shingles > 0 and doc_id is not null")
+    classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
+    rare = rare_shingles(docs.where("doc_id is not null"), shingle_counts(docs))
     hubs = (
-        hits.groupBy("shingle")
-        .agg(F.min(F.struct("place", "doc_id")).alias("least"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("shingle", F.col("least.doc_id").alias("hub"))
+        rare.groupBy("shingle")
+        .agg(F.min(F.struct("place", "set_key")).alias("least"), F.min("set_key").alias("one"), F.max("set_key").alias("other"))
+        .where("one <> other")
+        .select("shingle", F.col("least.set_key").alias("hub_key"))
     )
-    members = stored(hits.join(hubs, "shingle").groupBy("hub", "doc_id").agg(F.max("n_shingles").alias("n_shingles")), "groups")
+    met = rare.join(hubs, "shingle").select("hub_key", "set_key").distinct()
+    met = met.join(classes, "set_key").select("hub_key", F.col("class_id").alias("doc_id"))
+    met = met.join(classes.select(F.col("set_key").alias("hub_key"), F.col("class_id").alias("hub")), "hub_key")
+    members = stored(met.join(usable.drop("set_key"), "doc_id").drop("hub_key"), "groups")
+
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") * 4 / block_bytes).alias("blocks"))
-    split = blocks.where("blocks > 1")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    split = stored(members.join(blocks.where("blocks > 1"), "hub").select("hub", "doc_id", "blocks"), "split-groups")
+    whole = members.join(blocks.where("blocks <= 1"), "hub").withColumn("block", F.lit(0).cast("long"))
+    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    placed = members.join(blocks, "hub").withColumn("root", F.col("doc_id"))
-    first = placed.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("hub"), everywhere).otherwise(F.array(own))))
-    sets = _sets(docs)
-    links = stored(_links(sets.join(first.drop("n_shingles", "blocks"), "doc_id")), "links")
+    first = _possible(whole).withColumn("block", F.lit(0).cast("long")).unionByName(
+        split.select("hub", "doc_id", F.explode(F.when(F.col("doc_id") == F.col("hub"), everywhere).otherwise(own)).alias("block"))
+    )
+    sets = _sets(docs.where("doc_id is not null"))
+    links = stored(_links(sets.join(first.withColumn("root", F.col("doc_id")), "doc_id")), "links")
     merged = connected_components(links)
     if not split.isEmpty():
-        roots = members.join(split, "hub").join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        roots = roots.withColumn("root", F.coalesce("component", "doc_id")).drop("component")
-        hub_root = roots.where("doc_id = hub").select("hub", F.col("root").alias("hub_root"))
-        roots = roots.join(hub_root, "hub")
-        again = roots.withColumn("block", F.explode(F.when(F.col("root") == F.col("hub_root"), F.array(own)).otherwise(everywhere)))
-        more = _links(sets.join(again.select("doc_id", "hub", "root", "block"), "doc_id"))
+        roots = split.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        roots = roots.select("hub", "doc_id", "blocks", F.coalesce("component", "doc_id").alias("root"))
+        roots = roots.join(roots.where("doc_id = hub").select("hub", F.col("root").alias("hub_root")), "hub")
+        again = F.explode(F.when(F.col("root") == F.col("hub_root"), own).otherwise(everywhere)).alias("block")
+        more = _links(sets.join(roots.select("hub", "doc_id", "root", again), "doc_id"))
         merged = connected_components(links.unionByName(more))
     joined = classes.join(merged.withColumnRenamed("node", "class_id"), "class_id", "left")
-    joined = joined.select("set_key", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
-    return narrow.join(joined, ["set_key", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+    joined = joined.select("set_key", F.coalesce("component", "class_id").alias("component_id"))
+    found = summaries.join(joined, "set_key", "left")
+    alone = F.col("n_shingles") == 0
+    return found.select(
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))).alias("component_id"),
     )
 
 
