@@ -30,13 +30,15 @@ GROUP_ROWS = 50_000
 def _chosen(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Places whose key is the smallest of some 26 neighbouring ones in the same text (the first of equals)."""
     chosen = []
-    begins = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])) if len(text) else []
+    if not len(text):
+        return np.zeros(0, dtype=np.int64)
+    begins = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
     for begin, end in zip(begins, [*begins[1:], len(text)], strict=True):
         own = keys[begin:end]
         width = min(SIDE_WORDS + 1, len(own))
         least = np.lib.stride_tricks.sliding_window_view(own, width).argmin(axis=1)
         chosen.append(begin + np.unique(least + np.arange(len(least))))
-    return np.concatenate(chosen) if chosen else np.zeros(0, dtype=np.int64)
+    return np.concatenate(chosen)
 
 
 def _sides(words: Words, places: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -149,21 +151,29 @@ def _compared(suffixes: DataFrame) -> DataFrame:
     return suffixes.mapInArrow(read, "doc_id long, begin long, end long, again long")
 
 
+def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, spans, cuts) of documents with repeats: all repeated words, and those that an earlier document has."""
+    docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    after = F.substring("sides", 2 * SIDE_WORDS + 1, 2 * SIDE_WORDS)
+    found = _compared(kept_suffixes(docs).repartition("suffix").sortWithinPartitions("suffix", after, "doc_id", "place"))
+    span = F.struct("begin", "end")
+    sets = found.groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(span)).alias("spans"), F.array_sort(F.collect_set(F.when(F.col("again") == 1, span))).alias("cuts")
+    )
+    return sets.select("doc_id", _joined("spans").alias("spans"), _joined("cuts").alias("cuts"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, first_word, end_word, earlier) of each passage of 50 words or more that another document has.
 
     Words are numbered from 0 in each text, end_word isn't included, and case doesn't
-    count. earlier tells whether documents with a smaller id have the passage's words, or
-    ones with a larger id; a document between such others has a row for each.
+    count. earlier tells whether a document with a smaller id has words of the passage.
     Shorter, empty and null texts have none, and rows with a null id are left out. Ids
     are integers and taken to be unique. Other columns aren't read.
     """
-    docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    ordered = kept_suffixes(docs).repartition("suffix").sortWithinPartitions("suffix", F.substring("sides", 2 * SIDE_WORDS + 1, 2 * SIDE_WORDS), "doc_id", "place")
-    found = _compared(ordered).groupBy("doc_id", "again").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
-    return found.select("doc_id", F.explode(_joined("spans")).alias("span"), (F.col("again") == 1).alias("earlier")).select(
-        "doc_id", F.col("span.begin").alias("first_word"), F.col("span.end").alias("end_word"), "earlier"
-    )
+    rows = _spans(docs, id_col, text_col).select("doc_id", "cuts", F.explode("spans").alias("span"))
+    earlier = F.exists("cuts", lambda c: (c["begin"] < F.col("span.end")) & (c["end"] > F.col("span.begin")))
+    return rows.select("doc_id", F.col("span.begin").alias("first_word"), F.col("span.end").alias("end_word"), earlier.alias("earlier"))
 
 
 def _joined(spans: str):
@@ -183,9 +193,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Each passage stays in the document with the smallest id. A text keeps its other words and the white
     space before them; a document whose words all go stays with an empty text.
     """
-    spans = repeated_passages(docs, id_col, text_col).where("earlier")
-    cuts = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.array("first_word", "end_word"))).alias("_cuts"))
-    cuts = stored(cuts.withColumnRenamed("doc_id", "_cut_id"), "cuts")
+    pairs = F.transform("cuts", lambda c: F.array(c["begin"], c["end"]))
+    cuts = stored(_spans(docs, id_col, text_col).where("size(cuts) > 0").select(F.col("doc_id").alias("_cut_id"), pairs.alias("_cuts")), "cuts")
 
     @F.pandas_udf("string")
     def cut(texts, cuts):

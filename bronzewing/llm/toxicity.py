@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -163,14 +164,15 @@ def _fragments(words: set[str]) -> set[str]:
 
 
 def _distinct(texts: list[set[str]]) -> list[set[str]]:
-    """The word sets less near copies: those that share a chosen long word with an earlier set."""
-    seen: set[str] = set()
+    """The word sets less near copies: those that share three of four words, chosen by hash, with an earlier set."""
+    seen: set[tuple[str, ...]] = set()
     kept = []
     for words in texts:
-        chosen = set(sorted((w for w in words if len(w) > 7), key=lambda w: (crc32(w.encode()), w))[:2])
-        if not chosen & seen:
+        chosen = sorted(sorted(words, key=lambda w: (crc32(w.encode()), w))[:4])
+        threes = set(combinations(chosen, 3)) or {tuple(chosen)}
+        if not threes & seen:
             kept.append(words)
-        seen |= chosen
+        seen |= threes
     return kept
 
 
