@@ -24,15 +24,18 @@ from bronzewing.llm.words import binary_array, slices
 
 MAX_TOKENS = 2048
 END_ID = 1
-CACHED_UNITS = 400_000
+CACHED_UNITS = 1_000_000
+MARK = "\0"
 
 
 class UnitEncoder:
     """Token ids of texts, encoding each distinct stretch between spaces once.
 
     A byte-level tokenizer cuts a text at least before each space that a word
-    follows, so stretches can be encoded alone and their ids joined. Texts in which a
-    stretch isn't independent (two spaces in a row, special tokens) are encoded whole.
+    follows, so stretches can be encoded apart from their texts and their ids joined. New
+    ones are encoded on end; as each id stands for a known number of bytes, it is
+    clear which ids are whose. Texts in which a stretch isn't independent (white space in
+    a row, special tokens) are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -42,34 +45,61 @@ class UnitEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([r"\s\s", *map(re.escape, special)]))
+        # byte-level pieces write each byte as one character
+        self.bytes_of = np.array([len(self.tokenizer.id_to_token(k)) for k in range(self.tokenizer.get_vocab_size())], dtype=np.int64)
         self.reset()
 
     def reset(self) -> None:
         """Forget the encoded stretches, to bound the memory they take."""
         self.known: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
+        self.ids = np.zeros(1 << 16, dtype=np.uint32)
+        self.ends = np.zeros(1 << 16, dtype=np.int64)  # unit k has ids[ends[k]:ends[k + 1]]
+
+    def _learn(self, units: list[str]) -> None:
+        """Encode new stretches: together if all begin with a space, else the only one."""
+        ids = np.array(self.tokenizer.encode("".join(units), add_special_tokens=False).ids, dtype=np.uint32)
+        size = np.fromiter((len(x) if x.isascii() else len(x.encode()) for x in units), dtype=np.int64, count=len(units))
+        done, n = len(self.known), len(units)
+        begin = int(self.ends[done])
+        while begin + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while done + n + 1 > len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        self.ids[begin : begin + len(ids)] = ids
+        self.ends[done + 1 : done + 1 + n] = begin + 1 + np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(size))
+        self.known.update(zip(units, range(done, done + n), strict=True))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts on end, and how many each has."""
         if len(self.known) > CACHED_UNITS:
             self.reset()
-        odd = [bool(self.whole.search(x)) for x in texts]
+        whole = [k for k, x in enumerate(texts) if MARK in x or self.whole.search(x)]
+        apart = set(whole)
         units: list[str] = []
-        counts = []
-        for text, alone in zip(texts, odd, strict=True):
-            own = [] if alone or not text else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-            units += own
-            counts.append(len(own))
-        new = list(dict.fromkeys(x for x in units if x not in self.known))
-        for unit, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[unit] = len(self.ids)
-            self.ids.append(np.array(found.ids, dtype=np.uint32))
-        parts = [self.ids[k] for k in map(self.known.__getitem__, units)]
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in parts], dtype=np.int64)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
-        joined = np.concatenate([np.zeros(0, dtype=np.uint32), *parts])
-        whole = iter(self.tokenizer.encode_batch([x for x, alone in zip(texts, odd, strict=True) if alone], add_special_tokens=False))
-        pieces = [np.array(next(whole).ids, dtype=np.uint32) if alone else joined[ends[k] : ends[k + 1]] for k, alone in enumerate(odd)]
-        return np.concatenate([np.zeros(0, dtype=np.uint32), *pieces]), np.array([len(x) for x in pieces], dtype=np.int64)
+        counts = np.zeros(len(texts), dtype=np.int64)
+        for k, text in enumerate(texts):
+            if text and k not in apart:
+                own = text.replace(" ", f"{MARK} ").removeprefix(MARK).split(MARK)
+                units += own
+                counts[k] = len(own)
+        new = [x for x in dict.fromkeys(units) if x not in self.known]
+        for unit in new:
+            if not unit.startswith(" "):
+                self._learn([unit])
+        if spaced := [x for x in new if x.startswith(" ")]:
+            self._learn(spaced)
+        places = np.fromiter(map(self.known.__getitem__, units), dtype=np.int64, count=len(units))
+        begin, size = self.ends[places], self.ends[places + 1] - self.ends[places]
+        after = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.arange(after[-1]) + np.repeat(begin - after[:-1], size)]
+        ends = after[np.cumsum(counts)]
+        lengths = np.diff(ends, prepend=0)
+        if whole:
+            found = self.tokenizer.encode_batch([texts[k] for k in whole], add_special_tokens=False)
+            extra = [np.array(x.ids, dtype=np.uint32) for x in found]
+            lengths[whole] = [len(x) for x in extra]
+            ids = np.insert(ids, np.repeat(ends[whole], lengths[whole]), np.concatenate(extra))
+        return ids, lengths
 
 
 @lru_cache(maxsize=1)
