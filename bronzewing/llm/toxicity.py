@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from sys import intern
 from zlib import crc32
 
 import numpy as np
@@ -155,7 +156,7 @@ class ToxicityModel:
 def _letters_only(text: str) -> set[str]:
     """The text's distinct words as the model sees them: lower case, without punctuation."""
     words = ("".join(c for c in w if c.isalnum()) for w in text.lower().split())
-    return {w for w in words if 3 <= len(w) <= LONGEST}
+    return {intern(w) for w in words if 3 <= len(w) <= LONGEST}
 
 
 def _fragments(words: set[str]) -> set[str]:
@@ -180,11 +181,18 @@ def _insults(toxic: list[set[str]], clean: set[str]) -> set[str]:
     """The words of toxic texts that hold a fragment which no clean text has and several toxic ones do.
 
     Four texts are enough for a fragment; three are if no other fragment explains them.
+    Fragments are first counted by hash, so that only frequent ones take memory.
     """
-    ordinary = _fragments(clean)
-    left = [_fragments(x - clean) - ordinary for x in _distinct(toxic)]
-    picked = {f for f, n in Counter(f for x in left for f in x).items() if n >= 4}
-    rest = Counter(f for x in left if not x & picked for f in x)
+    texts = _distinct(toxic)
+    rough = np.zeros(1 << 22, dtype=np.uint16)
+    for words in texts:
+        np.add.at(rough, [crc32(f.encode()) % len(rough) for f in _fragments(words - clean)], 1)
+    counts = Counter(f for x in texts for f in _fragments(x - clean) if rough[crc32(f.encode()) % len(rough)] >= 3)
+    for word in clean:
+        for fragment in _fragments({word}):
+            counts.pop(fragment, None)
+    picked = {f for f, n in counts.items() if n >= 4}
+    rest = Counter(f for x in texts if picked.isdisjoint(own := _fragments(x - clean)) for f in own if f in counts)
     picked |= {f for f, n in rest.items() if n >= 3}
     return {w for x in toxic for w in x - clean if not picked.isdisjoint(_fragments({w}))}
 
