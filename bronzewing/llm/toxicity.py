@@ -13,6 +13,7 @@ subsequence, which makes scoring a table lookup.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -286,9 +287,20 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The model learnt from the labelled documents that aren't held out."""
-    rows = labelled_sample(documents(spark, data_dir), table(spark, data_dir, "labels")).collect()
-    return fit_toxicity([r.text for r in rows], [r.toxic for r in rows])
+    """The model learnt from the labelled documents that aren't held out.
+
+    One task learns from the sample, which has a bounded number of rows, so the driver
+    receives the model only.
+    """
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(x, y) for batch in batches for x, y in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True)]
+        rows.sort()  # shuffled rows come in any order
+        yield pa.record_batch({"model": [pickle.dumps(fit_toxicity([x for x, _ in rows], [y for _, y in rows]))]})
+
+    sample = labelled_sample(documents(spark, data_dir), table(spark, data_dir, "labels"))
+    found = sample.repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(found.model) if found else fit_toxicity([], [])
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
