@@ -24,7 +24,7 @@ from bronzewing.llm.words import binary_array, slices
 
 MAX_TOKENS = 2048
 END_ID = 1
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 500_000
 MARK = "\0"
 
 
