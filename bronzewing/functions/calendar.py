@@ -167,14 +167,17 @@ def holiday_day_numbers(rules=US_FEDERAL_HOLIDAYS, observed: bool = True, years=
 def holiday_flag(date: Column, rules=US_FEDERAL_HOLIDAYS, observed: bool = True) -> Column:
     """1 when the date is a holiday (or its observed weekday), else 0; NULL date gives 0.
 
-    Dates of the listed years are looked up in a constant set of day numbers
-    (one hash probe per row); dates outside them evaluate the rules.
+    Dates of the listed years are looked up in one constant, a byte string with a
+    byte for each day; dates outside them evaluate the rules.
     """
     epoch = _dt.date(1970, 1, 1)
     lo = (_dt.date(LISTED_YEARS[0], 1, 1) - epoch).days
     hi = (_dt.date(LISTED_YEARS[1], 12, 31) - epoch).days
     day = F.unix_date(date)
-    listed = day.isin(list(holiday_day_numbers(tuple(rules), observed)))
+    marks = bytearray(hi - lo + 1)
+    for number in holiday_day_numbers(tuple(rules), observed):
+        marks[number - lo] = 1
+    listed = F.substring(F.lit(marks), day - lo + 1, F.lit(1)) == F.lit(bytearray(b"\x01"))
     hit = F.when(day.between(lo, hi), listed).otherwise(_rule_hit(date, rules, observed))
     return F.when(date.isNotNull() & hit, 1).otherwise(0)
 

@@ -10,7 +10,6 @@ bronze table instead of rebuilding it for every report.
 
 from __future__ import annotations
 
-import datetime as _dt
 import tempfile
 import threading
 import uuid
@@ -42,7 +41,7 @@ LANDINGS = "extract_files"
 AIRPORTS = "airports"
 
 _lock = threading.Lock()
-_built: dict[tuple[str, str], str] = {}
+_built: dict[tuple, str] = {}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,11 +71,6 @@ def fresh_folder(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/bronzewing/{kind}-{uuid.uuid4().hex}"
 
 
-def run_time() -> _dt.datetime:
-    """Now in UTC, whole seconds."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-
-
 def as_of(spark: SparkSession, data_dir: str, until=None):
     """The newest landing time of the log (up to ``until``), as a timestamp column.
 
@@ -91,8 +85,12 @@ def as_of(spark: SparkSession, data_dir: str, until=None):
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, data_dir.rstrip("/")
+def _key(spark: SparkSession, data_dir: str) -> tuple:
+    """What a built table depends on: the session, the folder and the landings so far."""
+    landed = table(spark, data_dir, LANDINGS).agg(
+        F.count(F.lit(1)), F.max("delivered_at"), F.bit_xor(F.xxhash64("delivery_id", "file_path", "delivered_at"))
+    )
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), *landed.first()
 
 
 def build(spark: SparkSession, data_dir: str, run_ts=None) -> tuple[str, DataFrame]:
@@ -102,15 +100,17 @@ def build(spark: SparkSession, data_dir: str, run_ts=None) -> tuple[str, DataFra
         table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS), path,
         run_ts=as_of(spark, data_dir) if run_ts is None else run_ts,
     )
+    key = _key(spark, data_dir)
     with _lock:
-        _built[_key(spark, data_dir)] = path
+        _built[key] = path
     return path, out
 
 
 def bronze_path(spark: SparkSession, data_dir: str) -> str:
     """Path of this session's bronze table for the data folder, built on first use."""
+    key = _key(spark, data_dir)
     with _lock:
-        path = _built.get(_key(spark, data_dir))
+        path = _built.get(key)
     if path is None:
         path, _ = build(spark, data_dir)
     return path
@@ -421,12 +421,9 @@ delay_risk_model = _report(rm.delay_risk_model)
 def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract lines table read as a stream."""
     schema = table(spark, data_dir, LINES).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{LINES}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    # as a pattern, the path may name one file or a folder of part files
+    path = f"{data_dir.rstrip('/')}/{LINES}.parque[t]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def month_over_month_change(bronze: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame
     )
     prev = monthly.select(
         "airport",
-        F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 1), "yyyy-MM").alias("year_month"),
+        F.date_format(F.add_months(F.try_to_date(F.concat("year_month", F.lit("-01"))), 1), "yyyy-MM").alias("year_month"),
         F.col("flights").alias("prev_flights"),
         F.col("delay_rate").alias("prev_delay_rate"),
     )
@@ -354,7 +354,7 @@ def overnight_arrivals(bronze: DataFrame) -> DataFrame:
 
 def distance_band_delay(bronze: DataFrame, width: int = 500) -> DataFrame:
     """Delay share and mean arrival delay per distance band of width miles."""
-    band = (F.floor(F.col("DISTANCE") / width) * width).cast("int")
+    band = (F.floor(F.col("DISTANCE") / width) * width).try_cast("int")
     return (
         bronze.groupBy(band.alias("band"))
         .agg(_flights(), _delayed(), F.avg("ARR_DELAY_NEW").alias("mean_arr_delay"))

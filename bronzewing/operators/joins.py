@@ -1,37 +1,21 @@
 """Joins between the large extract lines and small, derived key sets.
 
-The key side (landings, months, airports) is small next to the lines but
-still grows with the data set, so it is broadcast only after its row count
-has been checked; beyond the bound the join shuffles and adaptive execution
-splits a skewed key.
+The key side (landings, months, airports) is small next to the lines but still
+grows with the data set, so none is marked for broadcast: Spark broadcasts a side
+whose size in bytes is below its threshold, and else shuffles and lets adaptive
+execution split a skewed key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Up to this many key rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
+def keep_matching(big: DataFrame, keys: DataFrame, on) -> DataFrame:
+    """Rows of ``big`` with a match in ``keys`` (left semi join)."""
+    return big.join(keys, on, "left_semi")
 
-def bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Return ``small`` marked for broadcast when it has at most max_rows rows, and its count.
 
-    The count stops at max_rows + 1, so checking a large side costs no more
-    than reading that many rows of it.
-    """
-    n = small.limit(max_rows + 1).count()
-    return (F.broadcast(small) if n <= max_rows else small), n
-
-
-def keep_matching(big: DataFrame, keys: DataFrame, on, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``big`` with a match in ``keys`` (left semi join), keys broadcast when bounded."""
-    side, _ = bounded(keys, max_rows)
-    return big.join(side, on, "left_semi")
-
-
-def attach(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join columns of a small table to ``big``, broadcasting it when bounded."""
-    side, _ = bounded(small, max_rows)
-    return big.join(side, on, how)
+def attach(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join columns of a small table to ``big``."""
+    return big.join(small, on, how)

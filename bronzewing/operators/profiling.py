@@ -41,7 +41,8 @@ def _typed_date() -> Column:
 
 def publisher_date(fl_date: Column) -> Column:
     """FL_DATE text ('M/D/YYYY 12:00:00 AM') read as a date; NULL when unreadable."""
-    return F.try_to_date(F.substring_index(fl_date, " ", 1), "M/d/yyyy")
+    whole = F.rlike(fl_date, F.lit(r"^\S+( \d{1,2}:\d{2}(:\d{2})?( [AaPp][Mm])?)?$"))
+    return F.when(whole, F.try_to_date(F.substring_index(fl_date, " ", 1), "M/d/yyyy"))
 
 
 def line_fingerprint(columns=EXTRACT_COLUMNS) -> Column:
@@ -49,7 +50,7 @@ def line_fingerprint(columns=EXTRACT_COLUMNS) -> Column:
     return F.xxhash64(*[F.col(c) for c in columns]).alias("_h")
 
 
-def duplicate_line_report(lines: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def duplicate_line_report(lines: DataFrame) -> DataFrame:
     """Lines occurring more than once (all 31 fields equal), with copies and files holding them.
 
     Two phases keep the shuffle narrow: fingerprints of all lines are counted
@@ -60,7 +61,7 @@ def duplicate_line_report(lines: DataFrame, max_broadcast_rows: int = 1_000_000)
     """
     hashed = lines.select("file_path", *EXTRACT_COLUMNS, line_fingerprint())
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    candidates = keep_matching(hashed, repeated.select("_h"), "_h", max_broadcast_rows)
+    candidates = keep_matching(hashed, repeated.select("_h"), "_h")
     per_file = candidates.groupBy(*EXTRACT_COLUMNS, "file_path").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy(*EXTRACT_COLUMNS)
@@ -239,11 +240,3 @@ def quarantine_reasons(required=QUARANTINE_REQUIRED, numeric=NUMERIC_COLUMNS) ->
         F.when(F.col(c).isNotNull() & ~F.col(c).rlike(_CODE), F.lit(f"bad_code:{c}")) for c in ("ORIGIN", "DEST")
     ]
     return F.array_sort(F.array_compact(F.array(*reasons)))
-
-
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(loadable lines, quarantined lines with their reasons); together they are the input."""
-    checked = lines.select("file_path", "delivery_id", quarantine_reasons().alias("reasons"), *EXTRACT_COLUMNS)
-    bad = checked.where(F.size("reasons") > 0)
-    good = checked.where(F.size("reasons") == 0).drop("reasons")
-    return good, bad

@@ -55,6 +55,7 @@ def delay_risk_model(
 ) -> DataFrame:
     """Fit on the training months and score every test-month flight: identity, label and score."""
     rows = model_rows(bronze).withColumn("label", F.col("is_delayed_15").cast("double"))
+    rows = rows.where(F.rlike("year_month", F.lit("^[0-9]{4}-[0-9]{2}$")))  # text order places a year alone before its months
     train = rows.where(F.col("year_month").between(*train_months))
     test = rows.where(F.col("year_month").between(*test_months))
     model = delay_risk_pipeline().fit(train)

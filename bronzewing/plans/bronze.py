@@ -108,8 +108,17 @@ def write_bronze(rows: DataFrame, path: str, mode: str = "overwrite", dynamic: b
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """The stored bronze table in bronze column order; an empty table keeps its schema."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
+    """The stored bronze table in bronze column order, with the columns that its files have.
+
+    A table without files has all columns.
+    """
+    try:
+        found = set(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = set(BRONZE_COLUMNS)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*[c for c in BRONZE_COLUMNS if c in found])
 
 
 def bronze_build(

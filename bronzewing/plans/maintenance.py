@@ -89,6 +89,8 @@ def bronze_month_refresh(
     """
     spark = lines.sparkSession
     months = [r[0] for r in affected_months(lines, landings, since, first_month, last_month).collect()]
+    if not months:
+        return read_bronze(spark, path)
     rows = bronze_rows(lines, landings, first_month, last_month, scope, threshold, run_ts)
     fresh = rows.where(months_filter(months))
     written = Observation("months_written")
@@ -132,7 +134,8 @@ def clear_months(spark, path: str, months: list[str]) -> None:
 
 
 def _checksums(df: DataFrame, columns) -> DataFrame:
-    cols = [F.col(c) for c in columns]
+    # hashes skip NULLs, so where they are is hashed too
+    cols = [*(F.col(c) for c in columns), F.array(*[F.col(c).isNull() for c in columns])]
     return df.groupBy(PARTITION_COLUMN).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
@@ -267,12 +270,19 @@ def invalid_row_quarantine(lines: DataFrame, landings: DataFrame, path: str, **k
     checked = cur.select("file_path", "delivery_id", quarantine_reasons().alias("reasons"), *EXTRACT_COLUMNS)
     status = F.when(F.size("reasons") > 0, "quarantined").otherwise("loadable")
     checked.withColumn("status", status).write.partitionBy("status").parquet(path)
-    return lines.sparkSession.read.parquet(f"{path}/status=quarantined")
+    return _outcome(lines.sparkSession, path, "quarantined")
+
+
+def _outcome(spark, path: str, status: str) -> DataFrame:
+    """The lines with one outcome; none if no line had it."""
+    fields = ", ".join(f"`{c}` string" for c in EXTRACT_COLUMNS)
+    schema = f"file_path string, delivery_id bigint, reasons array<string>, {fields}, status string"
+    return spark.read.schema(schema).parquet(path).where(F.col("status") == status).drop("status")
 
 
 def loadable_lines(spark, path: str) -> DataFrame:
     """The lines that passed validation, as written by ``invalid_row_quarantine``."""
-    return spark.read.parquet(f"{path}/status=loadable").drop("reasons")
+    return _outcome(spark, path, "loadable").drop("reasons")
 
 
 def input_profile(

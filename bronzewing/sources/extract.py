@@ -18,7 +18,7 @@ from bronzewing.functions.layout import (
     FILE_SUFFIX,
 )
 from bronzewing.functions.parsing import typed
-from bronzewing.operators.joins import DEFAULT_BROADCAST_ROWS, bounded
+from bronzewing.operators.joins import keep_matching
 from bronzewing.sources.landings import in_range_files, month_manifest
 
 
@@ -46,7 +46,6 @@ def current_lines(
     prefix: str = FILE_PREFIX,
     suffix: str = FILE_SUFFIX,
     scope=None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     require_files: bool = True,
 ) -> DataFrame:
     """Text lines of the current copies of in-range files, as a build reads them.
@@ -59,10 +58,9 @@ def current_lines(
     spark = lines.sparkSession
     manifest = month_manifest(spark, first_month, last_month, prefix, suffix)
     files = in_range_files(landings, manifest).select("delivery_id")
-    side, n = bounded(files, max_broadcast_rows)
-    if require_files and n == 0:
+    if require_files and files.isEmpty():
         raise ValueError(f"no expected monthly file landed for {first_month}..{last_month}")
-    selected = lines.join(side, "delivery_id", "left_semi")
+    selected = keep_matching(lines, files, "delivery_id")
     if scope is not None:
         selected = selected.where(touches_scope(F.col("ORIGIN"), F.col("DEST"), scope))
     return selected
