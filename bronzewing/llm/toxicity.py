@@ -13,6 +13,7 @@ subsequence, which makes scoring a table lookup.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections import Counter
 from collections.abc import Iterator
@@ -178,10 +179,11 @@ def _distinct(texts: list[set[str]]) -> list[set[str]]:
     return kept
 
 
-def _insults(toxic: list[set[str]], clean: set[str]) -> set[str]:
+def _insults(toxic: list[set[str]], clean: set[str], n_clean: int) -> set[str]:
     """The words of toxic texts that hold a fragment which no clean text has and several toxic ones do.
 
-    Four texts are enough for a fragment; three are if no other fragment explains them.
+    Several means so many that not one of all fragments is likely to miss the clean texts by
+    chance: four at least, or three if no other fragment explains them.
     Fragments are first counted by hash, so that only frequent ones take memory.
     """
     texts = _distinct(toxic)
@@ -189,12 +191,14 @@ def _insults(toxic: list[set[str]], clean: set[str]) -> set[str]:
     for words in texts:
         np.add.at(rough, [crc32(f.encode()) % len(rough) for f in _fragments(words - clean)], 1)
     counts = Counter(f for x in texts for f in _fragments(x - clean) if rough[crc32(f.encode()) % len(rough)] >= 3)
+    share = len(texts) / max(1, len(texts) + n_clean)
+    several = math.ceil(math.log(max(len(counts), 2)) / -math.log(min(max(share, 0.01), 0.99)))
     for word in clean:
         for fragment in _fragments({word}):
             counts.pop(fragment, None)
-    picked = {f for f, n in counts.items() if n >= 4}
+    picked = {f for f, n in counts.items() if n >= max(4, several)}
     rest = Counter(f for x in texts if picked.isdisjoint(own := _fragments(x - clean)) for f in own if f in counts)
-    picked |= {f for f, n in rest.items() if n >= 3}
+    picked |= {f for f, n in rest.items() if n >= max(3, several)}
     return {w for x in toxic for w in x - clean if not picked.isdisjoint(_fragments({w}))}
 
 
@@ -204,7 +208,7 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 5) -> Toxici
     toxic = [_letters_only(t) for t, label in seen.items() if label]
     clean_counts = Counter(w for t, label in seen.items() if not label for w in _letters_only(t))
     clean = set(clean_counts)
-    insults = _insults(toxic, clean)
+    insults = _insults(toxic, clean, len(seen) - len(toxic))
     weights, intercept = np.zeros(SYMBOLS**3, dtype=np.float32), -1.0
     if insults and clean:
         vocabulary = sorted(clean)
@@ -222,8 +226,8 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 5) -> Toxici
             root = vectors[:, use] / np.sqrt(values[use])
             words = [*bad, *dict.fromkeys([*ordinary, *hard])]
             y = np.where(np.arange(len(words)) < len(bad), 1.0, -1.0)
-            seen_in = np.array([often[w] for w in bad] + [0] * (len(words) - len(bad)), dtype=np.float64)
-            weight = np.where(y > 0, seen_in * max(1, (y < 0).sum() / seen_in.sum()), 1.0)
+            weight = np.sqrt([often[w] if k < len(bad) else clean_counts[w] for k, w in enumerate(words)])
+            weight[y > 0] *= max(1.0, weight[y < 0].sum() / weight[y > 0].sum() / 4)
             w = _svm(kernel_sums(_terms(words), table) @ root, y, weight)
             weights, intercept = (table @ (root @ w[:-1])).astype(np.float32), float(w[-1])
             mistaken = kernel_sums(pieces, weights) + intercept
@@ -234,7 +238,8 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 5) -> Toxici
                 if value.max() > 0:
                     insults.add(words_left[int(value.argmax())])
     model = ToxicityModel(weights, intercept, 1.0, 0.0)
-    highest = model.text_values(*buffers(pa.array(list(seen), pa.string()))) if seen else np.zeros(0)
+    parts = slices(pa.record_batch({"text": pa.array(list(seen), pa.string())}), "text")
+    highest = np.concatenate([np.zeros(0), *(model.text_values(*buffers(part["text"])) for part in parts)])
     y = np.array(list(seen.values()), dtype=np.float64)
     # 0.5 lies midway between the highest clean texts and the lowest toxic ones, outliers aside
     low = np.quantile(highest[y == 0], 0.995) if (y == 0).any() else -1.0
