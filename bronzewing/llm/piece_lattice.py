@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding as joins with the model's table of pieces.
 
-Each distinct word is encoded once: its substrings, no longer than the longest
+Each common word is encoded once: its substrings, no longer than the longest
 piece, are joined with the piece table, and the matches (the word's lattice) are grouped
-and folded into the best path. The words' ids are then joined with the texts.
+and folded into the best path. Texts then look their words up, and fold rare ones on the spot.
 
 Two folds follow the two kinds of model. Unigram models take the path with the highest
 sum of scores (Viterbi, a higher-order aggregate). Byte-pair models apply merges in order of score, for
@@ -12,15 +12,26 @@ which the sum of scores would give other ids than the model's.
 from __future__ import annotations
 
 import heapq
+import re
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzewing.llm.packing import tokenizer_file
-from bronzewing.llm.tables import documents, text_or_empty
+from bronzewing.llm.tables import documents, stored, text_or_empty
+from bronzewing.llm.words import list_array, slices
 
 SPACE = "▁"
+LONGEST = 16
+COMMON_SHARE = 1 << 18
+KEPT_WORDS = 200_000
+BYTE_PIECE = re.compile("<0x[0-9A-F]{2}>")
+WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -39,10 +50,10 @@ def words_of(text: Column) -> Column:
     A leading space is added to texts that aren't empty. No piece reaches across two words.
     """
     marked = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    return F.when(text == "", F.array()).otherwise(F.regexp_extract_all(marked, F.lit(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"), F.lit(0)))
+    return F.when(text == "", F.array()).otherwise(F.regexp_extract_all(marked, F.lit(WORD.pattern), F.lit(0)))
 
 
-def lattice(words: DataFrame, pieces: DataFrame, longest: int = 16) -> DataFrame:
+def lattice(words: DataFrame, pieces: DataFrame, longest: int = LONGEST) -> DataFrame:
     """(word, edges): for each distinct word the pieces in it, as (begin, end, id, score) in order.
 
     The piece table has a fixed size, some 32,000 short rows, and is broadcast.
@@ -84,16 +95,18 @@ def merged(edges: list[dict]) -> list[tuple[int, int, int | None]]:
     return [(a, b, found[a, b]["id"]) for a, b in sorted(end.items())]
 
 
+def word_ids(word: str, edges: list[dict], byte_ids: dict[int, int]) -> list[int]:
+    """A word's ids by byte-pair merges; characters without a piece become their UTF-8 bytes."""
+    path = merged(edges)
+    return [x for a, b, k in path for x in ([k] if k is not None and k == k else [byte_ids[c] for c in word[a:b].encode()])]
+
+
 def _merge_ids(lattices: DataFrame, byte_ids: dict[int, int]) -> DataFrame:
-    """(word, ids) by byte-pair merges; characters without a piece become their UTF-8 bytes."""
+    """(word, ids) by byte-pair merges."""
 
     @F.pandas_udf("array<int>")
     def fold(words: pd.Series, edges: pd.Series) -> pd.Series:
-        def ids(word: str, own: list) -> list[int]:
-            path = merged(own)
-            return [x for a, b, k in path for x in ([k] if k is not None and k == k else [byte_ids[c] for c in word[a:b].encode()])]
-
-        return pd.Series([ids(w, list(e)) for w, e in zip(words, edges, strict=True)])
+        return pd.Series([word_ids(w, list(e), byte_ids) for w, e in zip(words, edges, strict=True)])
 
     return lattices.select("word", fold("word", "edges").alias("ids"))
 
@@ -116,18 +129,76 @@ def viterbi_ids(lattices: DataFrame, unknown: int = 0, penalty: float = -1e4) ->
     return lattices.select("word", F.expr(fold).alias("ids"))
 
 
+class WordTable:
+    """The ids of words: those of the common ones are given, others are found when first met."""
+
+    def __init__(self, common: pa.Table, pieces: list[tuple[str, int, float]], longest: int = LONGEST):
+        self.common, self.longest = common, longest
+        self.bytes = {int(p[3:5], 16): k for p, k, _ in pieces if BYTE_PIECE.fullmatch(p)}
+        self.pieces = {p: (k, score) for p, k, score in pieces if not BYTE_PIECE.fullmatch(p)}
+        self.reset()
+
+    def reset(self) -> None:
+        """Forget the words that were met, to bound the memory they take."""
+        self.places = {w: k for k, w in enumerate(self.common["word"].to_pylist())}
+        self.ids = [np.array(x, dtype=np.int32) for x in self.common["ids"].to_pylist()]
+
+    def _edges(self, word: str) -> list[dict]:
+        """The word's lattice, as lattice() gives it."""
+        spans = ((a, b) for a in range(len(word)) for b in range(a + 1, min(a + self.longest, len(word)) + 1))
+        found = ((a, b, *self.pieces.get(word[a:b], (None, None))) for a, b in spans)
+        return [{"begin": a, "end": b, "id": k, "score": score} for a, b, k, score in found if k is not None or b == a + 1]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts on end, and how many each has."""
+        if len(self.places) > len(self.common) + KEPT_WORDS:
+            self.reset()
+        words = [WORD.findall(SPACE + x.replace(" ", SPACE)) if x else [] for x in texts]
+        flat = list(chain.from_iterable(words))
+        for word in set(flat).difference(self.places):
+            self.places[word] = len(self.ids)
+            self.ids.append(np.array(word_ids(word, self._edges(word), self.bytes), dtype=np.int32))
+        found = [self.ids[k] for k in map(self.places.__getitem__, flat)]
+        sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))])
+        ends = sizes[np.cumsum([len(x) for x in words], dtype=np.int64)]
+        return np.concatenate([np.zeros(0, dtype=np.int32), *found]), np.diff(ends, prepend=0)
+
+
+def common_words(texts: DataFrame) -> DataFrame:
+    """The words that make up at least one in 2**18 of the words that occur twice or more.
+
+    There can't be more than 2**18 of them, however large the corpus, and longer ones than
+    64 characters are left out, so they can be sent to every executor.
+    """
+    words = texts.select(F.explode(words_of(F.col("text"))).alias("word"))
+    counts = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where((F.col("n") * COMMON_SHARE >= total) & (F.length("word") <= 64)).select("word")
+
+
 def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids): each text's piece ids under a byte-pair model with byte fallback.
 
-    Empty and null texts have no ids. Ids of rows are taken to be unique. Other columns aren't read.
+    The common words are encoded once for the whole corpus, by joins. Each task looks its
+    texts' words up in that table and encodes the others itself, so no text and no list of
+    words is shuffled. Empty and null texts have no ids. Repeated rows are encoded each.
+    Other columns aren't read.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), words_of(text_or_empty(text_col)).alias("words"))
-    places = rows.select("doc_id", F.posexplode("words").alias("place", "word"))
-    byte_rows = pieces.where(F.rlike("piece", F.lit("^<0x[0-9A-F]{2}>$"))).collect()
-    encoded = _merge_ids(lattice(places.select("word").distinct(), pieces), {int(r.piece[3:5], 16): r.id for r in byte_rows})
-    joined = places.join(encoded, "word").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-    joined = joined.select(F.col("doc_id").alias("_id"), F.flatten("parts.ids").alias("ids"))
-    return rows.select("doc_id").join(joined, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
+    table = [(r.piece, r.id, r.score) for r in pieces.collect()]
+    byte_ids = {int(p[3:5], 16): k for p, k, _ in table if BYTE_PIECE.fullmatch(p)}
+    common = _merge_ids(lattice(common_words(rows), pieces), byte_ids).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((common, table))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordTable(*shared.value)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids, counts = words.encode(part["text"].to_pylist())
+                offsets = np.concatenate([[0], np.cumsum(counts)])
+                yield pa.record_batch({"doc_id": part["doc_id"], "ids": list_array(ids, offsets, pa.int32())})
+
+    return rows.mapInArrow(read, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
