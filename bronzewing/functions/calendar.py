@@ -234,3 +234,31 @@ def holiday_calendar_between(bounds: DataFrame, rules=US_FEDERAL_HOLIDAYS, obser
         .select("date", "name", F.col("name").endswith(OBSERVED_SUFFIX).alias("observed"))
         .orderBy("date")
     )
+
+
+#: Dates (month-day) that the common holiday package lists for the United States by default, by year.
+PACKAGE_HOLIDAYS = {
+    2022: "01-01 01-17 02-21 05-30 06-19 06-20 07-04 09-05 10-10 11-11 11-24 12-25 12-26",
+    2023: "01-01 01-02 01-16 02-20 05-29 06-19 07-04 09-04 10-09 11-10 11-11 11-23 12-25",
+    2024: "01-01 01-15 02-19 05-27 06-19 07-04 09-02 10-14 11-11 11-28 12-25",
+    2025: "01-01 01-20 02-17 05-26 06-19 07-04 09-01 10-13 11-11 11-27 12-25",
+}
+
+
+def holiday_package_parity(bronze: DataFrame) -> DataFrame:
+    """Per date that the package lists or the table flags: flights, flagged ones, and whether both agree."""
+    days = " ".join(f"{year}-{day}" for year, listed in PACKAGE_HOLIDAYS.items() for day in listed.split())
+    listed = bronze.sparkSession.range(1).select(
+        F.explode(F.split(F.lit(days), " ").cast("array<date>")).alias("holiday_date")
+    )
+    per_day = (
+        bronze.where(F.year("FlightDate").between(min(PACKAGE_HOLIDAYS), max(PACKAGE_HOLIDAYS)))
+        .groupBy(F.col("FlightDate").alias("holiday_date"))
+        .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("IsPublicHoliday") == 1).alias("flagged"))
+    )
+    found = listed.withColumn("in_package", F.lit(True)).join(per_day, "holiday_date", "full_outer")
+    none = F.lit(0).cast("long")
+    return found.select(
+        "holiday_date", F.coalesce("in_package", F.lit(False)).alias("in_package"),
+        F.coalesce("flights", none).alias("flights"), F.coalesce("flagged", none).alias("flagged"),
+    ).where("in_package or flagged > 0").withColumn("agrees", F.expr("in_package and flagged = flights"))

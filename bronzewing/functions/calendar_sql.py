@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bronzewing.functions.calendar import PACKAGE_HOLIDAYS
 from bronzewing.plans.bronze_sql import over_bronze
 from bronzewing.sources.landings_sql import CURRENT_FILES_CTE, typed_sql
 
@@ -40,20 +41,19 @@ SELECT date, name, name LIKE '%(observed)' AS observed
 FROM cal WHERE year(date) IN (SELECT y FROM years WHERE y BETWEEN 1 AND 9999)
 """
 
+_PACKAGE = ", ".join(f"(DATE '{year}-{day}')" for year, listed in PACKAGE_HOLIDAYS.items() for day in listed.split())
+
 HOLIDAY_PACKAGE_PARITY_SQL = over_bronze(f"""
-, cal(date, name) AS (VALUES {_NAMED}),
-days AS (SELECT date AS FlightDate, name FROM cal
-         WHERE year(date) IN (SELECT DISTINCT year(FlightDate) FROM bronze WHERE FlightDate IS NOT NULL)),
+, listed(holiday_date) AS (VALUES {_PACKAGE}),
 per_day AS (
-  SELECT FlightDate, CAST(count(*) AS BIGINT) AS flights,
-         CAST(count(*) FILTER (WHERE IsPublicHoliday = 1) AS BIGINT) AS flagged
-  FROM bronze WHERE FlightDate IS NOT NULL GROUP BY FlightDate
-  HAVING count(*) FILTER (WHERE IsPublicHoliday = 1) > 0
+  SELECT FlightDate, count(*) AS flights, count(*) FILTER (WHERE IsPublicHoliday = 1) AS flagged
+  FROM bronze WHERE year(FlightDate) BETWEEN 2022 AND 2025 GROUP BY FlightDate
 )
-SELECT coalesce(d.FlightDate, p.FlightDate) AS FlightDate, d.name,
+SELECT coalesce(l.holiday_date, p.FlightDate) AS holiday_date, l.holiday_date IS NOT NULL AS in_package,
        CAST(coalesce(p.flights, 0) AS BIGINT) AS flights, CAST(coalesce(p.flagged, 0) AS BIGINT) AS flagged,
-       (d.name IS NOT NULL) = (coalesce(p.flagged, 0) > 0) AS agrees
-FROM days d FULL OUTER JOIN per_day p ON d.FlightDate = p.FlightDate
+       l.holiday_date IS NOT NULL AND coalesce(p.flights, 0) = coalesce(p.flagged, 0) AS agrees
+FROM listed l FULL OUTER JOIN per_day p ON l.holiday_date = p.FlightDate
+WHERE l.holiday_date IS NOT NULL OR p.flagged > 0
 """)
 
 MONTH_MANIFEST_SQL = f"""

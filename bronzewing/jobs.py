@@ -24,16 +24,19 @@ from bronzewing.functions.layout import DEFAULT_SCOPE, EXTRACT_COLUMNS
 from bronzewing.functions.parsing import typed
 from bronzewing.operators import delay_analytics as da
 from bronzewing.operators import estimates as es
+from bronzewing.operators import flight_history as fh
 from bronzewing.operators import legs as lg
 from bronzewing.operators import profiling as pf
 from bronzewing.operators import revisions as rv
 from bronzewing.operators import risk_model as rm
 from bronzewing.operators.features import derive_features as derive
 from bronzewing.operators.features import scope_filter as keep_scope
+from bronzewing.operators.joins import keep_matching
 from bronzewing.plans import bronze as bz
 from bronzewing.plans import maintenance as mt
 from bronzewing.sources import extract as ex
 from bronzewing.sources import landings as ld
+from bronzewing.sources.csv_files import read_extract_folder
 from bronzewing.streaming import ingest as st
 
 LINES = "ontime_rows"
@@ -403,8 +406,32 @@ def write_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revised_flight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per flight key across all landings, with the newest values."""
-    return mt.revised_flight_upsert(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
+    """Store one row per flight from landings up to 2024-10-01, then merge the later landings into it."""
+    lines, landings = table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS)
+    path = fresh_folder(spark, "flights")
+    mt.upsert_flights(lines, landings.where(F.col("delivered_at") <= F.lit(REFRESH_SINCE).cast("timestamp")), path)
+    return mt.upsert_flights(lines, landings, path, REFRESH_SINCE)
+
+
+def flight_outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported outcome of each scope flight, with the time it held."""
+    return fh.flight_outcome_history(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
+
+
+def flight_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flown scope flight with its delay label and what was known before its day."""
+    return fh.flight_delay_features(bronze(spark, data_dir))
+
+
+def csv_folder_to_bronze(spark: SparkSession, folder: str, path: str, audit_path: str, run_ts=None) -> DataFrame:
+    """Build the bronze table at ``path`` from a folder of monthly CSV files, and write its audit's rows.
+
+    Returns the table as read back. The audit's verdicts never stop the job; errors do.
+    """
+    lines, landings = read_extract_folder(spark, folder)
+    out = bz.bronze_build(lines, landings, path, run_ts=run_ts)
+    bz.bronze_audit(out).write.mode("overwrite").parquet(audit_path)
+    return out
 
 
 # --- estimates and model --------------------------------------------------
@@ -434,6 +461,7 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{out}/store", f"{out}/bronze", f"{out}/checkpoint",
     )
     q.awaitTermination()
+    st.settle_bronze(table(spark, data_dir, LANDINGS), f"{out}/store", f"{out}/bronze")
     return bz.read_bronze(spark, f"{out}/bronze")
 
 
@@ -445,6 +473,7 @@ def stream_monthly_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{out}/state", f"{out}/result", f"{out}/checkpoint",
     )
     q.awaitTermination()
+    st.settle_monthly_rate(table(spark, data_dir, LANDINGS), f"{out}/state", f"{out}/result")
     return st.latest_result(spark, f"{out}/result")
 
 
@@ -473,27 +502,8 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_package_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per holiday date of the bronze years, and per flagged date: rows, flagged rows, agreement."""
-    b = bronze(spark, data_dir)
-    years = (
-        b.select(F.year("FlightDate").alias("y")).where(F.col("y").isNotNull()).distinct()
-        .select(F.make_date("y", F.lit(1), F.lit(1)).alias("first_day"),
-                F.make_date("y", F.lit(12), F.lit(31)).alias("last_day"))
-    )
-    days = cal.holiday_calendar_between(years).select(F.col("date").alias("FlightDate"), "name")
-    per_day = (
-        b.where(F.col("FlightDate").isNotNull())
-        .groupBy("FlightDate")
-        .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("IsPublicHoliday") == 1).alias("flagged"))
-        .where(F.col("flagged") > 0)
-    )
-    joined = days.join(per_day, "FlightDate", "full_outer")
-    return joined.select(
-        "FlightDate", "name",
-        F.coalesce("flights", F.lit(0)).alias("flights"),
-        F.coalesce("flagged", F.lit(0)).alias("flagged"),
-        (F.col("name").isNotNull() == (F.coalesce("flagged", F.lit(0)) > 0)).alias("agrees"),
-    )
+    """Whether the holiday flag equals the dates of the common holiday package, date by date."""
+    return cal.holiday_package_parity(bronze(spark, data_dir))
 
 
 # --- single operators over the typed lines --------------------------------
@@ -519,14 +529,8 @@ def month_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines of standard-layout and drifted-layout files combined by column name."""
     lines, landings = table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS)
-    files = ld.in_range_files(landings, ld.month_manifest(spark))
-    standard = F.col("header_line") == ",".join(EXTRACT_COLUMNS)
-    parts = [
-        ex.csv_scan(lines.join(F.broadcast(files.where(cond).select("delivery_id")), "delivery_id", "left_semi"),
-                    keep=("file_path",))
-        for cond in (standard, ~standard)
-    ]
-    return ex.union_by_name(parts)
+    files = ld.in_range_files(landings, ld.month_manifest(spark)).select("delivery_id")
+    return ex.csv_scan(keep_matching(lines, files, "delivery_id"), keep=("file_path",))
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Legs are ordered per (TAIL_NUM, FlightDate) by scheduled departure, then
 arrival, and each leg is paired with the next one of the same aircraft. The
-pairing does not partition by aircraft: a junk tail number shared by a large
-share of all lines would put them all in one task. Instead the legs are
-range-partitioned on the full sort key and the successor is found within
-each range, with the few pairs that cross range edges linked separately.
+pairing does not partition by aircraft alone: a junk tail number shared by a large
+share of all lines would put them all in a few tasks. Instead the successor is found
+within each scheduled hour, and the pairs that cross hours are linked separately.
 """
 
 from __future__ import annotations
@@ -20,51 +19,45 @@ from bronzewing.functions.layout import DEFAULT_SCOPE, EXTRACT_COLUMNS
 from bronzewing.functions.parsing import typed
 
 
+LEG_COLUMNS = (
+    "TAIL_NUM", "YEAR", "MONTH", "DAY_OF_MONTH", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME", "CRS_ARR_TIME",
+    "DEP_DELAY_NEW", "ARR_DELAY_NEW", "CANCELLED",
+)
+
+
+def _fingerprint() -> list[Column]:
+    """128 bits that tell lines apart, so that repeated ones are found without shuffling every field."""
+    fields = [*[F.col(c) for c in EXTRACT_COLUMNS], F.array(*[F.col(c).isNull() for c in EXTRACT_COLUMNS])]
+    return [F.xxhash64(*fields).alias("_h1"), F.xxhash64(F.lit("again"), *fields).alias("_h2")]
+
+
 def clock_minutes(hhmm: Column) -> Column:
     """Minutes after midnight of a local hhmm clock value (2400 is 1440)."""
     return F.floor(hhmm / 100) * 60 + hhmm % 100
 
 
-def with_next(df: DataFrame, group: list[str], order: list[Column], carry: list[str],
-              partitions: int | None = None) -> DataFrame:
+def with_next(df: DataFrame, group: list[str], bucket: Column, order: list[Column], carry: list[str]) -> DataFrame:
     """Every row with the ``carry`` columns of the next row of its group, as ``next_*``.
 
-    The last row of a group gets NULLs. Skew-proof: rows are range-partitioned
-    on (group, order, row hash), so a group holding a large share of all rows
-    is split across many tasks; ``lead`` finds the successor inside each range,
-    and a boundary table of at most two rows per range links the rows that
-    end a range to the first row of the next non-empty range.
+    The last row of a group gets NULLs. ``bucket`` cuts a group into stretches that follow
+    each other in ``order``, so a group holding a large share of all rows is
+    split over many tasks. The successor is found within each bucket; a bucket's last
+    row is linked to the first row of the group's next bucket. Rows that tie are
+    ordered by a hash of all their columns, so every evaluation gives the same pairs.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     base = list(df.columns)
-    fields = list(dict.fromkeys(carry + group))
-    sort = [F.col(g) for g in group] + list(order) + [F.col("_tb")]
-    ranged = (
-        df.withColumn("_tb", F.xxhash64(*[F.col(c) for c in base]))
-        .repartitionByRange(n, *sort)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    w = Window.partitionBy("_pid").orderBy(*sort)
-    stepped = ranged.select(
-        *base, "_tb", "_pid",
-        *[F.lead(c).over(w).alias(f"_n_{c}") for c in fields],
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
-    )
-    inner = stepped.where(~F.col("_last")).select(*base, *[f"_n_{c}" for c in fields])
-    edges = stepped.where(F.col("_first") | F.col("_last"))
-    ew = Window.orderBy(*sort)
-    stitched = (
-        edges.select(*base, "_last", *[F.lead(c).over(ew).alias(f"_n_{c}") for c in fields])
-        .where(F.col("_last"))
-        .select(*base, *[f"_n_{c}" for c in fields])
-    )
-    same = F.lit(True)
-    for g in group:
-        same = same & (F.col(g) == F.col(f"_n_{g}"))
-    return inner.unionByName(stitched).select(
-        *base, *[F.when(same, F.col(f"_n_{c}")).alias(f"next_{c}") for c in carry]
+    ties = F.xxhash64(*[F.col(c) for c in base], F.array(*[F.col(c).isNull() for c in base]))
+    rows = df.withColumns({"_bucket": bucket, "_tie": ties})
+    within = Window.partitionBy(*group, "_bucket").orderBy(*order, "_tie")
+    following = F.struct(*carry)
+    stepped = rows.withColumns({"_next": F.lead(following).over(within), "_first": F.lag(F.lit(1)).over(within).isNull()})
+    across = Window.partitionBy(*group).orderBy(*order, "_tie")
+    edges = stepped.where(F.col("_first") | F.col("_next").isNull())
+    linked = edges.withColumn("_after", F.lead(following).over(across)).where(F.col("_next").isNull())
+    parts = stepped.where(F.col("_next").isNotNull()).select(*base, "_next").unionByName(
+        linked.select(*base, F.col("_after").alias("_next"))
     )
+    return parts.select(*base, *[F.col(f"_next.{c}").alias(f"next_{c}") for c in carry])
 
 
 def leg_pairs(lines: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
@@ -76,7 +69,7 @@ def leg_pairs(lines: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
     arrival (NULL first).
     """
     legs = (
-        lines.select(*EXTRACT_COLUMNS).distinct()
+        lines.select(*LEG_COLUMNS, *_fingerprint()).distinct()
         .select(
             "TAIL_NUM",
             date_from_parts(typed("YEAR"), typed("MONTH"), typed("DAY_OF_MONTH")).alias("FlightDate"),
@@ -88,7 +81,8 @@ def leg_pairs(lines: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
     )
     order = [F.col("CRS_DEP_TIME").asc(), F.col("CRS_ARR_TIME").asc_nulls_first()]
     carry = ["OP_CARRIER_FL_NUM", "ORIGIN", "CRS_DEP_TIME", "DEP_DELAY_NEW", "CANCELLED"]
-    paired = with_next(legs, ["TAIL_NUM", "FlightDate"], order, carry).select(
+    hour = F.expr("CRS_DEP_TIME div 100")
+    paired = with_next(legs, ["TAIL_NUM", "FlightDate"], hour, order, carry).select(
         "TAIL_NUM", "FlightDate",
         F.col("DEST").alias("airport"),
         F.col("OP_CARRIER_FL_NUM").alias("prev_fl_num"),

@@ -34,7 +34,7 @@ from bronzewing.functions.layout import (
 from bronzewing.functions.parsing import typed
 from bronzewing.operators.joins import attach, keep_matching
 from bronzewing.operators.profiling import quarantine_reasons
-from bronzewing.plans.bronze import BRONZE_SCHEMA, PARTITION_COLUMN, bronze_rows, read_bronze, write_bronze
+from bronzewing.plans.bronze import BRONZE_SCHEMA, PARTITION_COLUMN, bronze_rows, path_exists, read_bronze, write_bronze
 from bronzewing.sources.extract import csv_scan, current_lines
 from bronzewing.sources.landings import (
     current_landings,
@@ -94,14 +94,18 @@ def bronze_month_refresh(
     rows = bronze_rows(lines, landings, first_month, last_month, scope, threshold, run_ts)
     fresh = rows.where(months_filter(months))
     written = Observation("months_written")
-    write_bronze(fresh.observe(written, F.collect_set(PARTITION_COLUMN).alias("months")), path, dynamic=True)
-    emptied = set(months) - set(written.get["months"] or [])
-    clear_months(spark, path, sorted(m for m in emptied if m is not None))
+    named = F.coalesce(PARTITION_COLUMN, F.lit(NULL_FOLDER))
+    write_bronze(fresh.observe(written, F.collect_set(named).alias("months")), path, dynamic=True)
+    emptied = set(months) - {None if m == NULL_FOLDER else m for m in written.get["months"] or []}
+    clear_months(spark, path, emptied)
     return read_bronze(spark, path)
 
 
-def clear_months(spark, path: str, months: list[str]) -> None:
-    """Overwrite the given month partitions of the bronze table at ``path`` with no rows.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # where Spark keeps the rows whose partition column is NULL
+
+
+def clear_months(spark, path: str, months) -> None:
+    """Overwrite the given month partitions (None: that of NULL) of the table at ``path`` with no rows.
 
     Uses Spark's static partition overwrite through a temporary external
     table over the same location; the table entry is dropped afterwards and
@@ -121,7 +125,7 @@ def clear_months(spark, path: str, months: list[str]) -> None:
         spark.createDataFrame([], ", ".join(f"`{c}` {spark_type(c)}" for c in columns)) \
             .createOrReplaceTempView(f"{name}_none")
         for month in months:
-            value = month.replace("'", "\\'")
+            value = (month or NULL_FOLDER).replace("'", "\\'")
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = '{value}') "
                       f"SELECT * FROM {name}_none")
     finally:
@@ -254,6 +258,27 @@ def revised_flight_upsert(lines: DataFrame, landings: DataFrame, **kw) -> DataFr
     return merge_flights(flight_candidates(lines, landings, **kw))
 
 
+def upsert_flights(lines: DataFrame, landings: DataFrame, path: str, since=None, **kw) -> DataFrame:
+    """Merge the landings after ``since`` (all, if None) into the flight table at ``path``; return the table.
+
+    The table is partitioned by the flights' month. Only lines of the new landings and the
+    months that they touch are read, and only those months are rewritten. Merging
+    the same landings again changes nothing.
+    """
+    spark = lines.sparkSession
+    if since is not None:
+        landings = landings.where(F.col("delivered_at") > F.lit(since).cast("timestamp"))
+    month = F.date_format("FlightDate", "yyyy-MM").alias("flight_month")
+    new = merge_flights(flight_candidates(lines, landings, **kw)).select("*", month)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema)
+    if path_exists(spark, path):
+        months = [r[0] for r in new.select("flight_month").distinct().collect()]
+        stored = spark.read.schema(fields).parquet(path).where(F.col("flight_month").isin(months))
+        new = merge_flights(new, stored).select("*", month)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flight_month").parquet(path)
+    return spark.read.schema(fields).parquet(path).select(*UPSERT_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Quarantine and input profile
 

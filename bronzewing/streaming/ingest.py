@@ -31,34 +31,19 @@ from bronzewing.functions.layout import (
     DEFAULT_FIRST_MONTH,
     DEFAULT_LAST_MONTH,
     DEFAULT_SCOPE,
-    FILE_PREFIX,
-    FILE_SUFFIX,
     ddl,
 )
 from bronzewing.functions.parsing import typed
 from bronzewing.operators.features import derive_features
-from bronzewing.plans.bronze import PARTITION_COLUMN, write_bronze
-from bronzewing.plans.maintenance import clear_months, months_filter
+from bronzewing.plans.bronze import PARTITION_COLUMN, path_exists, write_bronze
+from bronzewing.plans.maintenance import NULL_FOLDER, clear_months, months_filter
 from bronzewing.sources.extract import csv_scan
-from bronzewing.sources.landings import current_landings, in_range_files, month_manifest
+from bronzewing.sources.landings import in_range_files, month_manifest
 
 BATCH = "batch_id"
 STORE_SCHEMA = ddl(BRONZE_COLUMNS) + ", `delivery_id` bigint, `batch_id` bigint"
 
 
-def _expected_names(first_month: str, last_month: str) -> list[str]:
-    """Expected monthly file names of the range (one per month, a calendar-sized list)."""
-    y, m = int(first_month[:4]), int(first_month[5:])
-    ly, lm = int(last_month[:4]), int(last_month[5:])
-    if (ly, lm) < (y, m):
-        raise ValueError(f"reversed month range {first_month}..{last_month}")
-    out = []
-    while (y, m) <= (ly, lm):
-        out.append(f"{FILE_PREFIX}{m:02d}_{y % 100:02d}{FILE_SUFFIX}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def _store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one batch under its own batch folder (a replay rewrites the same folder)."""
     batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
@@ -68,7 +53,7 @@ def _seen_landings(landings: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """Landings up to the newest landing whose lines have arrived.
 
     Header-only landings bring no lines; they count as landed once a later
-    landing has been seen.
+    landing has been seen, and at the end when the stream is settled.
     """
     upto = landings.join(seen_ids, "delivery_id", "left_semi").agg(F.max("delivered_at")).first()[0]
     if upto is None:
@@ -76,6 +61,51 @@ def _seen_landings(landings: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return landings.where(F.col("delivered_at") <= F.lit(upto))
 
 
+def _apply_landings(
+    seen: DataFrame, store_path: str, bronze_path: str, previous: int, batch_id: int, arrived: DataFrame | None,
+    first_month: str, last_month: str,
+) -> None:
+    """Rebuild the bronze months of every file whose current landing changed since the previous batch.
+
+    The current landings are kept for each batch, so a landing without lines that replaces
+    a file removes the file's rows, and a replayed batch finds the same changes.
+    """
+    spark = seen.sparkSession
+    applied = f"{store_path}/applied"
+    current = in_range_files(seen, month_manifest(spark, first_month, last_month)).select("delivery_id")
+    changed = current if arrived is None else current.unionByName(arrived)
+    if previous >= 0:
+        before = spark.read.parquet(f"{applied}/{BATCH}={previous}")
+        changed = current.join(before, "delivery_id", "left_anti").unionByName(before.join(current, "delivery_id", "left_anti"))
+        changed = changed if arrived is None else changed.unionByName(arrived)
+    index = spark.read.schema(f"delivery_id bigint, {PARTITION_COLUMN} string").parquet(f"{store_path}/index")
+    months = [r[0] for r in index.join(changed, "delivery_id", "left_semi").select(PARTITION_COLUMN).distinct().collect()]
+    if months or not path_exists(spark, bronze_path):
+        fresh = (
+            spark.read.schema(STORE_SCHEMA).parquet(f"{store_path}/rows")
+            .where(months_filter(months))
+            .join(current, "delivery_id", "left_semi")
+            .select(*BRONZE_COLUMNS)
+        )
+        written = Observation(f"months_written_{batch_id}")
+        write_bronze(fresh.observe(written, F.collect_set(F.coalesce(PARTITION_COLUMN, F.lit(NULL_FOLDER))).alias("m")),
+                     bronze_path, dynamic=True)
+        kept = {None if m == NULL_FOLDER else m for m in written.get["m"] or []}
+        clear_months(spark, bronze_path, set(months) - kept)
+    current.write.mode("overwrite").parquet(f"{applied}/{BATCH}={batch_id}")
+
+
+def settle_bronze(
+    landings: DataFrame, store_path: str, bronze_path: str,
+    first_month: str = DEFAULT_FIRST_MONTH, last_month: str = DEFAULT_LAST_MONTH,
+) -> None:
+    """Apply the landings without lines that came after all others, once a stopped stream has caught up."""
+    spark = landings.sparkSession
+    last = spark.read.parquet(f"{store_path}/seen").agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        _apply_landings(landings, store_path, bronze_path, last, last, None, first_month, last_month)
+
+
 def bronze_stream_ingest(
     lines: DataFrame,
     landings: DataFrame,
@@ -99,14 +129,15 @@ def bronze_stream_ingest(
     landing. Every write is keyed by the batch id, so a replayed batch
     rewrites the same folders.
     """
-    names = _expected_names(first_month, last_month)
     stored_rows, index_path, seen_path = f"{store_path}/rows", f"{store_path}/index", f"{store_path}/seen"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        kept = batch.where(base_name(F.col("file_path")).isin(names)
-                           & touches_scope(F.col("ORIGIN"), F.col("DEST"), scope))
+        names = F.broadcast(month_manifest(spark, first_month, last_month).select("expected_file"))
+        kept = batch.where(touches_scope(F.col("ORIGIN"), F.col("DEST"), scope)).join(
+            names, base_name(F.col("file_path")) == F.col("expected_file"), "left_semi"
+        )
         derived = derive_features(csv_scan(kept, keep=("file_path", "delivery_id")), scope, threshold, run_ts,
                                   with_source_file=True)
         rows = derived.select(*BRONZE_COLUMNS, "delivery_id")
@@ -117,33 +148,39 @@ def bronze_stream_ingest(
         index.write.mode("overwrite").parquet(f"{index_path}/{BATCH}={batch_id}")
 
         seen = _seen_landings(landings, spark.read.parquet(seen_path).select("delivery_id"))
-        touched = seen.join(ids, "delivery_id", "left_semi").select("file_path").distinct()
-        replaced = current_landings(seen.join(ids, "delivery_id", "left_anti")) \
-            .join(touched, "file_path", "left_semi").select("delivery_id")
-        months = [
-            r[0] for r in spark.read.parquet(index_path)
-            .join(ids.unionByName(replaced), "delivery_id", "left_semi")
-            .select(PARTITION_COLUMN).distinct().collect()
-        ]
-        if not months:
-            return
-        current = in_range_files(seen, month_manifest(spark, first_month, last_month)).select("delivery_id")
-        fresh = (
-            spark.read.schema(STORE_SCHEMA).parquet(stored_rows)
-            .where(months_filter(months))
-            .join(F.broadcast(current), "delivery_id", "left_semi")
-            .select(*BRONZE_COLUMNS)
-        )
-        written = Observation(f"months_written_{batch_id}")
-        write_bronze(fresh.observe(written, F.collect_set(PARTITION_COLUMN).alias("m")), bronze_path, dynamic=True)
-        emptied = set(months) - set(written.get["m"] or [])
-        clear_months(spark, bronze_path, sorted(m for m in emptied if m is not None))
+        _apply_landings(seen, store_path, bronze_path, batch_id - 1, batch_id, ids, first_month, last_month)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _write_monthly_rate(
+    seen: DataFrame, state_path: str, result_path: str, batch_id: int, first_month: str, last_month: str
+) -> None:
+    """Sum the counts of every file's current landing by month, as the batch's result."""
+    spark = seen.sparkSession
+    current = in_range_files(seen, month_manifest(spark, first_month, last_month)).select("delivery_id")
+    result = (
+        spark.read.parquet(state_path).join(current, "delivery_id", "left_semi")
+        .groupBy("year_month")
+        .agg(F.sum("flights").cast("bigint").alias("flights"), F.sum("delayed").cast("bigint").alias("delayed"))
+        .where(F.col("flights") > 0)
+        .select("year_month", "flights", "delayed", rate(F.col("delayed"), F.col("flights")).alias("delay_rate"))
+    )
+    result.write.mode("overwrite").parquet(f"{result_path}/{BATCH}={batch_id}")
+
+
+def settle_monthly_rate(
+    landings: DataFrame, state_path: str, result_path: str,
+    first_month: str = DEFAULT_FIRST_MONTH, last_month: str = DEFAULT_LAST_MONTH,
+) -> None:
+    """Apply the landings without lines that came after all others, once a stopped stream has caught up."""
+    last = landings.sparkSession.read.parquet(state_path).agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        _write_monthly_rate(landings, state_path, result_path, last, first_month, last_month)
+
+
 def stream_monthly_delay_rate(
     lines: DataFrame,
     landings: DataFrame,
@@ -170,18 +207,8 @@ def stream_monthly_delay_rate(
             .agg(F.count_if("hit").alias("flights"), F.count_if(F.col("hit") & F.col("late")).alias("delayed"))
         )
         _store_batch(partial, batch_id, state_path)
-        state = spark.read.parquet(state_path).drop(BATCH)
-        seen_ids = spark.read.parquet(state_path).select("delivery_id").distinct()
-        seen = landings.join(seen_ids, "delivery_id", "left_semi")
-        current = in_range_files(seen, month_manifest(spark, first_month, last_month)).select("delivery_id")
-        result = (
-            state.join(F.broadcast(current), "delivery_id", "left_semi")
-            .groupBy("year_month")
-            .agg(F.sum("flights").cast("bigint").alias("flights"), F.sum("delayed").cast("bigint").alias("delayed"))
-            .where(F.col("flights") > 0)
-            .select("year_month", "flights", "delayed", rate(F.col("delayed"), F.col("flights")).alias("delay_rate"))
-        )
-        result.write.mode("overwrite").parquet(f"{result_path}/{BATCH}={batch_id}")
+        seen = _seen_landings(landings, spark.read.parquet(state_path).select("delivery_id"))
+        _write_monthly_rate(seen, state_path, result_path, batch_id, first_month, last_month)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -215,8 +242,7 @@ def stream_file_retention(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        report = batch.join(F.broadcast(landings.select("delivery_id", "file_path", "delivered_at")),
-                            "delivery_id", "left").select(
+        report = batch.join(landings.select("delivery_id", "file_path", "delivered_at"), "delivery_id", "left").select(
             "delivery_id", "file_path", "delivered_at", "rows_read", "rows_in_scope",
             pct(F.col("rows_in_scope"), F.col("rows_read")).alias("pct_kept"),
         )

@@ -72,7 +72,7 @@ def test_with_next_splits_a_hot_group_and_stays_exact(spark):
     rows = [("HOT", 1, i % 97, i) for i in range(2000)] + [(f"G{g}", 1, t, 10_000 + g * 10 + t)
                                                           for g in range(5) for t in range(3)]
     df = spark.createDataFrame(rows, "tail string, day int, t int, id int")
-    got = with_next(df, ["tail", "day"], [F.col("t").asc()], ["id", "t"], partitions=16).collect()
+    got = with_next(df, ["tail", "day"], F.expr("t div 10"), [F.col("t").asc()], ["id", "t"]).collect()
     assert len(got) == len(rows)
     by_group = {}
     for r in got:
