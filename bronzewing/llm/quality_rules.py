@@ -1,6 +1,6 @@
 """Quality rules that clean a text line by line and then judge what is left.
 
-Each line is judged first: navigation (short items between separators), boilerplate (cookie
+Each line is judged first: navigation (items between three or more separators), boilerplate (cookie
 notices, licence lines, script warnings), symbols instead of words, and text that
 breaks off without punctuation after a few words. A document fails if lines that fail
 hold too many of its words. Everything runs in DataFrame functions, within each row.
@@ -15,7 +15,7 @@ from bronzewing.llm.tables import documents, text_or_empty
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-SEPARATORS = "»›•·"
+SEPARATORS = "|»›•·"
 WINDOW = 5
 #: Phrases, in lower case, that mark a line as boilerplate.
 BOILERPLATE = (
@@ -68,9 +68,12 @@ def line_fails(line: Column) -> Column:
     boilerplate = F.lit(False)
     for phrase in BOILERPLATE:
         boilerplate = boilerplate | F.contains(lower, F.lit(phrase))
-    symbols = (F.length(line) - F.length(_without(line, SYMBOLS + SEPARATORS))) / F.length(line) > 0.1
-    breaks_off = ~F.rlike(line, F.lit(r"""[.!?:;,"'”’»)\]…。！？][\x20\x09-\x0D]*$""")) & (F.length(line) < 20)
-    return boilerplate | breaks_off | symbols
+    words = F.greatest(F.length(_without(line, SPACES)), F.lit(1))
+    symbols = (F.length(line) - F.length(_without(line, SYMBOLS))) / words > 0.1
+    menu = F.length(line) - F.length(_without(line, SEPARATORS)) >= 3
+    marks = F.rlike(line, F.lit(f"[{SYMBOLS}{SEPARATORS}]"))  # most lines have none, and need no counts
+    breaks_off = (F.length(line) < 20) & ~F.rlike(line, F.lit(r"""[.!?:;,"'”’»)\]…。！？][\x20\x09-\x0D]*$"""))
+    return boilerplate | breaks_off | (marks & (menu | symbols))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = MAX_LOST) -> DataFrame:

@@ -76,6 +76,15 @@ def test_quality_counts_match_plain_python(spark):
     assert not rows[len(texts)].kept
 
 
+def test_lines_with_three_separators_are_navigation(spark):
+    story = "This is the story of a long day at sea, told by those who were there."
+    menus = [f" {s} ".join(f"{a} {b}" for a, b in zip(prose(k, 4), prose(k + 50, 4), strict=True)) for k, s in enumerate("|»›•·" * 2)]
+    texts = ["\n".join([*menus, story]), f"{story}\nOur products | About the company | Contact and directions"]
+    menu, few = quality_rules.judge_quality(documents(spark, texts)).orderBy("doc_id").collect()
+    assert menu.clean_text == story and not menu.base_failed and not menu.kept
+    assert few.clean_text == texts[1] and few.kept
+
+
 def test_addresses_follow_rules_then_the_model(spark):
     urls = {
         "http://a.com/x": ("a.com", "/x", "com/", "allow"),
