@@ -173,26 +173,28 @@ def linked_within(ids: list[int], sets: list[np.ndarray], roots: list[int]) -> l
     """Links that connect all documents of a group that links of the group can connect.
 
     roots: what each is connected with already; equal values are one component.
-    Compares each document outside the largest component with all outside its own.
+    Compares documents with all outside their own component, until those not yet
+    compared are all in the largest one. It may change on the way.
     """
     owner = np.repeat(np.arange(len(sets)), sizes := np.array([len(x) for x in sets]))
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     first = np.concatenate([[0], np.cumsum(sizes)])
     component = np.unique(np.array(roots), return_inverse=True)[1]
     found, has = [], np.zeros(len(values), dtype=bool)
-    for k in range(len(sets)):
-        if k and component[k] == np.bincount(component).argmax():
-            continue
+    compared, waiting = np.zeros(len(sets), dtype=bool), [0]
+    while len(waiting):
+        k = waiting[0]
+        compared[k] = True
         able = (component != component[k]) & (5 * np.minimum(sizes, sizes[k]) >= 4 * np.maximum(sizes, sizes[k]))
-        if not able.any():
-            continue
-        has[codes[first[k] : first[k + 1]]] = True
-        common = np.bincount(owner[has[codes]], minlength=len(sets))
-        has[codes[first[k] : first[k + 1]]] = False
-        for j in np.flatnonzero(able & (5 * common >= 4 * (sizes + sizes[k] - common))):
-            if component[j] != component[k]:
-                found.append((ids[k], ids[j]))
-                component[component == component[j]] = component[k]
+        if able.any():
+            has[codes[first[k] : first[k + 1]]] = True
+            common = np.bincount(owner[has[codes]], minlength=len(sets))
+            has[codes[first[k] : first[k + 1]]] = False
+            for j in np.flatnonzero(able & (5 * common >= 4 * (sizes + sizes[k] - common))):
+                if component[j] != component[k]:
+                    found.append((ids[k], ids[j]))
+                    component[component == component[j]] = component[k]
+        waiting = np.flatnonzero(~compared & (component != np.bincount(component).argmax()))
     return found
 
 

@@ -6,11 +6,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 from rows import documents, odd_texts, prose
 
 from bronzewing.llm.components import connected_components
 from bronzewing.llm.exact_dedup import exact_duplicates, without_exact_copies
-from bronzewing.llm.near_duplicates import similar_documents, without_near_copies
+from bronzewing.llm.near_duplicates import linked_within, similar_documents, without_near_copies
 from bronzewing.llm.repeated_passages import repeated_passages, without_repeated_passages
 
 
@@ -72,6 +73,15 @@ def test_near_copies_match_all_pairs_however_groups_are_split(spark):
     assert {r.doc_id for r in kept.collect()} == {c for _, c in want.values()}
 
 
+def test_chains_are_linked_in_any_order():
+    pick = random.Random(3)
+    for n in (5, 6, 9, 30):
+        for _ in range(60):
+            ids = pick.sample(range(n), n)
+            found = linked_within(ids, [np.arange(10 * k, 10 * k + 100, dtype=np.uint32) for k in ids], ids)
+            assert len(found) == n - 1 and all(abs(a - b) == 1 for a, b in found)
+
+
 def test_near_copies_without_rows_or_ids(spark):
     assert similar_documents(documents(spark, [])).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
