@@ -14,7 +14,8 @@ few of each, so only documents that meet there are compared:
    of hashes) rule out most documents: sketches that differ too much prove that the
    sets do. Whole sets are then compared, but for pairs that are connected already
    or whose sizes rule a link out. Large groups are split into blocks that all
-   hold the hub; documents not connected with it are then compared with every block.
+   hold the hub. If some documents are not connected with it then, each two parts of
+   the group meet in a block of their own, so no task holds more than a block.
 5. Links are merged into connected components.
 """
 
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzewing.llm.components import connected_components
@@ -198,20 +199,25 @@ def linked_within(ids: list[int], sets: list[np.ndarray], roots: list[int]) -> l
     return found
 
 
-def with_possible_partner(sketches: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """Which sets of a group may have a link within it, as far as their sketches tell."""
+def with_possible_partner(sketches: list[np.ndarray], sizes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Which sets of a group may have a link to another component within it, as far as their sketches tell.
+
+    Sets of the largest component are only met by the others, which must then all be compared.
+    """
     found = np.zeros(len(sizes), dtype=bool)
+    _, codes, counts = np.unique(roots, return_inverse=True, return_counts=True)
+    largest = (codes == counts.argmax()) & (counts.max() > 1)
     widths = np.array([len(x) for x in sketches])
     for width in np.unique(widths):  # linked sets have as many ranges, or twice as many
         here = np.flatnonzero((widths == width) | (widths == 2 * width))
         folded = np.stack([np.asarray(sketches[k], dtype=np.int16).reshape(width, -1).sum(axis=1, dtype=np.int16) for k in here])
         n = sizes[here]
         for k in range(len(here)):
-            if found[here[k]]:
+            if largest[here[k]] or (found[here[k]] and not largest.any()):
                 continue
             apart = np.abs(folded - folded[k]).sum(axis=1, dtype=np.int64)
             near = 9 * apart <= n + n[k]  # 100 * common >= 80 * union, with common = (n + n' - apart) / 2
-            near[k] = False
+            near &= codes[here] != codes[here[k]]
             if near.any():
                 found[here[k]] = True
                 found[here[near]] = True
@@ -243,16 +249,39 @@ def _by_group(members: DataFrame) -> DataFrame:
 
 
 def _possible(members: DataFrame) -> DataFrame:
-    """The rows (hub, doc_id, n_shingles, sketch, block) less those without a possible link in their group."""
+    """The rows (hub, block, doc_id, root, n_shingles, sketch) less those without a possible link in their block."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ("hub", "doc_id", "n_shingles", "sketch")):
-            hubs, docs, sizes, sketches = zip(*group, strict=True)
-            keep = with_possible_partner([np.frombuffer(x, dtype=np.uint8) for x in sketches], np.array(sizes))
+        for group in _groups(batches, ("hub", "block", "doc_id", "root", "n_shingles", "sketch")):
+            *keys, sizes, sketches = zip(*group, strict=True)
+            keep = with_possible_partner([np.frombuffer(x, dtype=np.uint8) for x in sketches], np.array(sizes), np.array(keys[3]))
             if keep.any():
-                yield pa.record_batch({"hub": pa.array(hubs[:1] * int(keep.sum()), pa.int64()), "doc_id": pa.array(np.array(docs)[keep], pa.int64())})
+                yield pa.record_batch([pa.array(np.array(x)[keep], pa.int64()) for x in keys], names=["hub", "block", "doc_id", "root"])
+
+    return _by_group(members).mapInArrow(read, "hub long, block long, doc_id long, root long")
 
-    return _by_group(members).mapInArrow(read, "hub long, doc_id long")
+
+def _paired(split: DataFrame, merged: DataFrame, block_bytes: int) -> DataFrame:
+    """The members of large groups with their root, in a block for each two parts of a group.
+
+    A part takes half a block, and holds documents that are connected with the hub or others.
+    Two parts that are both connected with it need no block.
+    """
+    rows = split.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rows = rows.withColumn("root", F.coalesce("component", "doc_id")).drop("component")
+    rows = rows.join(rows.where("doc_id = hub").select("hub", F.col("root").alias("hub_root")), "hub")
+    apart = F.col("root") != F.col("hub_root")
+
+    def parts(which: Column) -> Column:
+        return F.ceil(F.sum(F.when(which, F.col("n_shingles"))) * 8 / block_bytes)
+
+    sizes = rows.groupBy("hub").agg(parts(apart).alias("n_apart"), parts(~apart).alias("n_linked")).where("n_apart > 0")
+    rows = rows.join(sizes.withColumn("n", F.col("n_apart") + F.col("n_linked")), "hub")
+    of = F.xxhash64("doc_id")
+    rows = rows.withColumn("part", F.when(apart, F.pmod(of, F.col("n_apart"))).otherwise(F.col("n_apart") + F.pmod(of, F.col("n_linked"))))
+    others = F.sequence(F.lit(0).cast("long"), F.when(apart, F.col("n")).otherwise(F.col("n_apart")) - 1)
+    pairs = F.transform(F.filter(others, lambda x: x != F.col("part")), lambda x: F.least(x, "part") * F.col("n") + F.greatest(x, "part"))
+    return rows.select("hub", "doc_id", "root", "n_shingles", "sketch", F.explode(pairs).alias("block"))
 
 
 def _links(members: DataFrame) -> DataFrame:
@@ -294,22 +323,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = stored(met.join(usable.drop("set_key"), "doc_id").drop("hub_key"), "groups")
 
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") * 4 / block_bytes).alias("blocks"))
-    split = stored(members.join(blocks.where("blocks > 1"), "hub").select("hub", "doc_id", "blocks"), "split-groups")
+    split = stored(members.join(blocks.where("blocks > 1"), "hub"), "split-groups")
     whole = members.join(blocks.where("blocks <= 1"), "hub").withColumn("block", F.lit(0).cast("long"))
     own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    first = _possible(whole).withColumn("block", F.lit(0).cast("long")).unionByName(
-        split.select("hub", "doc_id", F.explode(F.when(F.col("doc_id") == F.col("hub"), everywhere).otherwise(own)).alias("block"))
-    )
+    dealt = split.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("hub"), everywhere).otherwise(own)))
+    first = _possible(whole.unionByName(dealt).withColumn("root", F.col("doc_id")))
     sets = _sets(docs.where("doc_id is not null"))
-    links = stored(_links(sets.join(first.withColumn("root", F.col("doc_id")), "doc_id")), "links")
+    links = stored(_links(sets.join(first, "doc_id")), "links")
     merged = connected_components(links)
     if not split.isEmpty():
-        roots = split.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        roots = roots.select("hub", "doc_id", "blocks", F.coalesce("component", "doc_id").alias("root"))
-        roots = roots.join(roots.where("doc_id = hub").select("hub", F.col("root").alias("hub_root")), "hub")
-        again = F.explode(F.when(F.col("root") == F.col("hub_root"), own).otherwise(everywhere)).alias("block")
-        more = _links(sets.join(roots.select("hub", "doc_id", "root", again), "doc_id"))
+        more = _links(sets.join(_possible(_paired(split.drop("blocks"), merged, block_bytes)), "doc_id"))
         merged = connected_components(links.unionByName(more))
     joined = classes.join(merged.withColumnRenamed("node", "class_id"), "class_id", "left")
     joined = joined.select("set_key", F.coalesce("component", "class_id").alias("component_id"))

@@ -9,6 +9,7 @@ import re
 import numpy as np
 from rows import documents, odd_texts, prose
 
+from bronzewing.llm import near_duplicates
 from bronzewing.llm.components import connected_components
 from bronzewing.llm.exact_dedup import exact_duplicates, without_exact_copies
 from bronzewing.llm.near_duplicates import linked_within, similar_documents, without_near_copies
@@ -82,6 +83,22 @@ def test_chains_are_linked_in_any_order():
             assert len(found) == n - 1 and all(abs(a - b) == 1 for a, b in found)
 
 
+def test_no_block_holds_a_large_group_of_unlinked_texts(spark, monkeypatch):
+    pick, lines = random.Random(8), [" ".join(prose(k, 12)) for k in range(5)]
+    texts = [" ".join([*pick.sample(lines, 3), *prose(900 + k, 6)]) for k in range(150)] + edited_copies(10)
+    largest, links = [], near_duplicates._links
+
+    def measured(rows):
+        sizes = rows.groupBy("hub", "block").agg({"shingles": "count"}).toDF("hub", "block", "n")
+        largest.append(max((r.n for r in sizes.collect()), default=0))
+        return links(rows)
+
+    monkeypatch.setattr(near_duplicates, "_links", measured)
+    found = similar_documents(documents(spark, texts), block_bytes=1500)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == components(texts)
+    assert len(largest) == 2 and max(largest) <= 15
+
+
 def test_near_copies_without_rows_or_ids(spark):
     assert similar_documents(documents(spark, [])).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
