@@ -3,9 +3,10 @@
 Suffixes (the text from some word on) are kept only where the hash of the next 25
 words is the smallest of 26 neighbouring places. The choice depends on the words
 alone, so two copies of a passage of 50 words keep a suffix at the same place, with
-at least 25 words of the passage after it. Suffixes with equal next words are
-sorted; each is compared with its neighbours, and with the first document of the
-stretch of neighbours that match, to the left and to the right of those words.
+at least 25 words of the passage after it. Suffixes with equal next words meet, and
+are grouped by the hash of each 50 words around those, so every shared passage is found.
+Where such suffixes are too many for one step, each step settles what it can and
+passes on one document for each 50 words; those are grouped once more at the end.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bronzewing.llm.tables import documents, stored
-from bronzewing.llm.words import Words, binary_array, hashed_runs, word_slices
+from bronzewing.llm.words import Words, binary_array, hashed_runs, mixed, word_slices
 
 MIN_WORDS = 50
 KEY_WORDS = 25
 SIDE_WORDS = MIN_WORDS - KEY_WORDS
-NEIGHBOURS = 4
 GROUP_ROWS = 50_000
 
 
@@ -72,90 +73,89 @@ def kept_suffixes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(read, "suffix long, doc_id long, place int, sides binary")
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many words two suffixes share before their keys, and after them."""
-    same = np.concatenate([(a == b) & (a != 0), np.zeros((len(a), 1), dtype=bool)], axis=1)
-    left, right = same[:, :SIDE_WORDS], same[:, SIDE_WORDS:]
-    return np.where(left.all(axis=1), SIDE_WORDS, left.argmin(axis=1)), right.argmin(axis=1)
+def _windows(suffix: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix the hash of every 50 words around its key, by how many stand before it, and whether the text has them."""
+    words = mixed(sides + (np.arange(1, 2 * SIDE_WORDS + 1, dtype=np.uint64) << np.uint64(16)))
+    start = np.zeros((len(suffix), 1), dtype=np.uint64)
+    before = np.concatenate([start, np.cumsum(words[:, :SIDE_WORDS], axis=1, dtype=np.uint64)], axis=1)
+    after = np.concatenate([start, np.cumsum(words[:, SIDE_WORDS:], axis=1, dtype=np.uint64)], axis=1)[:, ::-1]
+    inside = np.concatenate([start == 0, sides[:, :SIDE_WORDS] != 0], axis=1)
+    inside &= np.concatenate([start == 0, sides[:, SIDE_WORDS:] != 0], axis=1)[:, ::-1]
+    return mixed(suffix.view(np.uint64)[:, None] + before + after), inside
 
 
-def matches(suffix: np.ndarray, docs: np.ndarray, place: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For sorted suffixes: the words repeated around each key, and an earlier copy if there is one.
+def matches(suffix: np.ndarray, docs: np.ndarray, place: np.ndarray, sides: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """The words around each key that another document has: rows of doc_id, begin, end, again, window, last.
 
-    Returns rows, first and last word (exclusive), and whether an earlier document has them
-    too, by id. Repeats within one document don't count.
+    again tells whether an earlier document has them, by id. Repeats within one document
+    don't count. If a key goes on elsewhere, the first document with each 50 words comes
+    with again = -1, the hash of these words and the last document that has them here.
     """
-    n = len(suffix)
-    rows, begins, ends, again = [], [], [], []
-
-    def note(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-        left, right = _common(sides[these], sides[those])
-        long = left + KEY_WORDS + right >= MIN_WORDS
-        across = long & (docs[those] != docs[these])
-        earlier = docs[those] < docs[these]
-        for me, other_first in ((these, earlier), (those, ~earlier)):
-            rows.append(me[across])
-            begins.append(place[me[across]] - left[across])
-            ends.append(place[me[across]] + KEY_WORDS + right[across])
-            again.append(other_first[across])
-        return long
-
-    joined = np.zeros(n, dtype=bool)  # with the suffix before
-    for step in range(1, NEIGHBOURS + 1):
-        pairs = np.flatnonzero(suffix[step:] == suffix[:-step])
-        long = note(pairs + step, pairs)
-        if step == 1:
-            joined[pairs[long] + 1] = True
-    stretch = np.cumsum(~joined)
-    order = np.lexsort((place, docs, stretch))
-    first = order[np.flatnonzero(np.concatenate([[True], stretch[order][1:] != stretch[order][:-1]]))] if n else order
-    head = first[stretch - 1] if n else first
-    note(other := np.flatnonzero(head != np.arange(n)), head[other])
-    return tuple(map(np.concatenate, (rows, begins, ends, again)))
-
-
-def _compared(suffixes: DataFrame) -> DataFrame:
-    """(doc_id, begin, end, again) of each match around a suffix; all of one key come sorted."""
+    hashes, inside = _windows(suffix, sides)
+    row, before = np.nonzero(inside)
+    window, doc = hashes[row, before], docs[row]
+    order = np.lexsort((doc, window))
+    row, before, window, doc = row[order], before[order], window[order], doc[order]
+    new = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]])) if len(row) else row
+    sizes = np.diff(np.append(new, len(row)))
+    least, most = np.repeat(doc[new], sizes), np.repeat(doc[new + sizes - 1], sizes)
+    begin = place[row].astype(np.int64) - before
+    out = []
+    for again, which in ((0, (doc == least) & (least < most) & ~goes_on[row]), (1, doc > least)):
+        low, high = np.full(len(docs), np.iinfo(np.int64).max), np.full(len(docs), -1)
+        np.minimum.at(low, row[which], begin[which])
+        np.maximum.at(high, row[which], begin[which] + MIN_WORDS)
+        found = np.flatnonzero(high >= 0)
+        none = np.zeros(len(found), dtype=np.int64)
+        out.append(np.stack([docs[found], low[found], high[found], none + again, none, none]))
+    which = (doc == least) & goes_on[row]
+    out.append(np.stack([doc[which], begin[which], begin[which] + MIN_WORDS, np.full(which.sum(), -1), window[which].view(np.int64), most[which]]))
+    return np.concatenate(out, axis=1)
+
+
+def _compared(suffixes: DataFrame, group_rows: int) -> DataFrame:
+    """(doc_id, begin, end, again) of the repeated words around each suffix; suffixes come sorted by key."""
+    names = ["doc_id", "begin", "end", "again", "window", "last"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        size = 0
+        size, parted = 0, None  # the key that goes on from an earlier step
         for batch in batches:
             held.append(batch)
             size += batch.num_rows
-            if size >= GROUP_ROWS:
+            if size >= group_rows:
                 table = pa.Table.from_batches(held).combine_chunks()
                 keys = table["suffix"].to_numpy()
                 whole = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
-                if whole == 0:  # one key fills the table: go on from its first row and its last ones
-                    first = first_rows(table)
-                    yield found(table)
-                    held = pa.concat_tables([first, table.slice(len(table) - NEIGHBOURS)]).combine_chunks().to_batches()
-                else:
-                    yield found(table.slice(0, whole))
-                    held = table.slice(whole).to_batches()
+                if whole == 0:  # one key fills the table
+                    parted, whole = keys[0], len(keys)
+                yield found(table.slice(0, whole), parted)
+                held = table.slice(whole).to_batches()
                 size = sum(map(len, held))
         if held:
-            yield found(pa.Table.from_batches(held).combine_chunks())
-
-    def first_rows(table: pa.Table) -> pa.Table:
-        return table.take(pa.array(np.lexsort((table["place"].to_numpy(), table["doc_id"].to_numpy()))[:1]))
-
-    def found(table: pa.Table) -> pa.RecordBatch:
-        sides = b"".join(table["sides"].to_pylist())
-        columns = [table[c].to_numpy() for c in ("suffix", "doc_id", "place")]
-        rows, begin, end, again = matches(*columns, np.frombuffer(sides, dtype=np.uint16).reshape(-1, 2 * SIDE_WORDS))
-        out = np.unique(np.stack([columns[1][rows], begin, end, again.astype(np.int64)]), axis=1)
-        return pa.record_batch([pa.array(x) for x in out.astype(np.int64)], names=["doc_id", "begin", "end", "again"])
-
-    return suffixes.mapInArrow(read, "doc_id long, begin long, end long, again long")
-
-
-def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+            yield found(pa.Table.from_batches(held).combine_chunks(), parted)
+
+    def found(table: pa.Table, parted: int | None) -> pa.RecordBatch:
+        keys = table["suffix"].to_numpy()
+        goes_on = np.full(len(keys), False) if parted is None else keys == parted
+        same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
+        met = np.flatnonzero(same[1:] | same[:-1] | goes_on)
+        table = table.take(pa.array(met)).combine_chunks()
+        sides = np.frombuffer(b"".join(table["sides"].to_pylist()), dtype=np.uint16).reshape(-1, 2 * SIDE_WORDS)
+        out = matches(*(table[c].to_numpy() for c in ("suffix", "doc_id", "place")), sides, goes_on[met])
+        return pa.record_batch([pa.array(x) for x in out], names=names)
+
+    rows = stored(suffixes.mapInArrow(read, ", ".join(f"{x} long" for x in names)), "repeated-words")
+    alike = Window.partitionBy("window")
+    parted = rows.where("again = -1").withColumn("least", F.min("doc_id").over(alike)).withColumn("most", F.max("last").over(alike))
+    parted = parted.where("least < most").withColumn("again", (F.col("doc_id") > F.col("least")).cast("long"))
+    return rows.where("again >= 0").select(names[:4]).unionByName(parted.select(names[:4]))
+
+
+def _spans(docs: DataFrame, id_col: str, text_col: str, group_rows: int = GROUP_ROWS) -> DataFrame:
     """(doc_id, spans, cuts) of documents with repeats: all repeated words, and those that an earlier document has."""
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    after = F.substring("sides", 2 * SIDE_WORDS + 1, 2 * SIDE_WORDS)
-    found = _compared(kept_suffixes(docs).repartition("suffix").sortWithinPartitions("suffix", after, "doc_id", "place"))
+    found = _compared(kept_suffixes(docs).repartition("suffix").sortWithinPartitions("suffix"), group_rows)
     span = F.struct("begin", "end")
     sets = found.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(span)).alias("spans"), F.array_sort(F.collect_set(F.when(F.col("again") == 1, span))).alias("cuts")
@@ -163,7 +163,7 @@ def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return sets.select("doc_id", _joined("spans").alias("spans"), _joined("cuts").alias("cuts"))
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_rows: int = GROUP_ROWS) -> DataFrame:
     """(doc_id, first_word, end_word, earlier) of each passage of 50 words or more that another document has.
 
     Words are numbered from 0 in each text, end_word isn't included, and case doesn't
@@ -171,7 +171,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Shorter, empty and null texts have none, and rows with a null id are left out. Ids
     are integers and taken to be unique. Other columns aren't read.
     """
-    rows = _spans(docs, id_col, text_col).select("doc_id", "cuts", F.explode("spans").alias("span"))
+    rows = _spans(docs, id_col, text_col, group_rows).select("doc_id", "cuts", F.explode("spans").alias("span"))
     earlier = F.exists("cuts", lambda c: (c["begin"] < F.col("span.end")) & (c["end"] > F.col("span.begin")))
     return rows.select("doc_id", F.col("span.begin").alias("first_word"), F.col("span.end").alias("end_word"), earlier.alias("earlier"))
 

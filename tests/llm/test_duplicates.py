@@ -128,6 +128,18 @@ def test_passages_of_fifty_words_are_found_and_kept_once(spark):
         assert left[5] == texts[4].replace(" " + " ".join(passage), "")
 
 
+def test_a_passage_is_found_among_many_copies_of_most_of_it(spark):
+    notice, lead = prose(77, 45), prose(78, 5)
+    texts = [" ".join([*prose(1000 + k, 30), *(lead if k in (20, 170) else prose(3000 + k, 5)), *notice, *prose(5000 + k, 30)]) for k in range(200)]
+    for group_rows in (50_000, 20):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+        try:
+            found = repeated_passages(documents(spark, texts), group_rows=group_rows).collect()
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert {tuple(r) for r in found} == {(21, 30, 80, False), (171, 30, 80, True)}
+
+
 def test_every_word_of_a_repeated_text_stays_somewhere(spark):
     base = prose(3, 300)
     texts = [" ".join(base[k * 20 : k * 20 + 120]) for k in range(10)][::-1]
