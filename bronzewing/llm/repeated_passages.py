@@ -5,8 +5,9 @@ words is the smallest of 26 neighbouring places. The choice depends on the words
 alone, so two copies of a passage of 50 words keep a suffix at the same place, with
 at least 25 words of the passage after it. Suffixes with equal next words meet, and
 are grouped by the hash of each 50 words around those, so every shared passage is found.
-Where such suffixes are too many for one step, each step settles what it can and
-passes on one document for each 50 words; those are grouped once more at the end.
+Tasks take ranges of suffixes, so common words are shared out. Where such suffixes are
+in several tasks or steps, each settles what it can and passes on one document for
+each 50 words; those are grouped once more at the end.
 """
 
 from __future__ import annotations
@@ -119,8 +120,10 @@ def _compared(suffixes: DataFrame, group_rows: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        size, parted = 0, None  # the key that goes on from an earlier step
+        size, parted = 0, set()  # keys that may also be in other tasks or steps
         for batch in batches:
+            if not parted and batch.num_rows:
+                parted.add(batch["suffix"][0].as_py())
             held.append(batch)
             size += batch.num_rows
             if size >= group_rows:
@@ -128,16 +131,18 @@ def _compared(suffixes: DataFrame, group_rows: int) -> DataFrame:
                 keys = table["suffix"].to_numpy()
                 whole = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
                 if whole == 0:  # one key fills the table
-                    parted, whole = keys[0], len(keys)
+                    parted.add(int(keys[0]))
+                    whole = len(keys)
                 yield found(table.slice(0, whole), parted)
                 held = table.slice(whole).to_batches()
                 size = sum(map(len, held))
-        if held:
-            yield found(pa.Table.from_batches(held).combine_chunks(), parted)
+        if size:
+            table = pa.Table.from_batches(held).combine_chunks()
+            yield found(table, parted | {table["suffix"][-1].as_py()})
 
-    def found(table: pa.Table, parted: int | None) -> pa.RecordBatch:
+    def found(table: pa.Table, parted: set[int]) -> pa.RecordBatch:
         keys = table["suffix"].to_numpy()
-        goes_on = np.full(len(keys), False) if parted is None else keys == parted
+        goes_on = np.isin(keys, np.array(list(parted), dtype=np.int64))
         same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
         met = np.flatnonzero(same[1:] | same[:-1] | goes_on)
         table = table.take(pa.array(met)).combine_chunks()
@@ -155,7 +160,7 @@ def _compared(suffixes: DataFrame, group_rows: int) -> DataFrame:
 def _spans(docs: DataFrame, id_col: str, text_col: str, group_rows: int = GROUP_ROWS) -> DataFrame:
     """(doc_id, spans, cuts) of documents with repeats: all repeated words, and those that an earlier document has."""
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    found = _compared(kept_suffixes(docs).repartition("suffix").sortWithinPartitions("suffix"), group_rows)
+    found = _compared(kept_suffixes(docs).repartitionByRange("suffix", "doc_id", "place").sortWithinPartitions("suffix"), group_rows)
     span = F.struct("begin", "end")
     sets = found.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(span)).alias("spans"), F.array_sort(F.collect_set(F.when(F.col("again") == 1, span))).alias("cuts")

@@ -7,9 +7,11 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 from rows import documents, odd_texts, prose
 
 from bronzewing.llm import near_duplicates
+from bronzewing.llm import repeated_passages as repeated_passages_module
 from bronzewing.llm.components import connected_components
 from bronzewing.llm.exact_dedup import exact_duplicates, without_exact_copies
 from bronzewing.llm.near_duplicates import linked_within, similar_documents, without_near_copies
@@ -140,6 +142,24 @@ def test_a_passage_is_found_among_many_copies_of_most_of_it(spark):
         assert {tuple(r) for r in found} == {(21, 30, 80, False), (171, 30, 80, True)}
 
 
+def test_copies_of_one_passage_are_shared_out_among_tasks(spark, monkeypatch):
+    largest, compared = [], repeated_passages_module._compared
+
+    def measured(suffixes, *rest):
+        sizes = suffixes.groupBy(F.spark_partition_id()).count()
+        largest.append(max(r["count"] for r in sizes.collect()))
+        return compared(suffixes, *rest)
+
+    monkeypatch.setattr(repeated_passages_module, "_compared", measured)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = repeated_passages(documents(spark, [" ".join(prose(9, 50))] * 300)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {tuple(r) for r in found} == {(k, 0, 50, k > 1) for k in range(1, 301)}
+    assert largest[0] < 200
+
+
 def test_every_word_of_a_repeated_text_stays_somewhere(spark):
     base = prose(3, 300)
     texts = [" ".join(base[k * 20 : k * 20 + 120]) for k in range(10)][::-1]
