@@ -101,6 +101,16 @@ def test_no_block_holds_a_large_group_of_unlinked_texts(spark, monkeypatch):
     assert len(largest) == 2 and max(largest) <= 15
 
 
+def test_each_two_parts_of_a_large_group_meet_in_a_small_block(spark):
+    rows = spark.range(1, 101).selectExpr("1L as hub", "id as doc_id", "10L as n_shingles", "cast('' as binary) as sketch")
+    links = spark.createDataFrame([], "node long, component long")
+    blocks: dict[int, set] = {}
+    for r in near_duplicates._paired(rows, links, 2000).collect():
+        blocks.setdefault(r.block, set()).add(r.doc_id)
+    assert max(map(len, blocks.values())) < 80
+    assert {(a, b) for x in blocks.values() for a in x for b in x} == {(a, b) for a in range(1, 101) for b in range(1, 101)}
+
+
 def test_near_copies_without_rows_or_ids(spark):
     assert similar_documents(documents(spark, [])).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
