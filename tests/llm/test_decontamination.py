@@ -80,7 +80,8 @@ def test_empty_tables(spark):
 
 def test_reworded_items_are_near(spark):
     item = prose(1, 10)
-    texts = [" ".join(reversed(item)), " ".join(item[:5] + prose(9, 60) + item[5:]), " ".join(prose(8, 80))]
+    apart = [w for k, word in enumerate(item) for w in (word, *prose(20 + k, 15))]
+    texts = [" ".join(reversed(item)), " ".join(apart), " ".join(prose(8, 80))]
     terms = item_terms(spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).cache()
     near = proximity_matches(positional_index(documents(spark, texts)), terms, within=12).select("doc_id").distinct()
     assert [r.doc_id for r in near.collect()] == [1]
