@@ -22,6 +22,9 @@ from bronzewing.functions import flight as fl
 from bronzewing.functions.flight import base_name
 from bronzewing.functions.layout import DEFAULT_SCOPE, EXTRACT_COLUMNS
 from bronzewing.functions.parsing import typed
+from bronzewing.operators import aircraft_days as ad
+from bronzewing.operators import change_points as cp
+from bronzewing.operators import code_repair as cr
 from bronzewing.operators import delay_analytics as da
 from bronzewing.operators import estimates as es
 from bronzewing.operators import flight_history as fh
@@ -383,6 +386,26 @@ def delay_propagation_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.delay_propagation_legs(current(spark, data_dir))
 
 
+def inbound_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the aircraft of each scope departure was last seen before the scheduled time, and how late it ran."""
+    return ad.inbound_aircraft_state(current(spark, data_dir), table(spark, data_dir, AIRPORTS))
+
+
+def delay_root_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight of the aircraft's day on which the delay of each late scope flight began."""
+    return ad.delay_root_chain(current(spark, data_dir))
+
+
+def code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scope flights that have a wrong airport code, repaired, as bronze rows."""
+    return cr.code_repair(current(spark, data_dir), table(spark, data_dir, AIRPORTS), run_ts=as_of(spark, data_dir))
+
+
+def delay_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady delay level per scope airport, and the change from one to the next."""
+    return cp.delay_change_points(bronze(spark, data_dir))
+
+
 # --- table maintenance ----------------------------------------------------
 
 REFRESH_SINCE = "2024-10-01T00:00:00Z"
