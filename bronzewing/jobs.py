@@ -10,6 +10,7 @@ bronze table instead of rebuilding it for every report.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -28,6 +29,7 @@ from bronzewing.operators import code_repair as cr
 from bronzewing.operators import delay_analytics as da
 from bronzewing.operators import estimates as es
 from bronzewing.operators import flight_history as fh
+from bronzewing.operators import forecast as fo
 from bronzewing.operators import legs as lg
 from bronzewing.operators import profiling as pf
 from bronzewing.operators import revisions as rv
@@ -40,12 +42,14 @@ from bronzewing.plans import maintenance as mt
 from bronzewing.sources import extract as ex
 from bronzewing.sources import landings as ld
 from bronzewing.sources.csv_files import read_extract_folder
+from bronzewing.streaming import disruptions as ds
 from bronzewing.streaming import ingest as st
 
 LINES = "ontime_rows"
 LANDINGS = "extract_files"
 AIRPORTS = "airports"
 
+log = logging.getLogger(__name__)
 _lock = threading.Lock()
 _built: dict[tuple, str] = {}
 
@@ -357,10 +361,21 @@ def airport_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per current in-range file: lines, header columns, missing required columns, share in scope."""
+    """Per current in-range file: lines, header columns, missing required columns, share in scope.
+
+    A preview of three lines is written as JSON to a fresh folder, which the log names.
+    """
+    path = fresh_folder(spark, "input-preview")
+    input_preview(spark, data_dir).write.option("ignoreNullFields", "false").json(path)
+    log.info("preview of the input lines: %s", path)
     return mt.input_profile(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
 
 
+def input_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three lines that a build would read: date parts, airports and arrival delay."""
+    return mt.input_preview(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
+
+
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing of a re-delivered path: order, lines, lines added and removed."""
     return rv.delivery_revisions(table(spark, data_dir, LANDINGS), table(spark, data_dir, LINES))
@@ -465,6 +480,11 @@ approx_top_routes = _report(es.approx_top_routes)
 delay_risk_model = _report(rm.delay_risk_model)
 
 
+def monthly_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the flights of 2024-07..2025-01, each month from a run at its start."""
+    return fo.monthly_delay_forecast(table(spark, data_dir, LINES), table(spark, data_dir, LANDINGS))
+
+
 # --- streaming ------------------------------------------------------------
 
 
@@ -480,7 +500,7 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lines into a bronze table until all have landed; return the table."""
     out = fresh_folder(spark, "stream")
     q = st.bronze_stream_ingest(
-        line_stream(spark, data_dir), table(spark, data_dir, LANDINGS),
+        line_stream(spark, data_dir), lambda: table(spark, data_dir, LANDINGS),
         f"{out}/store", f"{out}/bronze", f"{out}/checkpoint",
     )
     q.awaitTermination()
@@ -492,7 +512,7 @@ def stream_monthly_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly scope delay share kept current by a stream of landings."""
     out = fresh_folder(spark, "stream")
     q = st.stream_monthly_delay_rate(
-        line_stream(spark, data_dir), table(spark, data_dir, LANDINGS),
+        line_stream(spark, data_dir), lambda: table(spark, data_dir, LANDINGS),
         f"{out}/state", f"{out}/result", f"{out}/checkpoint",
     )
     q.awaitTermination()
@@ -504,12 +524,21 @@ def stream_file_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing that brought lines: lines read and in scope, from a stream."""
     out = fresh_folder(spark, "stream")
     q = st.stream_file_retention(
-        line_stream(spark, data_dir), table(spark, data_dir, LANDINGS), f"{out}/report", f"{out}/checkpoint",
+        line_stream(spark, data_dir), lambda: table(spark, data_dir, LANDINGS), f"{out}/report", f"{out}/checkpoint",
     )
     q.awaitTermination()
     return st.latest_result(spark, f"{out}/report")
 
 
+def stream_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of cancellations at the scope airports, from a stream of landings."""
+    out = fresh_folder(spark, "stream")
+    ds.follow_outcomes(line_stream(spark, data_dir), f"{out}/outcomes", f"{out}/checkpoint").awaitTermination()
+    return ds.disruption_episodes(
+        spark, f"{out}/outcomes", table(spark, data_dir, LANDINGS), table(spark, data_dir, AIRPORTS)
+    )
+
+
 # --- holidays -------------------------------------------------------------
 
 

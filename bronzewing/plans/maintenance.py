@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -93,17 +93,19 @@ def bronze_month_refresh(
         return read_bronze(spark, path)
     rows = bronze_rows(lines, landings, first_month, last_month, scope, threshold, run_ts)
     fresh = rows.where(months_filter(months))
-    written = Observation("months_written")
-    named = F.coalesce(PARTITION_COLUMN, F.lit(NULL_FOLDER))
-    write_bronze(fresh.observe(written, F.collect_set(named).alias("months")), path, dynamic=True)
-    emptied = set(months) - {None if m == NULL_FOLDER else m for m in written.get["months"] or []}
-    clear_months(spark, path, emptied)
+    write_bronze(fresh, path, dynamic=True)
+    clear_months(spark, path, set(months) - months_of(fresh))
     return read_bronze(spark, path)
 
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # where Spark keeps the rows whose partition column is NULL
 
 
+def months_of(rows: DataFrame) -> set:
+    """The year_month values of the rows (None for NULL); their number is bounded by the calendar."""
+    return {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
+
+
 def clear_months(spark, path: str, months) -> None:
     """Overwrite the given month partitions (None: that of NULL) of the table at ``path`` with no rows.
 

@@ -19,8 +19,9 @@ a stop writes the same files again instead of adding rows twice.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,14 +37,21 @@ from bronzewing.functions.layout import (
 from bronzewing.functions.parsing import typed
 from bronzewing.operators.features import derive_features
 from bronzewing.plans.bronze import PARTITION_COLUMN, path_exists, write_bronze
-from bronzewing.plans.maintenance import NULL_FOLDER, clear_months, months_filter
+from bronzewing.plans.maintenance import clear_months, months_filter, months_of
 from bronzewing.sources.extract import csv_scan
 from bronzewing.sources.landings import in_range_files, month_manifest
 
 BATCH = "batch_id"
+LandingLog = DataFrame | Callable[[], DataFrame]
 STORE_SCHEMA = ddl(BRONZE_COLUMNS) + ", `delivery_id` bigint, `batch_id` bigint"
 
 
+def log_now(landings: LandingLog) -> DataFrame:
+    """The landing log as it stands. A stream that waits for new landings is given a function that reads the
+    log, as a DataFrame keeps to the files that it found when it was made."""
+    return landings() if callable(landings) else landings
+
+
 def _store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one batch under its own batch folder (a replay rewrites the same folder)."""
     batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
@@ -87,11 +95,8 @@ def _apply_landings(
             .join(current, "delivery_id", "left_semi")
             .select(*BRONZE_COLUMNS)
         )
-        written = Observation(f"months_written_{batch_id}")
-        write_bronze(fresh.observe(written, F.collect_set(F.coalesce(PARTITION_COLUMN, F.lit(NULL_FOLDER))).alias("m")),
-                     bronze_path, dynamic=True)
-        kept = {None if m == NULL_FOLDER else m for m in written.get["m"] or []}
-        clear_months(spark, bronze_path, set(months) - kept)
+        write_bronze(fresh, bronze_path, dynamic=True)
+        clear_months(spark, bronze_path, set(months) - months_of(fresh))
     current.write.mode("overwrite").parquet(f"{applied}/{BATCH}={batch_id}")
 
 
@@ -108,7 +113,7 @@ def settle_bronze(
 
 def bronze_stream_ingest(
     lines: DataFrame,
-    landings: DataFrame,
+    landings: LandingLog,
     store_path: str,
     bronze_path: str,
     checkpoint: str,
@@ -147,7 +152,7 @@ def bronze_stream_ingest(
         index = rows.select("delivery_id", PARTITION_COLUMN).distinct()
         index.write.mode("overwrite").parquet(f"{index_path}/{BATCH}={batch_id}")
 
-        seen = _seen_landings(landings, spark.read.parquet(seen_path).select("delivery_id"))
+        seen = _seen_landings(log_now(landings), spark.read.parquet(seen_path).select("delivery_id"))
         _apply_landings(seen, store_path, bronze_path, batch_id - 1, batch_id, ids, first_month, last_month)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -183,7 +188,7 @@ def settle_monthly_rate(
 
 def stream_monthly_delay_rate(
     lines: DataFrame,
-    landings: DataFrame,
+    landings: LandingLog,
     state_path: str,
     result_path: str,
     checkpoint: str,
@@ -207,7 +212,7 @@ def stream_monthly_delay_rate(
             .agg(F.count_if("hit").alias("flights"), F.count_if(F.col("hit") & F.col("late")).alias("delayed"))
         )
         _store_batch(partial, batch_id, state_path)
-        seen = _seen_landings(landings, spark.read.parquet(state_path).select("delivery_id"))
+        seen = _seen_landings(log_now(landings), spark.read.parquet(state_path).select("delivery_id"))
         _write_monthly_rate(seen, state_path, result_path, batch_id, first_month, last_month)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -224,7 +229,7 @@ def latest_result(spark, result_path: str) -> DataFrame:
 
 def stream_file_retention(
     lines: DataFrame,
-    landings: DataFrame,
+    landings: LandingLog,
     report_path: str,
     checkpoint: str,
     scope=DEFAULT_SCOPE,
@@ -242,7 +247,7 @@ def stream_file_retention(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        report = batch.join(landings.select("delivery_id", "file_path", "delivered_at"), "delivery_id", "left").select(
+        report = batch.join(log_now(landings).select("delivery_id", "file_path", "delivered_at"), "delivery_id", "left").select(
             "delivery_id", "file_path", "delivered_at", "rows_read", "rows_in_scope",
             pct(F.col("rows_in_scope"), F.col("rows_read")).alias("pct_kept"),
         )

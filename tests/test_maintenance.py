@@ -100,3 +100,17 @@ def test_refresh_removes_a_month_that_lost_all_rows(spark, scratch):
     assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
     assert "2022-12" not in {r.year_month for r in out.select("year_month").distinct().collect()}
     assert spark.catalog.listTables() == [] or all(not t.name.startswith("bronzewing_") for t in spark.catalog.listTables())
+
+
+def test_refresh_removes_the_only_month_when_its_file_comes_back_empty(spark, scratch):
+    import edge_rows as er
+
+    name = "s/T_ONTIME_REPORTING-01_23.csv"
+    lines = er.lines_frame(spark, er.text_rows(name, 1))
+    landings = er.landings_frame(spark, [(1, name, dt.datetime(2023, 2, 1), er.STANDARD_HEADER),
+                                         (2, name, dt.datetime(2023, 3, 1), er.STANDARD_HEADER)])
+    path = f"{scratch}/bronze"
+    bz.write_bronze(bz.bronze_rows(lines, landings.where("delivery_id = 1"), run_ts=RUN_TS), path)
+    assert bz.read_bronze(spark, path).count() > 0
+    for _ in range(2):
+        assert mt.bronze_month_refresh(lines, landings, path, "2023-02-15 00:00:00", run_ts=RUN_TS).count() == 0

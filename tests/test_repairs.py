@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from bronzewing import jobs
 from bronzewing.plans.bronze import BRONZE_SCHEMA, bronze_audit, read_bronze, write_bronze
 from bronzewing.sources.csv_files import read_extract_folder
 
@@ -37,3 +38,11 @@ def _one_row(spark, schema):
     empty = spark.createDataFrame([], schema)
     row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema])
     return row.withColumn("year_month", F.lit("2023-01"))
+
+
+def test_the_input_preview_shows_three_lines(spark, small):
+    rows = jobs.input_preview(spark, small).collect()
+    assert len(rows) == 3 and list(rows[0].asDict()) == ["YEAR", "MONTH", "DAY_OF_MONTH", "ORIGIN", "DEST", "ARR_DELAY_NEW"]
+    jobs.input_profile(spark, small)
+    written = spark.read.json(f"{jobs.work_root(spark)}/bronzewing/input-preview-*")
+    assert written.count() % 3 == 0 and {r.ORIGIN for r in written.collect()} <= {r.ORIGIN for r in jobs.current(spark, small).collect()}

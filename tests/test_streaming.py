@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from bronzewing.functions.layout import BRONZE_COLUMNS
 from bronzewing.operators.delay_analytics import monthly_scope_delay_rate
 from bronzewing.plans import bronze as bz
+from bronzewing.plans.maintenance import revised_flight_upsert
+from bronzewing.streaming import disruptions as ds
 from bronzewing.streaming import ingest as st
 
 
@@ -76,3 +79,49 @@ def test_stream_file_retention_reports_each_landing_once(spark, small, scratch):
     assert got.count() == lines.select("delivery_id").distinct().count()
     assert got.groupBy("delivery_id").count().where("count > 1").count() == 0
     assert got.agg(F.sum("rows_read")).first()[0] == lines.count()
+
+
+def test_a_waiting_stream_follows_new_landings(spark, small, scratch):
+    lines = spark.read.parquet(f"{small}/ontime_rows.parquet")
+    log = spark.read.parquet(f"{small}/extract_files.parquet")
+    middle = log.agg(F.percentile_approx("delivered_at", 0.5)).first()[0]
+    parts = [log.where(F.col("delivered_at") <= F.lit(middle)), log.where(F.col("delivered_at") > F.lit(middle))]
+
+    def land(part):
+        part.write.mode("append").parquet(f"{scratch}/log")
+        lines.join(part, "delivery_id", "left_semi").select(lines.columns).coalesce(1).write.mode("append").parquet(f"{scratch}/zone")
+
+    land(parts[0])
+    q = st.bronze_stream_ingest(
+        spark.readStream.schema(lines.schema).parquet(f"{scratch}/zone"), lambda: spark.read.parquet(f"{scratch}/log"),
+        f"{scratch}/store", f"{scratch}/bronze", f"{scratch}/cp", available_now=False,
+    )
+    q.processAllAvailable()
+    land(parts[1])
+    q.processAllAvailable()
+    q.stop()
+    st.settle_bronze(log, f"{scratch}/store", f"{scratch}/bronze")
+    cols = [c for c in BRONZE_COLUMNS if c != "processing_timestamp"]
+    got, want = bz.read_bronze(spark, f"{scratch}/bronze").select(cols), bz.bronze_rows(lines, log).select(cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_disruption_episodes_match_the_merged_flights_after_a_restart(spark, small, scratch):
+    lines, log, airports = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("ontime_rows", "extract_files", "airports"))
+    for part in (log.where("delivery_id % 2 = 0"), log.where("delivery_id % 2 = 1")):  # landings out of order, in two runs
+        lines.join(part, "delivery_id", "left_semi").select(lines.columns).repartition(2).write.mode("append").parquet(f"{scratch}/zone")
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/zone")
+        ds.follow_outcomes(stream, f"{scratch}/outcomes", f"{scratch}/cp").awaitTermination()
+    quiet = 40000  # minutes; few flights are cancelled in the small tables
+    got = {tuple(r) for r in ds.disruption_episodes(spark, f"{scratch}/outcomes", log, airports, quiet).collect()}
+
+    offsets, spells = {a.airport_code: a.utc_offset_hours for a in airports.collect()}, []
+    flights = revised_flight_upsert(lines, log).where("CANCELLED = 1 and ORIGIN in ('JFK', 'LGA', 'EWR')").collect()
+    times = [(f.ORIGIN, dt.datetime.combine(f.FlightDate, dt.time()) + dt.timedelta(
+        hours=f.CRS_DEP_TIME // 100 - offsets[f.ORIGIN], minutes=f.CRS_DEP_TIME % 100), f.OP_UNIQUE_CARRIER) for f in flights]
+    for airport, at, carrier in sorted(times):
+        if not spells or spells[-1][0] != airport or at - spells[-1][2] > dt.timedelta(minutes=quiet):
+            spells.append([airport, at, at, 0, set()])
+        spells[-1][2:4] = at, spells[-1][3] + 1
+        spells[-1][4].add(carrier)
+    assert got == {(a, start, end, n, len(c)) for a, start, end, n, c in spells} and any(n > 1 for *_, n, _ in spells)
