@@ -8,10 +8,11 @@ and no sequence holds text of two documents.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -24,87 +25,55 @@ from bronzewing.llm.words import binary_array, slices
 
 MAX_TOKENS = 2048
 END_ID = 1
-CACHED_UNITS = 500_000
-MARK = "\0"
+#: How byte-level tokenizers cut a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class UnitEncoder:
-    """Token ids of texts, encoding each distinct stretch between spaces once.
+def byte_characters() -> dict[str, int]:
+    """The characters by which byte-level tokenizers write the 256 bytes: printable ones stand for themselves."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
-    A byte-level tokenizer cuts a text at least before each space that a word
-    follows, so stretches can be encoded apart from their texts and their ids joined. New
-    ones are encoded on end; as each id stands for a known number of bytes, it is
-    clear which ids are whose. Texts in which a stretch isn't independent (white space in
-    a row, special tokens) are encoded whole.
+
+class TextEncoder:
+    """Token ids of whole texts under a byte-level tokenizer's file.
+
+    Where the ids of merged tokens rise in the order of their merges, as is usual, they say all that
+    there is to know of the merges, and the faster of two libraries gives the same ids from them.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s\s", *map(re.escape, special)]))
-        # byte-level pieces write each byte as one character
-        self.bytes_of = np.array([len(self.tokenizer.id_to_token(k)) for k in range(self.tokenizer.get_vocab_size())], dtype=np.int64)
-        self.reset()
-
-    def reset(self) -> None:
-        """Forget the encoded stretches, to bound the memory they take."""
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.ends = np.zeros(1 << 16, dtype=np.int64)  # unit k has ids[ends[k]:ends[k + 1]]
-
-    def _learn(self, units: list[str]) -> None:
-        """Encode new stretches: together if all begin with a space, else the only one."""
-        ids = np.array(self.tokenizer.encode("".join(units), add_special_tokens=False).ids, dtype=np.uint32)
-        size = np.fromiter((len(x) if x.isascii() else len(x.encode()) for x in units), dtype=np.int64, count=len(units))
-        done, n = len(self.known), len(units)
-        begin = int(self.ends[done])
-        while begin + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while done + n + 1 > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[begin : begin + len(ids)] = ids
-        self.ends[done + 1 : done + 1 + n] = begin + 1 + np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(size))
-        self.known.update(zip(units, range(done, done + n), strict=True))
+        with open(path, encoding="utf-8") as file:
+            config = json.load(file)
+        vocabulary, merges = config["model"]["vocab"], config["model"]["merges"]
+        order = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
+        self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
+        usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        split = config["pre_tokenizer"] or {}
+        if order == sorted(order) and not config["normalizer"] and usual == {k: split.get(k) for k in usual}:
+            import tiktoken
+
+            of = byte_characters()
+            ranks = {bytes(map(of.__getitem__, token)): k for token, k in vocabulary.items() if token not in self.special}
+            encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
+            self._plain, self._marked = encoding.encode_ordinary, lambda text: encoding.encode(text, allowed_special="all")
+        else:
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_file(path)
+            self._plain = self._marked = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts on end, and how many each has."""
-        if len(self.known) > CACHED_UNITS:
-            self.reset()
-        whole = [k for k, x in enumerate(texts) if MARK in x or self.whole.search(x)]
-        apart = set(whole)
-        units: list[str] = []
-        counts = np.zeros(len(texts), dtype=np.int64)
-        for k, text in enumerate(texts):
-            if text and k not in apart:
-                own = text.replace(" ", f"{MARK} ").removeprefix(MARK).split(MARK)
-                units += own
-                counts[k] = len(own)
-        new = [x for x in dict.fromkeys(units) if x not in self.known]
-        for unit in new:
-            if not unit.startswith(" "):
-                self._learn([unit])
-        if spaced := [x for x in new if x.startswith(" ")]:
-            self._learn(spaced)
-        places = np.fromiter(map(self.known.__getitem__, units), dtype=np.int64, count=len(units))
-        begin, size = self.ends[places], self.ends[places + 1] - self.ends[places]
-        after = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(after[-1]) + np.repeat(begin - after[:-1], size)]
-        ends = after[np.cumsum(counts)]
-        lengths = np.diff(ends, prepend=0)
-        if whole:
-            found = self.tokenizer.encode_batch([texts[k] for k in whole], add_special_tokens=False)
-            extra = [np.array(x.ids, dtype=np.uint32) for x in found]
-            lengths[whole] = [len(x) for x in extra]
-            ids = np.insert(ids, np.repeat(ends[whole], lengths[whole]), np.concatenate(extra))
-        return ids, lengths
+        found = [(self._marked if any(s in x for s in self.special) else self._plain)(x) for x in texts]
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=counts.sum()), counts
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> UnitEncoder:
-    return UnitEncoder(path)
+def _encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
 
 def binary_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
