@@ -79,8 +79,11 @@ def exact_duplicates(
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
     )
+    # texts that length and prefix set apart stay out of the join, where those without a hash would share one key
+    alone = hashes.where("not marked").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     return (
-        hashes.join(groups, "sha", "left")
+        hashes.where("marked").join(groups, "sha", "left")
+        .unionByName(alone.select("sha", "doc_id", "marked", "keep_id", "group_size"))
         .withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")))
         .select(
             "doc_id",
