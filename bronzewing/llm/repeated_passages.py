@@ -3,8 +3,9 @@
 Suffixes (the text from some word on) are kept only where the hash of the next 25
 words is the smallest of 26 neighbouring places. The choice depends on the words
 alone, so two copies of a passage of 50 words keep a suffix at the same place, with
-at least 25 words of the passage after it. Suffixes with equal next words meet, and
-are grouped by the hash of each 50 words around those, so every shared passage is found.
+at least 25 words of the passage after it. Suffixes are sorted; neighbours with equal next
+words are compared and their match is extended to the left and right. Where more than two
+suffixes begin alike, every 50 words around them are looked up among all, so no passage is missed.
 Tasks take ranges of suffixes, so common words are shared out. Where such suffixes are
 in several tasks or steps, each settles what it can and passes on one document for
 each 50 words; those are grouped once more at the end.
@@ -26,6 +27,7 @@ from bronzewing.llm.words import Words, binary_array, hashed_runs, mixed, word_s
 MIN_WORDS = 50
 KEY_WORDS = 25
 SIDE_WORDS = MIN_WORDS - KEY_WORDS
+HASH_BYTES = 5
 GROUP_ROWS = 50_000
 
 
@@ -43,17 +45,21 @@ def _chosen(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.concatenate(chosen)
 
 
-def _sides(words: Words, places: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """16-bit hashes of the 25 words before each place, nearest first, and of the 25 after its key; 0 beyond the text."""
-    around = np.concatenate([-1 - np.arange(SIDE_WORDS), KEY_WORDS + np.arange(SIDE_WORDS)])
-    at = places[:, None] + around
-    inside = (at >= words.first[text][:, None]) & (at < words.first[text + 1][:, None])
-    short = (words.hash >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-    return np.where(inside, short[np.clip(at, 0, len(short) - 1)], 0).astype(np.uint16)
+def _windows(words: Words, places: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each place the hashes of the 26 runs of 50 words around its key, by how many words stand before it.
+
+    A hash has 40 bits, next to the 64 of the key that only equal suffixes share; 0 is a run that the text doesn't have.
+    """
+    runs = hashed_runs(words.hash, MIN_WORDS)
+    begins = places[:, None] - np.arange(SIDE_WORDS + 1)
+    inside = (begins >= words.first[text][:, None]) & (begins + MIN_WORDS <= words.first[text + 1][:, None])
+    if not len(runs):
+        return np.zeros(begins.shape, dtype="<u8")
+    return np.where(inside, runs[np.clip(begins, 0, len(runs) - 1)] >> np.uint64(24) | np.uint64(1), 0).astype("<u8")
 
 
 def kept_suffixes(docs: DataFrame) -> DataFrame:
-    """(suffix, doc_id, place, sides) of each suffix kept; suffix is the hash of its first 25 words."""
+    """(suffix, doc_id, place, windows) of each suffix kept; suffix is the hash of its first 25 words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in word_slices(batches, "text"):
@@ -67,34 +73,47 @@ def kept_suffixes(docs: DataFrame) -> DataFrame:
                     "suffix": pa.array(keys[places].view(np.int64)),
                     "doc_id": part["doc_id"].take(pa.array(owner)),
                     "place": pa.array((places - words.first[owner]).astype(np.int32)),
-                    "sides": binary_array(_sides(words, places, owner).ravel(), np.arange(len(places) + 1) * 2 * SIDE_WORDS),
+                    "windows": binary_array(
+                        _windows(words, places, owner).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].ravel(),
+                        np.arange(len(places) + 1) * (SIDE_WORDS + 1) * HASH_BYTES,
+                    ),
                 }
             )
 
-    return docs.mapInArrow(read, "suffix long, doc_id long, place int, sides binary")
+    return docs.mapInArrow(read, "suffix long, doc_id long, place int, windows binary")
 
 
-def _windows(suffix: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each suffix the hash of every 50 words around its key, by how many stand before it, and whether the text has them."""
-    words = mixed(sides + (np.arange(1, 2 * SIDE_WORDS + 1, dtype=np.uint64) << np.uint64(16)))
-    start = np.zeros((len(suffix), 1), dtype=np.uint64)
-    before = np.concatenate([start, np.cumsum(words[:, :SIDE_WORDS], axis=1, dtype=np.uint64)], axis=1)
-    after = np.concatenate([start, np.cumsum(words[:, SIDE_WORDS:], axis=1, dtype=np.uint64)], axis=1)[:, ::-1]
-    inside = np.concatenate([start == 0, sides[:, :SIDE_WORDS] != 0], axis=1)
-    inside &= np.concatenate([start == 0, sides[:, SIDE_WORDS:] != 0], axis=1)[:, ::-1]
-    return mixed(suffix.view(np.uint64)[:, None] + before + after), inside
+def neighbours(docs: np.ndarray, place: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Compare each even row with the next one, whose key is the same, and extend the match to both sides.
+
+    Returns rows as ``matches`` does.
+    """
+    one, two = windows[::2], windows[1::2]
+    same = (one == two) & (one != 0) & (docs[::2] != docs[1::2])[:, None]
+    met = np.flatnonzero(same.any(axis=1))
+    longest = SIDE_WORDS - same[met, ::-1].argmax(axis=1)  # words before the key that both have
+    fewest = same[met].argmax(axis=1)
+    out = []
+    for row, other in ((2 * met, 2 * met + 1), (2 * met + 1, 2 * met)):
+        none = np.zeros(len(met), dtype=np.int64)
+        begin, end = place[row] - longest, place[row] - fewest + MIN_WORDS
+        out.append(np.stack([docs[row], begin, end, (docs[row] > docs[other]).astype(np.int64), none, none]))
+    return np.concatenate(out, axis=1)
 
 
-def matches(suffix: np.ndarray, docs: np.ndarray, place: np.ndarray, sides: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+def matches(suffix: np.ndarray, docs: np.ndarray, place: np.ndarray, windows: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
     """The words around each key that another document has: rows of doc_id, begin, end, again, window, last.
 
+    For keys with many suffixes: the one that shares most words before the key needn't be near in
+    the order of the words after it, so each run of 50 words is looked up among all.
+
     again tells whether an earlier document has them, by id. Repeats within one document
     don't count. If a key goes on elsewhere, the first document with each 50 words comes
     with again = -1, the hash of these words and the last document that has them here.
     """
-    hashes, inside = _windows(suffix, sides)
-    row, before = np.nonzero(inside)
-    window, doc = hashes[row, before], docs[row]
+    row, before = np.nonzero(windows)
+    # equal words have their key at the same place, so the place is part of the hash; it spreads texts of one repeated word
+    window, doc = mixed(suffix.view(np.uint64)[row] + mixed(windows[row, before] + before.astype(np.uint64))), docs[row]
     order = np.lexsort((doc, window))
     row, before, window, doc = row[order], before[order], window[order], doc[order]
     new = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]])) if len(row) else row
@@ -146,9 +165,17 @@ def _compared(suffixes: DataFrame, group_rows: int) -> DataFrame:
         same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
         met = np.flatnonzero(same[1:] | same[:-1] | goes_on)
         table = table.take(pa.array(met)).combine_chunks()
-        sides = np.frombuffer(b"".join(table["sides"].to_pylist()), dtype=np.uint16).reshape(-1, 2 * SIDE_WORDS)
-        out = matches(*(table[c].to_numpy() for c in ("suffix", "doc_id", "place")), sides, goes_on[met])
-        return pa.record_batch([pa.array(x) for x in out], names=names)
+        data = np.frombuffer(b"".join(table["windows"].to_pylist()), dtype=np.uint8).reshape(-1, HASH_BYTES)
+        windows = np.zeros((len(data), 8), dtype=np.uint8)
+        windows[:, :HASH_BYTES] = data
+        windows = windows.view("<u8").reshape(-1, SIDE_WORDS + 1).astype(np.uint64)
+        keys, docs, place = (table[c].to_numpy() for c in ("suffix", "doc_id", "place"))
+        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else met
+        sizes = np.diff(np.append(begins, len(keys)))
+        two = np.repeat(sizes == 2, sizes) & ~goes_on[met]
+        out = [neighbours(docs[two], place[two].astype(np.int64), windows[two])]
+        out.append(matches(keys[~two], docs[~two], place[~two], windows[~two], goes_on[met][~two]))
+        return pa.record_batch([pa.array(x) for x in np.concatenate(out, axis=1)], names=names)
 
     rows = stored(suffixes.mapInArrow(read, ", ".join(f"{x} long" for x in names)), "repeated-words")
     alike = Window.partitionBy("window")

@@ -152,6 +152,39 @@ def test_a_passage_is_found_among_many_copies_of_most_of_it(spark):
         assert {tuple(r) for r in found} == {(21, 30, 80, False), (171, 30, 80, True)}
 
 
+def test_a_notice_of_forty_nine_words_in_many_documents_is_no_passage(spark):
+    notice = prose(77, 49)
+    texts = [" ".join([*prose(1000 + k, 30), f"b{k}", *notice, f"e{k}", *prose(9000 + k, 30)]) for k in range(4000)]
+    docs = documents(spark, texts)
+    assert repeated_passages(docs).count() == 0 and repeated_passages(docs, group_rows=500).count() == 0
+
+
+def shared_words(texts) -> set:
+    """Brute force: (text number, word number) of all words in runs of 50 that another text has."""
+    where: dict[tuple, set] = {}
+    split = [t.split() for t in texts]
+    for k, w in enumerate(split):
+        for i in range(len(w) - 49):
+            where.setdefault(tuple(w[i : i + 50]), set()).add((k + 1, i))
+    shared = [spots for spots in where.values() if len({k for k, _ in spots}) > 1]
+    return {(k, i + j) for spots in shared for k, i in spots for j in range(50)}
+
+
+def test_passages_match_a_comparison_of_all_runs(spark):
+    pick, base = random.Random(8), prose(3, 400)
+    texts = []
+    for k in range(120):  # pieces of one text, some with an edit, in pairs and in crowds
+        begin, size = pick.choice([0, 40, 41, 300]), pick.randrange(45, 100)
+        piece = base[begin : begin + size]
+        if k % 3 == 0:
+            piece[pick.randrange(len(piece))] = "edit"
+        texts.append(" ".join([*prose(500 + k, pick.randrange(20)), *piece, *prose(800 + k, pick.randrange(20)), *piece[: pick.choice([0, 60])]]))
+    texts += [" ".join(prose(2000 + k // 2, 80)[k % 2 * 9 :]) for k in range(40)]
+    for group_rows in (50_000, 30):
+        found = repeated_passages(documents(spark, texts), group_rows=group_rows).collect()
+        assert {(r.doc_id, i) for r in found for i in range(r.first_word, r.end_word)} == shared_words(texts)
+
+
 def test_copies_of_one_passage_are_shared_out_among_tasks(spark, monkeypatch):
     largest, compared = [], repeated_passages_module._compared
 
