@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-SIDE_ELEMENTS = {"nav", "footer", "aside", "form", "dialog", "menu"}
+SIDE_ELEMENTS = {"nav", "footer", "aside", "dialog", "menu"}
 #: Words in a class or id that mark menus, notices, adverts, comments and the like.
 SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|login|masthead|menu|modal|nav|navbar|"
@@ -36,9 +38,13 @@ SIDE_NAMES = re.compile(
     r"subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|([^<]+|<)", re.DOTALL)
+#: A comment, a declaration, a tag or text. Quotes count only after an equals sign, as in browsers.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|([^<]+|<)", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
+#: Classes and ids of readers' comments, which may be longer than the article.
+COMMENT_NAMES = re.compile(r"(?:^|\s)(?:comments?|replies|reply|respond)(?:[_-](?:area|body|form|list|section|thread|wrap|wrapper))*(?:$|\s)", re.IGNORECASE)
+
 #: Labelled blocks: place (1 in an article, -1 in a menu, notice or the like, 0 neither), then
 #: words and link density of the block, of the one before and of the one after, and whether it is main text.
 LABELLED_BLOCKS = (
@@ -57,20 +63,33 @@ LABELLED_BLOCKS = (
 )
 
 
+class Inside(NamedTuple):
+    """Where a block stands: in an article, in comments, a menu or the like, and in which forms or elements whose name
+    suggests side matter."""
+
+    article: bool = False
+    apart: bool = False
+    beside: tuple[int, ...] = ()
+
+
 class Block:
     """A stretch of text without a block element's border in it."""
 
-    __slots__ = ("linked", "parts", "place")
+    __slots__ = ("inside", "linked", "parts")
 
-    def __init__(self, place: int):
+    def __init__(self, inside: Inside):
         self.parts: list[str] = []
-        self.linked, self.place = 0, place
+        self.linked, self.inside = 0, inside
 
 
 def blocks_of(page: str) -> list[tuple[int, int, float, str]]:
-    """(place, words, link density, text) of each block that has text."""
-    stack: list[tuple[str, int]] = []  # open elements and where they place their content
-    done, block, links, at = [], Block(0), 0, 0
+    """(place, words, link density, text) of each block that has text.
+
+    place is 1 in an article, -1 beside it and 0 if neither is known. An element that is a menu or the like by its name, but has the page's article and most of its words, is the page's layout, so its blocks are
+    judged as all others.
+    """
+    stack: list[tuple[str, Inside]] = []  # open elements and what they mean for their content
+    done, block, links, at = [], Block(Inside()), 0, 0
     while at < len(page):
         token = TOKEN.match(page, at)
         if token is None:
@@ -99,25 +118,40 @@ def blocks_of(page: str) -> list[tuple[int, int, float, str]]:
                 while stack.pop()[0] != name:
                     pass
         elif name not in VOID and not attributes.endswith("/"):
-            stack.append((name, _place(name, attributes, stack[-1][1] if stack else 0)))
+            stack.append((name, _within(name, attributes, stack[-1][1] if stack else Inside(), at)))
         done.append(block)
-        block, links = Block(stack[-1][1] if stack else 0), 0 if name != "a" else links
-    found = []
-    for block in [*done, block]:
-        words = html.unescape("".join(block.parts)).split()
-        if words:
-            found.append((block.place, len(words), min(1.0, block.linked / len(words)), " ".join(words)))
-    return found
-
-
-def _place(name: str, attributes: str, outer: int) -> int:
-    """Where an element places its content: 1 in an article, -1 beside it, 0 neither."""
+        block, links = Block(stack[-1][1] if stack else Inside()), 0 if name != "a" else links
+    found = [(b, words) for b in [*done, block] if (words := html.unescape("".join(b.parts)).split())]
+    sizes, with_article = Counter(), set()
+    for b, words in found:
+        for element in b.inside.beside:
+            sizes[element] += len(words)
+        if b.inside.article:
+            with_article.update(b.inside.beside or [None])
+    half = sum(len(words) for _, words in found) / 2 if sizes else 0
+    layout = {element for element, n in sizes.items() if n > half and (element in with_article or not with_article)}
+    return [(_place(b.inside, layout), len(words), min(1.0, b.linked / len(words)), " ".join(words)) for b, words in found]
+
+
+def _within(name: str, attributes: str, outer: Inside, at: int) -> Inside:
+    """What an element, which begins at a place in the page, means for its content."""
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
-    if outer == -1 or name in SIDE_ELEMENTS or (name == "header" and outer != 1):
-        return -1
-    if names and name not in ("html", "body", "article", "main") and SIDE_NAMES.search(names):
+    if name in ("html", "body", "article", "main"):
+        names = ""
+    if name in ("article", "main"):
+        return outer._replace(article=True)
+    if name in SIDE_ELEMENTS or (name == "header" and not outer.article) or (names and COMMENT_NAMES.search(names)):
+        return outer._replace(apart=True)
+    if name == "form" or (names and SIDE_NAMES.search(names)):
+        # one marker is enough below an element that has many levels of them
+        return outer._replace(beside=(*outer.beside[-7:], at))
+    return outer
+
+
+def _place(inside: Inside, layout: set[int]) -> int:
+    if inside.apart or any(element not in layout for element in inside.beside):
         return -1
-    return 1 if name in ("article", "main") else outer
+    return int(inside.article)
 
 
 def features(blocks: Sequence[tuple[int, int, float, str]]) -> np.ndarray:
