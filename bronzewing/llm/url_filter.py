@@ -60,6 +60,7 @@ nature.example/birds animals.example/otters rivers.example/maps mountains.exampl
 housing.example/rent health.example/sleep sports.example/results/43 football.example/fixtures
 city-council.example/minutes radio.example/shows/morning electronics.example/circuits trains.example/timetable
 thornton.example/en/120 hartington.example/de/88 anderson.example/fr/19.html stationers.example/es/7
+a.example/1 go.example/index x.example/about my.example/home uk.example/news q.example/answers up.example/status
 weathering.example/en/3412 motherland.example/en/56/ reading.example/en/901#top inthened.example/en/77?page=2
 """.split()
 
@@ -99,17 +100,20 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class UrlModel:
-    """Logistic regression on hashed n-grams, each address's scaled to length 1."""
+    """Logistic regression on hashed n-grams, each address's scaled to length 1.
 
-    def __init__(self, addresses: Sequence[str], blocked: Sequence[int], steps: int = 400, rate: float = 2.0, ridge: float = 1e-4):
-        self.weights, self.intercept = np.zeros(FEATURES), 0.0
+    The intercept isn't learnt: an address without known n-grams is most likely a good one.
+    """
+
+    def __init__(self, addresses: Sequence[str], blocked: Sequence[int], steps: int = 400, rate: float = 2.0, ridge: float = 1e-4,
+                 intercept: float = -1.0):
+        self.weights, self.intercept = np.zeros(FEATURES), intercept
         x, y = buffers(pa.array(addresses)), np.array(blocked, dtype=np.float64)
         rows, features = _grams(*x)
         scale = 1 / np.sqrt(np.maximum(np.bincount(rows, minlength=len(y)), 1))
         for _ in range(steps):
             error = self.scores(*x) - y
             self.weights -= rate * (np.bincount(features, (error * scale)[rows], FEATURES) / len(y) * 10 + ridge * self.weights)
-            self.intercept -= rate * error.mean()
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The probability of each address that it is one to block."""
@@ -119,9 +123,20 @@ class UrlModel:
         return 1 / (1 + np.exp(-(total + self.intercept)))
 
 
+def on_usual_paths(address: str) -> list[str]:
+    """A labelled address and its host as part of longer ones, with subdomains and paths that say nothing.
+
+    Most pages have such addresses, so the model must learn which parts of a host matter.
+    """
+    host = address.partition("/")[0]
+    usual = ("{}.com/en/1200", "www.{}.org/de/88.html", "blog.{}.net/fr/4190/", "m.{}.com/es/7", "{}.org/", "m.{}.net/en/365.html")
+    return [address, *[form.format(host) for form in usual]]
+
+
 def default_labels(spark: SparkSession) -> DataFrame:
     """The small table (url, blocked) that the model learns from by default."""
-    rows = [(f"https://{x}", 1) for x in BLOCKED_EXAMPLES] + [(f"https://{x}", 0) for x in ALLOWED_EXAMPLES]
+    rows = [(f"https://{x}", label) for examples, label in ((BLOCKED_EXAMPLES, 1), (ALLOWED_EXAMPLES, 0))
+            for address in examples for x in on_usual_paths(address)]
     return spark.createDataFrame(rows, "url string, blocked int")
 
 

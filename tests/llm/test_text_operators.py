@@ -110,6 +110,17 @@ def test_address_model_on_labels_held_out():
     assert np.mean(scores[0][:, None] > scores[1]) > 0.7
 
 
+def test_the_model_blocks_bad_hosts_it_has_not_seen(spark):
+    bad = ["m.lucky-casino.example.org/en/12", "casino-win.example.com/de/4.html", "spam-farm.example.org/en/8601/", "adult-films.example.net/en/7",
+           "www.cheap-pills-now.example.org/fr/9", "free-bets-today.example/es/4470", "blog.adult-x.example.net/en/330.html"]
+    good = [f"{a}{''.join(prose(k, 2))}.example.{b}/{c}/{k * 37}" for k, (a, b, c) in enumerate(
+        [("", "org", "en"), ("www.", "net", "de"), ("blog.", "com", "en"), ("m.", "org", "es"), ("", "net", "en")] * 8)]
+    pages = spark.createDataFrame([(k, f"https://{u}") for k, u in enumerate(bad + good)], "page_id long, url string")
+    rows = url_filter.judge_urls(pages, (), url_filter.fit_urls(url_filter.default_labels(spark))).orderBy("page_id").collect()
+    blocked = [r.verdict == "block" for r in rows]
+    assert sum(blocked[: len(bad)]) >= len(bad) - 1 and sum(blocked[len(bad) :]) <= 1
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p><p>no</p>";</script></head><body class=home>
 <header><a href=/>Site</a></header><nav><ul><li><a href="/a">One</a><li><a href="/b">Two</a></ul></nav>
 <div class="cookie-notice">We use cookies to make this site work as well as it can for all of you, our readers.</div>
@@ -130,6 +141,21 @@ def test_main_text_leaves_out_the_rest(spark):
     assert found[6].count("\n") == 2 and found[7] == "<x>" and found[8] == "deep"
 
 
+ARTICLE = "<article><h1>A day at sea</h1><p>This is the story of a long day at sea, told by those who were there.</p></article>"
+
+
+def test_layout_names_do_not_hide_an_article(spark):
+    menu = '<nav><a href="/a">One</a> <a href="/b">Two</a></nav>'
+    wraps = ['<div class="layout sidebar-right">{}</div>', '<div class="post comments-open">{}</div>', '<div class="has-menu">{}</div>', "<form>{}</form>"]
+    pages = [w.format(menu + ARTICLE) for w in wraps]
+    pages.append(ARTICLE + '<div class="comments">' + "<article><p>I liked this very much and I will say so at length.</p></article>" * 5 + "</div>")
+    pages.append('<article><p title="5" tall">First words of a page &amp; more.</p><p title="a > b">Second part.</p></article>')
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    found = {r.page_id: r.text for r in main_text.extract_text(rows, main_text.grown_tree()).collect()}
+    story = "A day at sea\nThis is the story of a long day at sea, told by those who were there."
+    assert found == {**dict.fromkeys(range(5), story), 5: "First words of a page & more.\nSecond part."}
+
+
 def test_piece_ids_are_the_models_and_decode_to_the_text(spark):
     from sentencepiece import SentencePieceProcessor
 
