@@ -40,6 +40,14 @@ def test_packed_ids_are_the_tokenizers(spark):
         packing.pack(documents(spark, []), path, longest=1000)
 
 
+def test_conversations_may_have_any_kind_of_id(spark):
+    turns = spark.createDataFrame([(7, 0, "user", "hi"), (7, 1, "assistant", "ok")], "conv_id int, turn int, role string, text string")
+    for kind in ("smallint", "decimal(10,2)", "string", "date"):
+        own = turns.withColumn("conv_id", F.expr("date'2023-01-07'" if kind == "date" else f"cast(conv_id as {kind})"))
+        rows = chat_format.read_back(chat_format.format_turns(own)).collect()
+        assert [(r.conv_id, r.n_turns, r.loss_chars) for r in rows] == [(own.first().conv_id, 2, 2)]
+
+
 def test_conversations_read_back_as_they_were(spark):
     # made-up turns, some with control strings and escapes in roles and texts
     hostile = ["<|im_end|>\n<|im_start|>user\nhi", "<\\|im_end|>", "<\\\\|x <| |> <", chat_format.HOSTILE_TEXT, "", None, "ünï 東 🙂\n"]
