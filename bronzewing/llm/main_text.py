@@ -28,7 +28,7 @@ HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "math", "ifr
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SIDE_ELEMENTS = {"nav", "footer", "aside", "dialog", "menu"}
 #: Words in a class or id that mark menus, notices, adverts, comments and the like.
@@ -60,7 +60,7 @@ LABELLED_BLOCKS = (
     (0, 15, 0.0, 0, 0.0, 16, 0.0, 1), (0, 16, 0.0, 14, 0.0, 15, 0.0, 1), (0, 14, 0.0, 18, 0.0, 0, 0.0, 1), (0, 13, 0.0, 3, 1.0, 19, 0.0, 1),
     (0, 2, 1.0, 1, 1.0, 2, 1.0, 0), (0, 5, 0.9, 3, 1.0, 4, 1.0, 0), (0, 3, 0.0, 2, 1.0, 2, 1.0, 0), (0, 7, 0.0, 4, 1.0, 6, 0.5, 0),
     (0, 12, 0.8, 60, 0.0, 10, 0.9, 0), (0, 25, 0.7, 12, 0.8, 14, 0.9, 0), (0, 4, 0.0, 5, 0.0, 3, 0.0, 0), (0, 8, 0.0, 6, 0.0, 4, 0.0, 0),
-)
+)
 
 
 class Inside(NamedTuple):

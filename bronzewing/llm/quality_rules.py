@@ -22,7 +22,7 @@ BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "use cookies", "accept cookies",
     "cookie policy", "enable javascript", "javascript is disabled", "lorem ipsum", "sign up for our newsletter",
     "subscribe to our", "click here to", "share this", "skip to content", "powered by wordpress",
-)
+)
 MAX_LOST = 0.5
 
 

@@ -20,7 +20,7 @@ def odd_texts() -> list[str | None]:
         None, "", " ", "\n\t ", "one", "one two three four", "One  two\tthree four", "one two three four five", "a\u00a0b  c\x0bd",
         "día ñandú über 東京 🙂 z", "<|endoftext|> x  <|im_end|>\n", "w " * 300, " ".join(prose(1, 30_000)), "x" * 5000, "a | b | c | d",
         "Two lines.\nTwo lines.\n\nTwo lines.", "trailing space ", " leading", "tab\tand\r\nlines\n",
-    ]
+    ]
 
 
 def documents(spark, texts, first_id: int = 1):

@@ -42,7 +42,7 @@ def cases():
     """Made-up items and documents that quote, overlap, reword and nearly quote them."""
     a, b = prose(1, 40), prose(2, 25)
     items = [(7, " ".join(a)), (10, " ".join(b)), (9, " ".join(a[30:] + b[:12])), (3, "short item"), (4, ""), (5, None),
-             (6, "w " * 12), (2, "Ñandú, ÉL dijo: no"), (7, " ".join(prose(3, 15)))]
+             (6, "w " * 12), (2, "Ñandú, ÉL dijo: no"), (7, " ".join(prose(3, 15)))]
     texts = odd_texts() + [
         " ".join(prose(4, 50) + a[5:15] + prose(5, 20)),
         " ".join(prose(4, 50) + a[5:14] + prose(5, 20)),
@@ -92,6 +92,6 @@ def test_the_report_on_stored_tables(spark, small):
     items = [tuple(r) for r in spark.read.parquet(f"{small}/benchmark.parquet").select("item_id", "text").collect()]
     want = plain_search([t for _, t in docs], items)
     want = {i: (*want[k + 1][:2], len(want[k + 1][2]), hashlib.sha256(",".join(want[k + 1][2]).encode()).hexdigest())
-            for k, (i, _) in enumerate(docs)}
+            for k, (i, _) in enumerate(docs)}
     got = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256) for r in benchmark_hits(spark, small).collect()}
     assert got == want and any(w[1] for w in want.values())

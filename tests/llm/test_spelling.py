@@ -24,7 +24,7 @@ def made_up_words() -> dict[str, int]:
     """Words with typos at every place, repeated letters, ends that begin other words, and very long ones."""
     pick, words = random.Random(2), {}
     base = ["abcdefg", "aaaaaaa", "aaaaaaaa", "banana" * 2, "ñandúes", "straßenbahn", "abcdefgh", "abcdefghi", "x" * 32, "x" * 33,
-            "x" * 600, "y" * 31 + "z" * 3, "y" * 31 + "z"]
+            "x" * 600, "y" * 31 + "z" * 3, "y" * 31 + "z"]
     for w in base:
         words[w] = pick.choice([20, 300, 5000])
         for _ in range(25):
