@@ -29,7 +29,7 @@ def made_up_lines(spark):
             "CRS_DEP_TIME": pick.choice(["0005", "0700", "0730", "0759", "1200", "2359", "2400", "2575", None]),
             "CRS_ARR_TIME": pick.choice(["0900", "1000", None]), "CRS_ELAPSED_TIME": pick.choice(["60.00", "95.00", None]),
             "DEP_DELAY_NEW": pick.choice(["0.00", "30.00", "120.00", None]), "ARR_DELAY_NEW": pick.choice(["0.00", "15.00", "40.00", "90.00", None]),
-        }
+        }
         rows += [("f", 1, *[values.get(c) for c in EXTRACT_COLUMNS])] * pick.choice([1, 1, 2])
     return lines_frame(spark, rows)
 

@@ -35,7 +35,7 @@ def lines(spark):
     rows = []
     for k, (code, number, city, _) in enumerate(CASES):
         values = {"YEAR": "2023", "MONTH": "1", "DAY_OF_MONTH": "2", "OP_CARRIER_FL_NUM": str(k), "ORIGIN": code, "ORIGIN_AIRPORT_ID": number,
-                  "ORIGIN_CITY_NAME": city, "DEST": "SFO", "CRS_DEP_TIME": "0900", "CRS_ARR_TIME": "1000"}
+                  "ORIGIN_CITY_NAME": city, "DEST": "SFO", "CRS_DEP_TIME": "0900", "CRS_ARR_TIME": "1000"}
         rows += [("s/f.csv", 1, *[values.get(c) for c in EXTRACT_COLUMNS])] * 2
     return lines_frame(spark, rows)
 
