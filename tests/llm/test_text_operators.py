@@ -170,13 +170,33 @@ def test_piece_ids_are_the_models_and_decode_to_the_text(spark):
     path = packing.tokenizer_file("piece_bpe_32k.model")
     model, pieces = SentencePieceProcessor(model_file=path), piece_lattice.piece_table(spark, path)
     texts = [t for t in odd_texts() if t is None or len(t) < 6000]
-    docs = documents(spark, [*texts, "the theory of everything  else", "▁mark", "a\n\nb \n c"])
+    long = ["internationalisation" * 30, "a" * 500, "ab" * 40 + "😀é" * 50, "x,1;y " * 3, "तीन शब्द हैं"]
+    docs = documents(spark, [*texts, *long, *long, "the theory of everything  else", "▁mark", "a\n\nb \n c"])
     encoded = piece_lattice.encode(docs, pieces).cache()
     rows = {r.doc_id: r.text or "" for r in docs.collect()}
     assert {r.doc_id: r.ids for r in encoded.collect()} == {k: model.encode(t) for k, t in rows.items()}
     assert {r.doc_id: r.text for r in piece_lattice.decode(encoded, pieces).collect()} == {k: t.replace("▁", " ") for k, t in rows.items()}
 
 
+def test_common_units_are_merged_by_spark_as_rare_ones_in_tasks(spark):
+    path = packing.tokenizer_file("piece_bpe_32k.model")
+    pieces = piece_lattice.piece_table(spark, path)
+    units = ["▁the", "▁internationalisation", "a" * 60, "▁" * 21, "▁();", "tionationa", "▁x", "7", "▁Straßenbahnen", "a" * 61, "𓀀"]
+    found = piece_lattice.merged_ids(piece_lattice.lattice(spark.createDataFrame([(x,) for x in units], "word string"), pieces))
+    known = {r.piece: (r.id, r.score) for r in pieces.collect()}
+    scores = {x: score for x, (_, score) in known.items()}
+    # units that are too long, or have a character without a piece, are left to the tasks
+    assert {r.word: r.ids for r in found.collect()} == {x: [known[y][0] for y in piece_lattice.merged(x, scores)] for x in units[:-2]}
+
+
+def test_repeated_rows_are_decoded_each(spark):
+    # a made-up table of pieces
+    pieces = spark.createDataFrame([("▁ab", 1, -1.0), ("▁cd", 2, -2.0)], "piece string, id int, score double")
+    rows = spark.createDataFrame([(1, [1, 2]), (1, [1, 2]), (1, [2]), (2, []), (2, []), (3, None)], "doc_id long, ids array<int>")
+    found = sorted((r.doc_id, r.text) for r in piece_lattice.decode(rows, pieces).collect())
+    assert found == [(1, "ab cd"), (1, "ab cd"), (1, "cd"), (2, ""), (2, ""), (3, "")]
+
+
 def test_viterbi_takes_the_best_path(spark):
     # a made-up unigram table
     pieces = spark.createDataFrame([("a", 1, -3.0), ("b", 2, -3.0), ("ab", 3, -4.0), ("bc", 4, -1.0), ("c", 5, -3.0)], "piece string, id int, score double")
