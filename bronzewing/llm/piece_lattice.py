@@ -16,7 +16,8 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, repeat
+from operator import concat
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from bronzewing.llm.tables import documents, stored, text_or_empty
 from bronzewing.llm.words import list_array, slices
 
 SPACE = "▁"
-COMMON_SHARE = 1 << 18
+COMMON_SHARE = 1 << 20
 COMMON_LENGTH = 60
 KEPT_WORDS = 1_000_000
 NO_PIECE = float("-inf")
@@ -123,7 +124,7 @@ def merged(unit: str, scores: dict[str, float]) -> list[str]:
     if len(unit) > COMMON_LENGTH:
         return _merged_long(unit, scores)
     parts, score = list(unit), scores.get
-    joins = [score(a + b, NO_PIECE) for a, b in pairwise(unit)]
+    joins = [*map(score, map(concat, unit, unit[1:]), repeat(NO_PIECE))]
     while joins and (best := max(joins)) > NO_PIECE:
         k = joins.index(best)
         parts[k] += parts.pop(k + 1)
@@ -187,7 +188,8 @@ class WordTable:
     def _add(self, words: list[str]) -> None:
         ids, ends = [], []
         for word in words:
-            for unit in self.split(word):
+            # most words are letters after a space, which is one unit
+            for unit in (word,) if word[1:].isalpha() else self.split(word):
                 ids += self.common.get(unit) or self._unit_ids(unit)
             ends.append(len(ids))
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
@@ -210,9 +212,9 @@ class WordTable:
 
 
 def common_units(texts: DataFrame, pattern: str = UNIT.pattern) -> DataFrame:
-    """The units that make up at least one in 2**18 of those that occur twice or more.
+    """The units that make up at least one in 2**20 of those that occur twice or more.
 
-    There can't be more than 2**18 of them, however large the corpus, and longer ones than
+    There can't be more than 2**20 of them, however large the corpus, and longer ones than
     60 characters are left out, so they can be sent to every executor.
     """
     units = texts.select(F.explode(units_of(F.col("text"), pattern)).alias("word"))
