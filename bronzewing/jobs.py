@@ -527,7 +527,7 @@ def stream_file_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         line_stream(spark, data_dir), lambda: table(spark, data_dir, LANDINGS), f"{out}/report", f"{out}/checkpoint",
     )
     q.awaitTermination()
-    return st.latest_result(spark, f"{out}/report")
+    return st.retention_report(spark, f"{out}/report")
 
 
 def stream_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

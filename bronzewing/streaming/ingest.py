@@ -227,6 +227,13 @@ def latest_result(spark, result_path: str) -> DataFrame:
     return all_batches.join(F.broadcast(last), BATCH, "left_semi").drop(BATCH)
 
 
+def retention_report(spark, report_path: str) -> DataFrame:
+    """The report of stream_file_retention: the newest row of each landing."""
+    rows = spark.read.parquet(report_path)
+    values = F.struct(*[c for c in rows.columns if c not in ("delivery_id", BATCH)])
+    return rows.groupBy("delivery_id").agg(F.max_by(values, BATCH).alias("row")).select("delivery_id", "row.*")
+
+
 def stream_file_retention(
     lines: DataFrame,
     landings: LandingLog,
@@ -238,8 +245,9 @@ def stream_file_retention(
     """Per landing that brought lines: lines read, lines in scope and percent kept, one row each.
 
     A streaming aggregation keyed by landing keeps running counts in the
-    checkpointed state store; each batch rewrites the report from that state,
-    so a landing whose lines span several batches still has one row.
+    checkpointed state store; each batch appends the rows of the landings it
+    brought lines of, so it costs no more as the report grows. Read the report with
+    retention_report: a landing whose lines span several batches counts once.
     """
     hit = touches_scope(F.col("ORIGIN"), F.col("DEST"), scope)
     counts = lines.groupBy("delivery_id").agg(
@@ -253,7 +261,7 @@ def stream_file_retention(
         )
         report.write.mode("overwrite").parquet(f"{report_path}/{BATCH}={batch_id}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -74,13 +74,34 @@ def test_stream_file_retention_reports_each_landing_once(spark, small, scratch):
     q.awaitTermination()
     q = st.stream_file_retention(_stream(spark, schema, zone), landings, f"{out}/report", f"{out}/cp")
     q.awaitTermination()
-    got = st.latest_result(spark, f"{out}/report")
+    got = st.retention_report(spark, f"{out}/report")
     lines = spark.read.parquet(f"{small}/ontime_rows.parquet")
     assert got.count() == lines.select("delivery_id").distinct().count()
     assert got.groupBy("delivery_id").count().where("count > 1").count() == 0
     assert got.agg(F.sum("rows_read")).first()[0] == lines.count()
 
 
+def test_retention_batches_append_only_their_own_landings(spark, small, scratch):
+    lines = spark.read.parquet(f"{small}/ontime_rows.parquet")
+    landings = spark.read.parquet(f"{small}/extract_files.parquet")
+    first, second = (r.delivery_id for r in lines.groupBy("delivery_id").count().where("count > 1").orderBy("delivery_id").limit(2).collect())
+    out, number = f"{scratch}/out", F.monotonically_increasing_id() % 2
+    split = lines.where(F.col("delivery_id") == second).coalesce(1).withColumn("half", number)
+    parts = [
+        lines.where(F.col("delivery_id") == first).unionByName(split.where("half = 0").drop("half")),
+        split.where("half = 1").drop("half"),  # the rest of a landing that the first batch saw in part
+    ]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/zone")
+        stream = spark.readStream.schema(lines.schema).parquet(f"{scratch}/zone")
+        st.stream_file_retention(stream, landings, f"{out}/report", f"{out}/cp").awaitTermination()
+    stored = spark.read.parquet(f"{out}/report").groupBy("delivery_id").count()
+    assert {r.delivery_id: r["count"] for r in stored.collect()} == {first: 1, second: 2}
+    want = lines.where(F.col("delivery_id").isin(first, second)).groupBy("delivery_id").count()
+    got = st.retention_report(spark, f"{out}/report")
+    assert {r.delivery_id: r.rows_read for r in got.collect()} == {r.delivery_id: r["count"] for r in want.collect()}
+
+
 def test_a_waiting_stream_follows_new_landings(spark, small, scratch):
     lines = spark.read.parquet(f"{small}/ontime_rows.parquet")
     log = spark.read.parquet(f"{small}/extract_files.parquet")
