@@ -2,13 +2,13 @@
 
 The stream carries extract lines (file_path, delivery_id, 31 text fields);
 the landing log gives each landing's path and time. Progress lives in the
-query's checkpoint; every write a micro-batch makes is keyed by its batch id
+query's checkpoint; what a micro-batch stores is keyed by its batch id
 and replaces only what that batch id wrote before, so a batch replayed after
 a stop writes the same files again instead of adding rows twice.
 
 - ``bronze_stream_ingest`` stores each batch's derived bronze rows by month
-  and rebuilds only the bronze months the batch touches (its own lines and
-  the copies it replaces), reading only those months of the store.
+  and adds them to the bronze table; only months that hold copies which the batch
+  replaces are rebuilt, reading only those months of the store.
 - ``stream_monthly_delay_rate`` keeps per-landing partial aggregates as its
   state; the monthly figures are sums over the current landing of every
   path, so a replaced copy's counts drop out (are retracted) as soon as a
@@ -44,6 +44,7 @@ from bronzewing.sources.landings import in_range_files, month_manifest
 BATCH = "batch_id"
 LandingLog = DataFrame | Callable[[], DataFrame]
 STORE_SCHEMA = ddl(BRONZE_COLUMNS) + ", `delivery_id` bigint, `batch_id` bigint"
+INDEX_SCHEMA = f"delivery_id bigint, {PARTITION_COLUMN} string, {BATCH} bigint"
 
 
 def log_now(landings: LandingLog) -> DataFrame:
@@ -70,33 +71,39 @@ def _seen_landings(landings: DataFrame, seen_ids: DataFrame) -> DataFrame:
 
 
 def _apply_landings(
-    seen: DataFrame, store_path: str, bronze_path: str, previous: int, batch_id: int, arrived: DataFrame | None,
+    seen: DataFrame, store_path: str, bronze_path: str, previous: int, batch_id: int, arrived: bool, again: bool,
     first_month: str, last_month: str,
 ) -> None:
-    """Rebuild the bronze months of every file whose current landing changed since the previous batch.
-
-    The current landings are kept for each batch, so a landing without lines that replaces
-    a file removes the file's rows, and a replayed batch finds the same changes.
+    """Bring the bronze table up to the landings seen, after a batch of lines (``arrived``) or without one.
+
+    Months that lose or regain rows of earlier batches, as a file's current landing changed, are
+    rebuilt from the store. To all others the batch's own rows are added, so a batch costs what it
+    brings and not what the table holds. A batch run ``again`` after a stop may have added its rows
+    before, so it rebuilds their months too. The current landings are kept for each batch, so
+    a landing without lines that replaces a file removes the file's rows, and a replayed batch finds the
+    same changes.
     """
     spark = seen.sparkSession
     applied = f"{store_path}/applied"
     current = in_range_files(seen, month_manifest(spark, first_month, last_month)).select("delivery_id")
-    changed = current if arrived is None else current.unionByName(arrived)
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{store_path}/index")
+    own = F.lit(arrived) & (F.col(BATCH) == batch_id)
+    changed = current
     if previous >= 0:
         before = spark.read.parquet(f"{applied}/{BATCH}={previous}")
         changed = current.join(before, "delivery_id", "left_anti").unionByName(before.join(current, "delivery_id", "left_anti"))
-        changed = changed if arrived is None else changed.unionByName(arrived)
-    index = spark.read.schema(f"delivery_id bigint, {PARTITION_COLUMN} string").parquet(f"{store_path}/index")
-    months = [r[0] for r in index.join(changed, "delivery_id", "left_semi").select(PARTITION_COLUMN).distinct().collect()]
-    if months or not path_exists(spark, bronze_path):
-        fresh = (
-            spark.read.schema(STORE_SCHEMA).parquet(f"{store_path}/rows")
-            .where(months_filter(months))
-            .join(current, "delivery_id", "left_semi")
-            .select(*BRONZE_COLUMNS)
-        )
+    touched = index.where(~own).join(changed, "delivery_id", "left_semi")
+    if again:
+        touched = touched.unionByName(index.where(own))
+    months = [r[0] for r in touched.select(PARTITION_COLUMN).distinct().collect()]
+    kept = spark.read.schema(STORE_SCHEMA).parquet(f"{store_path}/rows").join(current, "delivery_id", "left_semi")
+    if months:
+        fresh = kept.where(months_filter(months)).select(*BRONZE_COLUMNS)
         write_bronze(fresh, bronze_path, dynamic=True)
         clear_months(spark, bronze_path, set(months) - months_of(fresh))
+    if arrived or not path_exists(spark, bronze_path):
+        added = kept.where(own & ~F.coalesce(months_filter(months), F.lit(False)))
+        write_bronze(added.select(*BRONZE_COLUMNS), bronze_path, mode="append")
     current.write.mode("overwrite").parquet(f"{applied}/{BATCH}={batch_id}")
 
 
@@ -108,7 +115,7 @@ def settle_bronze(
     spark = landings.sparkSession
     last = spark.read.parquet(f"{store_path}/seen").agg(F.max(BATCH)).first()[0]
     if last is not None:
-        _apply_landings(landings, store_path, bronze_path, last, last, None, first_month, last_month)
+        _apply_landings(landings, store_path, bronze_path, last, last, False, False, first_month, last_month)
 
 
 def bronze_stream_ingest(
@@ -128,10 +135,10 @@ def bronze_stream_ingest(
     Each micro-batch derives the bronze rows of its own lines (expected file
     names, scope filter, typing, derived columns stamped with the batch time)
     and stores them under its own batch folder, partitioned by year_month,
-    with a small index of (delivery_id, year_month). It then rebuilds only the months touched by
-    its landings and by the copies they replace, reading just those month
-    partitions of the store and keeping the rows of each path's current
-    landing. Every write is keyed by the batch id, so a replayed batch
+    with a small index of (delivery_id, year_month). It then rebuilds only the months of the
+    copies that its landings replace, reading just those month partitions of the store and
+    keeping the rows of each path's current landing, and adds its rows to the other
+    months. Every write to the store is keyed by the batch id, so a replayed batch
     rewrites the same folders.
     """
     stored_rows, index_path, seen_path = f"{store_path}/rows", f"{store_path}/index", f"{store_path}/seen"
@@ -146,14 +153,16 @@ def bronze_stream_ingest(
         derived = derive_features(csv_scan(kept, keep=("file_path", "delivery_id")), scope, threshold, run_ts,
                                   with_source_file=True)
         rows = derived.select(*BRONZE_COLUMNS, "delivery_id")
+        again = path_exists(spark, f"{index_path}/{BATCH}={batch_id}")
         rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{stored_rows}/{BATCH}={batch_id}")
         ids = batch.select("delivery_id").distinct()
         ids.write.mode("overwrite").parquet(f"{seen_path}/{BATCH}={batch_id}")
-        index = rows.select("delivery_id", PARTITION_COLUMN).distinct()
+        stored = spark.read.schema(STORE_SCHEMA).parquet(stored_rows).where(F.col(BATCH) == batch_id)
+        index = stored.select("delivery_id", PARTITION_COLUMN).distinct()
         index.write.mode("overwrite").parquet(f"{index_path}/{BATCH}={batch_id}")
 
         seen = _seen_landings(log_now(landings), spark.read.parquet(seen_path).select("delivery_id"))
-        _apply_landings(seen, store_path, bronze_path, batch_id - 1, batch_id, ids, first_month, last_month)
+        _apply_landings(seen, store_path, bronze_path, batch_id - 1, batch_id, True, again, first_month, last_month)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import time
 
 from pyspark.sql import functions as F
@@ -146,3 +147,24 @@ def test_disruption_episodes_match_the_merged_flights_after_a_restart(spark, sma
         spells[-1][2:4] = at, spells[-1][3] + 1
         spells[-1][4].add(carrier)
     assert got == {(a, start, end, n, len(c)) for a, start, end, n, c in spells} and any(n > 1 for *_, n, _ in spells)
+
+
+def test_a_batch_adds_its_rows_without_rewriting_months(spark, small, scratch):
+    lines, log = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("ontime_rows", "extract_files"))
+    halves = lines.withColumn("half", F.monotonically_increasing_id() % 2)
+    files = []
+    for half in range(2):
+        halves.where(F.col("half") == half).drop("half").coalesce(1).write.mode("append").parquet(f"{scratch}/zone")
+        stream = spark.readStream.schema(lines.schema).parquet(f"{scratch}/zone")
+        st.bronze_stream_ingest(stream, log, f"{scratch}/store", f"{scratch}/bronze", f"{scratch}/cp").awaitTermination()
+        files.append(set(spark.read.parquet(f"{scratch}/bronze").inputFiles()))
+    assert files[0] < files[1]
+
+    # the checkpoint of a stop after the last batch's writes: that batch runs again
+    shutil.copytree(f"{scratch}/cp", f"{scratch}/stopped", ignore=lambda folder, names: {"1", ".1.crc"} if folder.endswith("commits") else set())
+    stream = spark.readStream.schema(lines.schema).parquet(f"{scratch}/zone")
+    st.bronze_stream_ingest(stream, log, f"{scratch}/store", f"{scratch}/bronze", f"{scratch}/stopped").awaitTermination()
+    assert set(spark.read.parquet(f"{scratch}/bronze").inputFiles()) != files[1]
+    cols = [c for c in BRONZE_COLUMNS if c != "processing_timestamp"]
+    got, want = bz.read_bronze(spark, f"{scratch}/bronze").select(cols), bz.bronze_rows(lines, log).select(cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
