@@ -8,6 +8,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from bronzewing import jobs
 from bronzewing.functions.layout import BRONZE_COLUMNS
 from bronzewing.operators.delay_analytics import monthly_scope_delay_rate
 from bronzewing.plans import bronze as bz
@@ -168,3 +169,11 @@ def test_a_batch_adds_its_rows_without_rewriting_months(spark, small, scratch):
     cols = [c for c in BRONZE_COLUMNS if c != "processing_timestamp"]
     got, want = bz.read_bronze(spark, f"{scratch}/bronze").select(cols), bz.bronze_rows(lines, log).select(cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_small_files_share_a_batch(spark, small, scratch):
+    spark.read.parquet(f"{small}/ontime_rows.parquet").repartition(5).write.parquet(f"{scratch}/ontime_rows.parquet")
+    sizes = []
+    jobs.line_stream(spark, scratch).writeStream.foreachBatch(lambda batch, _: sizes.append(len(batch.inputFiles()))) \
+        .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start().awaitTermination()
+    assert len(sizes) == 1
