@@ -15,8 +15,9 @@ from pyspark.sql.window import Window
 
 from bronzewing.functions.calendar import date_from_parts
 from bronzewing.functions.flight import in_scope, is_one
-from bronzewing.functions.layout import DEFAULT_SCOPE, EXTRACT_COLUMNS
+from bronzewing.functions.layout import DEFAULT_SCOPE
 from bronzewing.functions.parsing import typed
+from bronzewing.operators.profiling import line_fingerprint
 
 
 LEG_COLUMNS = (
@@ -25,12 +26,6 @@ LEG_COLUMNS = (
 )
 
 
-def _fingerprint() -> list[Column]:
-    """128 bits that tell lines apart, so that repeated ones are found without shuffling every field."""
-    fields = [*[F.col(c) for c in EXTRACT_COLUMNS], F.array(*[F.col(c).isNull() for c in EXTRACT_COLUMNS])]
-    return [F.xxhash64(*fields).alias("_h1"), F.xxhash64(F.lit("again"), *fields).alias("_h2")]
-
-
 def clock_minutes(hhmm: Column) -> Column:
     """Minutes after midnight of a local hhmm clock value (2400 is 1440)."""
     return F.floor(hhmm / 100) * 60 + hhmm % 100
@@ -69,7 +64,7 @@ def leg_pairs(lines: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
     arrival (NULL first).
     """
     legs = (
-        lines.select(*LEG_COLUMNS, *_fingerprint()).distinct()
+        lines.select(*LEG_COLUMNS, *line_fingerprint()).distinct()
         .select(
             "TAIL_NUM",
             date_from_parts(typed("YEAR"), typed("MONTH"), typed("DAY_OF_MONTH")).alias("FlightDate"),

@@ -25,7 +25,6 @@ from bronzewing.functions.layout import (
     NUMERIC_COLUMNS,
 )
 from bronzewing.functions.parsing import parse_int, strip_space, typed, unparsed
-from bronzewing.operators.joins import keep_matching
 
 IDENTITY_FIELDS = ("FL_DATE", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME")
 
@@ -45,26 +44,23 @@ def publisher_date(fl_date: Column) -> Column:
     return F.when(whole, F.try_to_date(F.substring_index(fl_date, " ", 1), "M/d/yyyy"))
 
 
-def line_fingerprint(columns=EXTRACT_COLUMNS) -> Column:
-    """A 64-bit hash of a line's fields; equal lines always share it."""
-    return F.xxhash64(*[F.col(c) for c in columns]).alias("_h")
+def line_fingerprint(columns=EXTRACT_COLUMNS) -> list[Column]:
+    """128 bits that tell lines apart, so that repeated ones are found without shuffling every field."""
+    fields = [*[F.col(c) for c in columns], F.array(*[F.col(c).isNull() for c in columns])]
+    return [F.xxhash64(*fields).alias("_h1"), F.xxhash64(F.lit("again"), *fields).alias("_h2")]
 
 
 def duplicate_line_report(lines: DataFrame) -> DataFrame:
     """Lines occurring more than once (all 31 fields equal), with copies and files holding them.
 
-    Two phases keep the shuffle narrow: fingerprints of all lines are counted
-    first (8 bytes a line, combined map-side), then only lines whose
-    fingerprint repeats are grouped exactly by their full content. Equal lines
-    always share a fingerprint and a hash collision only adds a candidate that
-    the exact grouping drops again, so the result is exact.
+    Lines are grouped by their fingerprint and the fields reported, so neither the other fields
+    nor a second reading of the lines is needed, however many lines are repeated.
     """
-    hashed = lines.select("file_path", *EXTRACT_COLUMNS, line_fingerprint())
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    candidates = keep_matching(hashed, repeated.select("_h"), "_h")
-    per_file = candidates.groupBy(*EXTRACT_COLUMNS, "file_path").agg(F.count(F.lit(1)).alias("n"))
+    line = ["_h1", "_h2", *IDENTITY_FIELDS]
+    marked = lines.select("file_path", *line_fingerprint(), *IDENTITY_FIELDS)
+    per_file = marked.groupBy(*line, "file_path").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_file.groupBy(*EXTRACT_COLUMNS)
+        per_file.groupBy(*line)
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"))
         .where(F.col("copies") >= 2)
         .select(*IDENTITY_FIELDS, F.col("copies").cast("bigint"), F.col("files").cast("bigint"))

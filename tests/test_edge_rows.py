@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from bronzewing.functions.layout import EXTRACT_COLUMNS
 from bronzewing.operators.features import derive_features, scope_filter
+from bronzewing.operators.profiling import duplicate_line_report
 from bronzewing.plans.bronze import bronze_build, chronological_sort
 from bronzewing.plans.maintenance import stored_order_ok
 from bronzewing.sources.extract import csv_scan
@@ -97,3 +99,13 @@ def test_typed_columns_by_name(spark):
     typed = csv_scan(er.lines_frame(spark, rows))
     r = typed.where(F.col("OP_CARRIER_FL_NUM") == 5).first()
     assert (r.CRS_DEP_TIME, r.ARR_DELAY_NEW, r.CANCELLED) == (5, None, 1.0)
+
+
+def test_repeated_lines_are_found_in_one_reading(spark):
+    a, b = er.text_rows(), er.text_rows("ontime/shard=001/T_ONTIME_REPORTING-01_23.csv", 2)
+    # made up for the test: one text stands as either city
+    city = 2 + EXTRACT_COLUMNS.index("ORIGIN_CITY_NAME")
+    moved = [(*b[1][:city], "x", *b[1][city + 1:]), (*b[1][:city + 3], "x", *b[1][city + 4:])]
+    report = duplicate_line_report(er.lines_frame(spark, [a[0], a[0], b[0], a[2], b[2], a[3], *moved]))
+    assert report._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
+    assert {(r.OP_CARRIER_FL_NUM, r.copies, r.files) for r in report.collect()} == {("1", 3, 2), ("3", 2, 2)}
