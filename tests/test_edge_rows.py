@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -109,3 +110,11 @@ def test_repeated_lines_are_found_in_one_reading(spark):
     report = duplicate_line_report(er.lines_frame(spark, [a[0], a[0], b[0], a[2], b[2], a[3], *moved]))
     assert report._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
     assert {(r.OP_CARRIER_FL_NUM, r.copies, r.files) for r in report.collect()} == {("1", 3, 2), ("3", 2, 2)}
+
+
+def test_code_that_types_all_columns_can_be_compiled(spark, capsys):
+    """The JVM leaves methods of more than 8,000 bytes uncompiled."""
+    csv_scan(er.lines_frame(spark, er.text_rows())).explain("codegen")
+    told = capsys.readouterr().out
+    assert "WholeStageCodegen subtrees" in told
+    assert all(int(size) <= 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", told))
