@@ -1,10 +1,10 @@
 """Aircraft rotations: consecutive legs of one tail number on one day.
 
 Legs are ordered per (TAIL_NUM, FlightDate) by scheduled departure, then
-arrival, and each leg is paired with the next one of the same aircraft. The
-pairing does not partition by aircraft alone: a junk tail number shared by a large
-share of all lines would put them all in a few tasks. Instead the successor is found
-within each scheduled hour, and the pairs that cross hours are linked separately.
+arrival, and each leg is paired with the next one of the same aircraft. A group is one
+aircraft's day, so a junk tail number shared by a large share of all lines is spread over as
+many groups as there are days. Lines are shuffled once, to their group, where
+repeated ones are found and legs are paired.
 """
 
 from __future__ import annotations
@@ -20,39 +20,46 @@ from bronzewing.functions.parsing import typed
 from bronzewing.operators.profiling import line_fingerprint
 
 
-LEG_COLUMNS = (
-    "TAIL_NUM", "YEAR", "MONTH", "DAY_OF_MONTH", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME", "CRS_ARR_TIME",
-    "DEP_DELAY_NEW", "ARR_DELAY_NEW", "CANCELLED",
-)
-
-
 def clock_minutes(hhmm: Column) -> Column:
     """Minutes after midnight of a local hhmm clock value (2400 is 1440)."""
     return F.floor(hhmm / 100) * 60 + hhmm % 100
 
 
-def with_next(df: DataFrame, group: list[str], bucket: Column, order: list[Column], carry: list[str]) -> DataFrame:
+def first_copies(df: DataFrame, group: list[str], order: list[Column], ids: list[str]) -> DataFrame:
+    """One row of those alike in ``ids``, which tell all fields apart.
+
+    Repeated rows follow each other in their group, so none of the tables of rows seen
+    that ``distinct`` keeps in memory is needed.
+    """
+    window = Window.partitionBy(*group).orderBy(*order, *ids)
+    again = F.lag(F.struct(*ids)).over(window).eqNullSafe(F.struct(*ids))
+    return df.withColumn("_again", again).where(~F.col("_again")).drop("_again")
+
+
+def with_next(df: DataFrame, group: list[str], bucket: Column | None, order: list[Column], carry: list[str]) -> DataFrame:
     """Every row with the ``carry`` columns of the next row of its group, as ``next_*``.
 
-    The last row of a group gets NULLs. ``bucket`` cuts a group into stretches that follow
-    each other in ``order``, so a group holding a large share of all rows is
-    split over many tasks. The successor is found within each bucket; a bucket's last
-    row is linked to the first row of the group's next bucket. Rows that tie are
-    ordered by a hash of all their columns, so every evaluation gives the same pairs.
+    The last row of a group gets NULLs. Where groups may hold a large share of all rows, ``bucket``
+    cuts them into stretches that follow each other in ``order``, to be split over many tasks;
+    None keeps each group in one task, which takes a single shuffle. The successor is found within
+    each bucket; a bucket's last row is linked to the first row of the group's next bucket. Rows that
+    tie are ordered by a hash of all their columns, so every evaluation gives the same pairs.
     """
     base = list(df.columns)
     ties = F.xxhash64(*[F.col(c) for c in base], F.array(*[F.col(c).isNull() for c in base]))
+    following, after = F.struct(*carry), [F.col(f"_next.{c}").alias(f"next_{c}") for c in carry]
+    across = Window.partitionBy(*group).orderBy(*order, "_tie")
+    if bucket is None:
+        return df.withColumn("_tie", ties).withColumn("_next", F.lead(following).over(across)).select(*base, *after)
     rows = df.withColumns({"_bucket": bucket, "_tie": ties})
     within = Window.partitionBy(*group, "_bucket").orderBy(*order, "_tie")
-    following = F.struct(*carry)
     stepped = rows.withColumns({"_next": F.lead(following).over(within), "_first": F.lag(F.lit(1)).over(within).isNull()})
-    across = Window.partitionBy(*group).orderBy(*order, "_tie")
     edges = stepped.where(F.col("_first") | F.col("_next").isNull())
     linked = edges.withColumn("_after", F.lead(following).over(across)).where(F.col("_next").isNull())
     parts = stepped.where(F.col("_next").isNotNull()).select(*base, "_next").unionByName(
         linked.select(*base, F.col("_after").alias("_next"))
     )
-    return parts.select(*base, *[F.col(f"_next.{c}").alias(f"next_{c}") for c in carry])
+    return parts.select(*base, *after)
 
 
 def leg_pairs(lines: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
@@ -64,20 +71,21 @@ def leg_pairs(lines: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
     arrival (NULL first).
     """
     legs = (
-        lines.select(*LEG_COLUMNS, *line_fingerprint()).distinct()
-        .select(
+        lines.select(
             "TAIL_NUM",
             date_from_parts(typed("YEAR"), typed("MONTH"), typed("DAY_OF_MONTH")).alias("FlightDate"),
             typed("OP_CARRIER_FL_NUM"), "ORIGIN", "DEST",
             typed("CRS_DEP_TIME"), typed("CRS_ARR_TIME"),
             typed("DEP_DELAY_NEW"), typed("ARR_DELAY_NEW"), typed("CANCELLED"),
+            *line_fingerprint(),
         )
         .where(F.col("TAIL_NUM").isNotNull() & F.col("FlightDate").isNotNull() & F.col("CRS_DEP_TIME").isNotNull())
     )
     order = [F.col("CRS_DEP_TIME").asc(), F.col("CRS_ARR_TIME").asc_nulls_first()]
     carry = ["OP_CARRIER_FL_NUM", "ORIGIN", "CRS_DEP_TIME", "DEP_DELAY_NEW", "CANCELLED"]
-    hour = F.expr("CRS_DEP_TIME div 100")
-    paired = with_next(legs, ["TAIL_NUM", "FlightDate"], hour, order, carry).select(
+    group = ["TAIL_NUM", "FlightDate"]
+    once = first_copies(legs, group, order, ["_h1", "_h2"]).drop("_h1", "_h2")
+    paired = with_next(once, group, None, order, carry).select(
         "TAIL_NUM", "FlightDate",
         F.col("DEST").alias("airport"),
         F.col("OP_CARRIER_FL_NUM").alias("prev_fl_num"),

@@ -85,3 +85,10 @@ def test_with_next_splits_a_hot_group_and_stays_exact(spark):
         assert all(r.next_t >= r.t for r in members if r.next_id is not None)
         firsts = {r.id for r in members} - set(successors)
         assert len(firsts) == 1
+
+
+def test_legs_are_shuffled_once_and_no_task_keeps_all_of_its_lines(spark, small):
+    for report in (tail_turnaround_times, delay_propagation_legs):
+        plan = report(jobs.table(spark, small, "ontime_rows"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("hashpartitioning(TAIL_NUM") == 1
+        assert "_h1" not in "".join(line for line in plan.splitlines() if "Aggregate" in line)
