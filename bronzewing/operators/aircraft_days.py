@@ -5,8 +5,8 @@
 - ``delay_root_chain``: the flight on which the delay of a late flight began.
 
 Both look back along one aircraft's flights. A junk tail number may hold a large share of
-all lines, so each aircraft's rows are cut into stretches of time: rows are compared within
-a stretch, and what one stretch hands to the next is one small row.
+all lines, so no task gets all rows of an aircraft. A delay is traced within one day. A sighting may be
+older, so each day's rows are compared on their own, and hand one small row to the next day.
 """
 
 from __future__ import annotations
@@ -18,36 +18,16 @@ from pyspark.sql.window import Window
 from bronzewing.functions.calendar import date_from_parts
 from bronzewing.functions.flight import in_scope
 from bronzewing.functions.layout import DEFAULT_SCOPE, EXTRACT_COLUMNS
-from bronzewing.operators.legs import clock_minutes
+from bronzewing.operators.legs import clock_minutes, first_copies
 from bronzewing.sources.extract import csv_scan
 
 STRETCH = "_stretch"
 
 
-def with_previous(df: DataFrame, group: list[str], stretch: Column, order: list[str], carry: list[str]) -> DataFrame:
-    """Every row with its place in the group (``position``, from 1) and the row before it (``before``, a struct).
-
-    ``order`` must tell all rows of a group apart, NULLs first, and ``stretch`` must not fall
-    along it. Group columns must not be NULL.
-    """
-    rows, keys = df.withColumn(STRETCH, stretch), [*group, STRETCH]
-    within = Window.partitionBy(*keys).orderBy(*order)
-    placed = rows.withColumns({"_place": F.row_number().over(within), "_before": F.lag(F.struct(*carry)).over(within)})
-    ends = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max_by(F.struct(*carry), F.struct(*order)).alias("_end"))
-    across = Window.partitionBy(*group).orderBy(STRETCH)
-    handed = ends.select(
-        *keys, F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
-        F.lag("_end").over(across).alias("_handed"),
-    )
-    return placed.join(handed, keys).select(
-        *df.columns, (F.col("_earlier") + F.col("_place")).alias("position"), F.coalesce("_before", "_handed").alias("before")
-    )
-
-
 def with_last_known(df: DataFrame, group: list[str], stretch: Column, order: list[str], value: str) -> DataFrame:
     """Every row with ``known``: the last value that isn't NULL up to the row, itself included, in its group.
 
-    The rules of ``with_previous`` apply. A row with a NULL in its group sees its own stretch only.
+    ``order`` must tell all rows of a group apart, NULLs first, and ``stretch`` must not fall along it. A row with a NULL in its group sees its own stretch only.
     """
     rows, keys = df.withColumn(STRETCH, stretch), [*group, STRETCH]
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,16 +40,15 @@ def with_last_known(df: DataFrame, group: list[str], stretch: Column, order: lis
     return known.select(*df.columns, F.coalesce("_known", "_handed").alias("known"))
 
 
-def distinct_legs(lines: DataFrame) -> DataFrame:
-    """Typed legs with FlightDate; lines alike in all fields count once (``_id1`` and ``_id2`` tell them apart)."""
+def typed_legs(lines: DataFrame) -> DataFrame:
+    """Typed legs with FlightDate; ``_id1`` and ``_id2`` are the same for lines alike in all fields only."""
     fields = [*[F.col(c) for c in EXTRACT_COLUMNS], F.array(*[F.col(c).isNull() for c in EXTRACT_COLUMNS])]
-    legs = csv_scan(lines, keep=()).select(
+    return csv_scan(lines, keep=()).select(
         "TAIL_NUM", date_from_parts(F.col("YEAR"), F.col("MONTH"), F.col("DAY_OF_MONTH")).alias("FlightDate"),
         "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN_AIRPORT_ID", "ORIGIN", "DEST", "CRS_DEP_TIME", "CRS_ARR_TIME",
         "CRS_ELAPSED_TIME", "DEP_DELAY_NEW", "ARR_DELAY_NEW",
         F.xxhash64(*fields).alias("_id1"), F.xxhash64(F.lit("again"), *fields).alias("_id2"),
     )
-    return legs.distinct()
 
 
 def valid_clock(hhmm: Column) -> Column:
@@ -82,7 +61,7 @@ def utc_minutes(date: Column, hhmm: Column, offset_hours: Column) -> Column:
     return F.when(valid_clock(hhmm), F.unix_date(date) * 1440 + clock_minutes(hhmm) - offset_hours * 60)
 
 
-def inbound_aircraft_state(lines: DataFrame, airports: DataFrame, scope=DEFAULT_SCOPE, stretch_minutes: int = 60) -> DataFrame:
+def inbound_aircraft_state(lines: DataFrame, airports: DataFrame, scope=DEFAULT_SCOPE, stretch_minutes: int = 1440) -> DataFrame:
     """Each scope departure with the latest sighting of its aircraft before the scheduled time.
 
     A leg shows its aircraft twice: leaving ORIGIN and, after the scheduled flight time
@@ -91,7 +70,7 @@ def inbound_aircraft_state(lines: DataFrame, airports: DataFrame, scope=DEFAULT_
     airports. Nothing that happens from the scheduled departure on can change a row.
     """
     offsets = airports.select(F.col("airport_id").cast("int").alias("ORIGIN_AIRPORT_ID"), "utc_offset_hours")
-    legs = distinct_legs(lines).join(offsets, "ORIGIN_AIRPORT_ID", "left").withColumn(
+    legs = typed_legs(lines).distinct().join(offsets, "ORIGIN_AIRPORT_ID", "left").withColumn(
         "due", utc_minutes(F.col("FlightDate"), F.col("CRS_DEP_TIME"), F.col("utc_offset_hours")).cast("double")
     )
     legs = legs.where(F.col("due").isNotNull())
@@ -129,18 +108,22 @@ def delay_root_chain(lines: DataFrame, scope=DEFAULT_SCOPE, threshold: float = 1
     A late flight inherits its delay if the flight directly before it was late too and ended
     where it begins; otherwise the delay began with it. Input: text lines of all airports.
     """
-    legs = distinct_legs(lines).where(
+    legs = typed_legs(lines).where(
         F.col("TAIL_NUM").isNotNull() & F.col("FlightDate").isNotNull() & F.col("CRS_DEP_TIME").isNotNull()
     )
-    group, hour = ["TAIL_NUM", "FlightDate"], F.expr("CRS_DEP_TIME div 100")
-    order = ["CRS_DEP_TIME", "CRS_ARR_TIME", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "ARR_DELAY_NEW",
-             "_id1", "_id2"]
+    group, ids = ["TAIL_NUM", "FlightDate"], ["_id1", "_id2"]
+    order = ["CRS_DEP_TIME", "CRS_ARR_TIME", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "ARR_DELAY_NEW"]
+    day = Window.partitionBy(*group).orderBy(*order, *ids)
     late = F.coalesce(F.col("ARR_DELAY_NEW") >= threshold, F.lit(False))
-    placed = with_previous(legs.withColumn("late", late), group, hour, order, ["late", "DEST"])
+    placed = first_copies(legs, group, order, ids).withColumn("late", late).withColumns(
+        {"position": F.row_number().over(day), "before": F.lag(F.struct("late", "DEST")).over(day)}
+    )
     inherits = F.col("late") & F.coalesce(F.col("before.late") & (F.col("before.DEST") == F.col("ORIGIN")), F.lit(False))
     begins = F.struct("position", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME", "ARR_DELAY_NEW")
-    rows = placed.withColumn("root", F.when(~inherits, begins))
-    traced = with_last_known(rows, group, hour, order, "root")
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    traced = placed.withColumn("root", F.when(~inherits, begins)).withColumn(
+        "known", F.last("root", ignorenulls=True).over(so_far)
+    )
     touches = F.coalesce(in_scope(F.col("ORIGIN"), scope), F.lit(False)) | F.coalesce(in_scope(F.col("DEST"), scope), F.lit(False))
     return traced.where(F.col("late") & touches).select(
         "FlightDate", "TAIL_NUM", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME", "ARR_DELAY_NEW",

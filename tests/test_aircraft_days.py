@@ -114,3 +114,8 @@ def test_later_events_change_no_state(spark):
     first_two = inbound_aircraft_state(lines, airports).where("FlightDate <= '2023-01-02'").collect()
     without = inbound_aircraft_state(lines.where("DAY_OF_MONTH < 4"), airports).where("FlightDate <= '2023-01-02'").collect()
     assert ordered(first_two) == ordered(without)
+
+
+def test_chains_are_traced_in_one_shuffle(spark):
+    plan = delay_root_chain(made_up_lines(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") == 1
