@@ -291,13 +291,20 @@ def invalid_row_quarantine(lines: DataFrame, landings: DataFrame, path: str, **k
     Lines are written under ``path`` partitioned by outcome: ``status=quarantined``
     holds every failing line with its sorted reasons, ``status=loadable`` every
     other line; each folder reads as a table of its own. Together they hold
-    every input line exactly once.
+    every input line exactly once. A task keeps a file of each outcome open, so lines are
+    written as they are read and not sorted by outcome first.
     """
     cur = current_lines(lines, landings, **kw)
     checked = cur.select("file_path", "delivery_id", quarantine_reasons().alias("reasons"), *EXTRACT_COLUMNS)
     status = F.when(F.size("reasons") > 0, "quarantined").otherwise("loadable")
-    checked.withColumn("status", status).write.partitionBy("status").parquet(path)
-    return _outcome(lines.sparkSession, path, "quarantined")
+    spark, writers = lines.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    spark.conf.set(writers, 2)
+    try:
+        checked.withColumn("status", status).write.partitionBy("status").parquet(path)
+    finally:
+        spark.conf.set(writers, before)
+    return _outcome(spark, path, "quarantined")
 
 
 def _outcome(spark, path: str, status: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -77,6 +78,15 @@ def test_quarantine_and_loadable_lines_make_up_the_input(spark, odd, scratch):
     assert bad.where(F.col("reasons") != F.array_sort("reasons")).count() == 0
 
 
+def test_quarantine_writes_lines_without_sorting_them(spark, odd, scratch):
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    mt.invalid_row_quarantine(*_tables(spark, odd), f"{scratch}/unsorted")
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "status#" in plan and not re.search(r"\[status#\d+ ASC", plan)
+    assert spark.conf.get(writers) == before
+
+
 def test_refresh_removes_a_month_that_lost_all_rows(spark, scratch):
     import edge_rows as er
 
