@@ -36,6 +36,11 @@ def first_copies(df: DataFrame, group: list[str], order: list[Column], ids: list
     return df.withColumn("_again", again).where(~F.col("_again")).drop("_again")
 
 
+def tie_hash(columns: list[str]) -> Column:
+    """A hash of the columns, NULLs told apart from other values."""
+    return F.xxhash64(*[F.col(c) for c in columns], F.array(*[F.col(c).isNull() for c in columns]))
+
+
 def with_next(df: DataFrame, group: list[str], bucket: Column | None, order: list[Column], carry: list[str]) -> DataFrame:
     """Every row with the ``carry`` columns of the next row of its group, as ``next_*``.
 
@@ -43,10 +48,11 @@ def with_next(df: DataFrame, group: list[str], bucket: Column | None, order: lis
     cuts them into stretches that follow each other in ``order``, to be split over many tasks;
     None keeps each group in one task, which takes a single shuffle. The successor is found within
     each bucket; a bucket's last row is linked to the first row of the group's next bucket. Rows that
-    tie are ordered by a hash of all their columns, so every evaluation gives the same pairs.
+    tie are ordered by a hash of all their columns, so every evaluation gives the same pairs. Rows that come
+    with it as ``_tie``, and in that order, aren't sorted again.
     """
-    base = list(df.columns)
-    ties = F.xxhash64(*[F.col(c) for c in base], F.array(*[F.col(c).isNull() for c in base]))
+    base = [c for c in df.columns if c != "_tie"]
+    ties = F.col("_tie") if "_tie" in df.columns else tie_hash(base)
     following, after = F.struct(*carry), [F.col(f"_next.{c}").alias(f"next_{c}") for c in carry]
     across = Window.partitionBy(*group).orderBy(*order, "_tie")
     if bucket is None:
@@ -84,7 +90,9 @@ def leg_pairs(lines: DataFrame, scope=DEFAULT_SCOPE) -> DataFrame:
     order = [F.col("CRS_DEP_TIME").asc(), F.col("CRS_ARR_TIME").asc_nulls_first()]
     carry = ["OP_CARRIER_FL_NUM", "ORIGIN", "CRS_DEP_TIME", "DEP_DELAY_NEW", "CANCELLED"]
     group = ["TAIL_NUM", "FlightDate"]
-    once = first_copies(legs, group, order, ["_h1", "_h2"]).drop("_h1", "_h2")
+    # one sort serves both to find repeated lines and to pair legs, so a task holds its legs in memory once
+    tied = legs.withColumn("_tie", tie_hash([c for c in legs.columns if c not in ("_h1", "_h2")]))
+    once = first_copies(tied, group, [*order, F.col("_tie")], ["_h1", "_h2"]).drop("_h1", "_h2")
     paired = with_next(once, group, None, order, carry).select(
         "TAIL_NUM", "FlightDate",
         F.col("DEST").alias("airport"),

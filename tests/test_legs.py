@@ -92,3 +92,8 @@ def test_legs_are_shuffled_once_and_no_task_keeps_all_of_its_lines(spark, small)
         plan = report(jobs.table(spark, small, "ontime_rows"))._jdf.queryExecution().executedPlan().toString()
         assert plan.count("hashpartitioning(TAIL_NUM") == 1
         assert "_h1" not in "".join(line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_legs_are_sorted_once(spark, small):
+    plan = delay_propagation_legs(jobs.current(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Sort [TAIL_NUM") == 1
