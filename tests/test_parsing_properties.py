@@ -8,7 +8,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from bronzewing.functions.layout import DOUBLE_COLUMNS, EXTRACT_COLUMNS, INT_COLUMNS
 from bronzewing.functions.parsing import parse_double, parse_int
+from bronzewing.sources.extract import csv_scan
 
 SPACE = " \t\u00a0\u2003"  # ASCII space, tab, no-break space, em space
 ALPHABET = "0123456789+-.eE" + SPACE + "aN"
@@ -50,3 +52,20 @@ def test_parsing_matches_the_rule(spark, values):
         assert r.n == expected_int(s), (s, r.n)
         want = expected_double(s)
         assert (r.d is None and want is None) or abs(r.d - want) <= 1e-9 * max(1.0, abs(want)), (s, r.d)
+
+
+def test_lines_are_typed_field_by_field_after_one_look(spark):
+    texts = ["7", "0905", "12.50", "5.", ".5", ".", "1.2.3", "", None, " 8 ", "+9", "-3", "NA", "1e3", "99999999999", "\u00a04", "3|4"]
+    # each line has one of the texts in one field, and plain numbers or nothing in the others
+    rows = [
+        (k, *[text if c == odd else other for c in EXTRACT_COLUMNS])
+        for k, (text, odd, other) in enumerate((t, c, o) for t in texts for c in ("YEAR", "DISTANCE") for o in ("6", None))
+    ]
+    lines = spark.createDataFrame(rows, ", ".join(["delivery_id long", *[f"{c} string" for c in EXTRACT_COLUMNS]]))
+    scanned = csv_scan(lines)
+    for r in scanned.collect():
+        given = dict(zip(EXTRACT_COLUMNS, rows[r.delivery_id][1:]))
+        assert all(r[c] == expected_int(given[c]) for c in INT_COLUMNS), given
+        assert all(r[c] == expected_double(given[c]) for c in DOUBLE_COLUMNS), given
+    two = scanned.select("YEAR", "DISTANCE")
+    assert two._jdf.queryExecution().optimizedPlan().toString().count("concat_ws(") == 1
