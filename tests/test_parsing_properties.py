@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from bronzewing.functions.calendar import date_from_parts
 from bronzewing.functions.layout import DOUBLE_COLUMNS, EXTRACT_COLUMNS, INT_COLUMNS
 from bronzewing.functions.parsing import parse_double, parse_int
 from bronzewing.sources.extract import csv_scan
@@ -69,3 +70,13 @@ def test_lines_are_typed_field_by_field_after_one_look(spark):
         assert all(r[c] == expected_double(given[c]) for c in DOUBLE_COLUMNS), given
     two = scanned.select("YEAR", "DISTANCE")
     assert two._jdf.queryExecution().optimizedPlan().toString().count("concat_ws(") == 1
+
+
+def test_dates_are_read_without_a_pattern(spark):
+    parts = [(2024, 2, 29), (2023, 2, 29), (2023, 12, 31), (2023, 4, 31), (2023, 0, 1), (2023, 13, 1), (999, 1, 1), (10000, 1, 1),
+             (2023, 1, None), (None, 1, 1), (2023, 1, -1)]
+    dates = spark.createDataFrame(parts, "y int, m int, d int").select(
+        date_from_parts(F.col("y"), F.col("m"), F.col("d")).cast("string").alias("date")
+    )
+    assert [r.date for r in dates.collect()] == ["2024-02-29", None, "2023-12-31", *[None] * 8]
+    assert "yyyy" not in dates._jdf.queryExecution().optimizedPlan().toString()
