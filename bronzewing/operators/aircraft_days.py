@@ -70,23 +70,27 @@ def inbound_aircraft_state(lines: DataFrame, airports: DataFrame, scope=DEFAULT_
     airports. Nothing that happens from the scheduled departure on can change a row.
     """
     offsets = airports.select(F.col("airport_id").cast("int").alias("ORIGIN_AIRPORT_ID"), "utc_offset_hours")
-    legs = typed_legs(lines).distinct().join(offsets, "ORIGIN_AIRPORT_ID", "left").withColumn(
-        "due", utc_minutes(F.col("FlightDate"), F.col("CRS_DEP_TIME"), F.col("utc_offset_hours")).cast("double")
-    )
-    legs = legs.where(F.col("due").isNotNull())
+
+    def with_due(legs: DataFrame) -> DataFrame:
+        due = utc_minutes(F.col("FlightDate"), F.col("CRS_DEP_TIME"), F.col("utc_offset_hours")).cast("double")
+        return legs.join(offsets, "ORIGIN_AIRPORT_ID", "left").withColumn("due", due).where(F.col("due").isNotNull())
+
+    # repeated lines give the same sightings, so only the departures asked for are shuffled to count once
+    legs = typed_legs(lines)
+    departures = with_due(legs.where(in_scope(F.col("ORIGIN"), scope)).distinct())
     left = F.struct((F.col("due") + F.col("DEP_DELAY_NEW")).alias("at"), F.lit(0).alias("event"),
                     (-F.col("DEP_DELAY_NEW")).alias("early"), F.col("ORIGIN").alias("airport"))
     came = F.struct((F.col("due") + F.col("CRS_ELAPSED_TIME") + F.col("ARR_DELAY_NEW")).alias("at"), F.lit(1).alias("event"),
                     (-F.col("ARR_DELAY_NEW")).alias("early"), F.col("DEST").alias("airport"))
     seen = (
-        legs.where(F.col("TAIL_NUM").isNotNull()).select("TAIL_NUM", F.explode(F.array(left, came)).alias("s"))
+        with_due(legs.where(F.col("TAIL_NUM").isNotNull())).select("TAIL_NUM", F.explode(F.array(left, came)).alias("s"))
         .where(F.col("s.at").isNotNull() & F.col("s.airport").isNotNull())
         .groupBy("TAIL_NUM", F.col("s.at").alias("at"))
         .agg(F.min("s").alias("seen"))
         .select("TAIL_NUM", "at", F.lit(1).alias("after"), "seen")
     )
     identity = ["FlightDate", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME"]
-    asked = legs.where(in_scope(F.col("ORIGIN"), scope)).select(
+    asked = departures.select(
         "TAIL_NUM", F.col("due").alias("at"), F.lit(0).alias("after"), F.struct(*identity).alias("leg")
     )
     # at the same minute the departure comes first, so it sees earlier sightings only

@@ -119,3 +119,11 @@ def test_later_events_change_no_state(spark):
 def test_chains_are_traced_in_one_shuffle(spark):
     plan = delay_root_chain(made_up_lines(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(") == 1
+
+
+def test_only_scope_departures_are_shuffled_to_count_once(spark):
+    airports = spark.createDataFrame(AIRPORTS, "airport_id long, airport_code string, utc_offset_hours int")
+    state = inbound_aircraft_state(made_up_lines(spark), airports)
+    plan = state._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    deduplicated = [k for k, row in enumerate(plan) if "Aggregate [" in row and "_id1#" in row]
+    assert deduplicated and all(any("Filter" in row and "JFK" in row for row in plan[k + 1:k + 5]) for k in deduplicated)
